@@ -63,23 +63,29 @@ def parse_iso_utc_ms(text: Column | str) -> Column:
     """Epoch ms of canonical UTC ISO text; null when not canonical or not a valid instant.
 
     Canonical means ``YYYY-MM-DDTHH:MM:SS[.SSS]Z`` with ``.SSS`` present only
-    when non-zero, and the fields naming a real calendar instant.  Validity is
-    checked by printing the parsed instant back and comparing the text.
+    when non-zero, and the fields naming a real calendar instant (so
+    ``2025-02-30`` or hour 24 are rejected).  The shape is checked once with
+    a regular expression; fields are then read at fixed positions, which
+    keeps the generated code small.
     """
     t = _c(text)
 
-    def g(i: int) -> Column:
-        return F.regexp_extract(t, ISO_UTC_PATTERN, i).cast("int")
+    def field(pos: int, width: int) -> Column:
+        return F.substring(t, pos, width).cast("int")
 
-    day = F.unix_date(F.try_make_timestamp_ntz(g(1), g(2), g(3), F.lit(0), F.lit(0), F.lit(0)).cast("date"))
-    ms_frac = F.when(F.regexp_extract(t, ISO_UTC_PATTERN, 8) == "", F.lit(0)).otherwise(g(8))
+    date = F.try_make_timestamp_ntz(field(1, 4), field(6, 2), field(9, 2), F.lit(0), F.lit(0), F.lit(0))
+    has_frac = F.length(t) == 24
+    frac = F.when(has_frac, field(21, 3)).otherwise(F.lit(0))
     ms = (
-        day.cast("bigint") * F.lit(EPOCH_MS_DAY)
-        + g(4).cast("bigint") * 3_600_000
-        + g(5).cast("bigint") * 60_000
-        + g(6).cast("bigint") * 1_000
-        + ms_frac.cast("bigint")
+        F.unix_date(date.cast("date")).cast("bigint") * F.lit(EPOCH_MS_DAY)
+        + field(12, 2).cast("bigint") * 3_600_000
+        + field(15, 2).cast("bigint") * 60_000
+        + field(18, 2).cast("bigint") * 1_000
+        + frac.cast("bigint")
     )
-    ok = t.rlike(ISO_UTC_PATTERN) & (g(4) < 24) & (g(5) < 60) & (g(6) < 60) & day.isNotNull()
-    candidate = F.when(ok, ms)
-    return F.when(iso_utc(candidate) == t, candidate)
+    canonical = (
+        t.rlike(ISO_UTC_PATTERN) & date.isNotNull()
+        & (field(12, 2) < 24) & (field(15, 2) < 60) & (field(18, 2) < 60)
+        & ~(has_frac & (frac == 0))
+    )
+    return F.when(canonical, ms)
