@@ -1,0 +1,171 @@
+"""Micro-batch window counting with the exact late-data rule.
+
+Spark's built-in watermark filters late rows of a micro-batch with the
+watermark of the *previous* batch, so a row can survive one batch longer
+than the counting rule allows.  The rule here is exact: for micro-batch
+``b``, ``M_b`` is the largest counted event time of all earlier batches,
+and a (row, window) pair is dropped when ``window_stop <= M_b - grace``.
+
+Each micro-batch is handled in ``foreachBatch``:
+
+1. read ``M_b`` and the open-window totals committed by the previous batch;
+2. split the batch's (row, window) pairs into dropped and kept;
+3. add the kept pairs' counts to the open windows, emit the changed totals
+   (and, on request, one running-total row per kept pair in arrival order);
+4. evict windows that can never change again (``stop <= M_{b+1} - grace``);
+5. write outputs, then progress, then state, each to ``.../batch_id=<b>``.
+
+Every write overwrites the batch's own folder and only reads state of
+earlier batches, so a batch replayed after a failure produces the same
+files: the sink is idempotent and the state is recoverable.  Source offsets
+live in the streaming checkpoint.  Open-window state is bounded by the
+grace period (windows older than that are evicted), and all steps are
+distributed DataFrame operations.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from event_tally.functions.classes import COUNTED_CLASSES
+from event_tally.operators.late import expired
+from event_tally.operators.prefix import running_counts
+from event_tally.operators.windows import WindowSpec, assign_windows, class_totals, format_bounds
+from event_tally.plans.running import ARRIVAL_BLOCK_US, class_counters
+from event_tally.sources import fs
+from event_tally.streaming.runner import latest_by_batch, read_batches, run
+
+TOTALS = [col for _, col in COUNTED_CLASSES]
+WINDOW_KEY = ["name", "window_start_ms", "window_stop_ms"]
+STATE_SCHEMA = ("name string, window_start_ms bigint, window_stop_ms bigint, "
+                "fizz bigint, buzz bigint, fizz_buzz bigint")
+PROGRESS_SCHEMA = "max_event_ms bigint"
+
+
+@dataclass
+class ExactWindowCounter:
+    """foreachBatch handler counting items per window with exact expiry.
+
+    The stream handed to :meth:`run` must carry counted items: ``name``,
+    ``event_ms``, ``event_time``, ``class`` and the arrival columns named
+    in ``arrival_order`` (plus ``partition`` and ``offset`` for the
+    side outputs).
+    """
+
+    spark: SparkSession
+    out_dir: str
+    spec: WindowSpec = WindowSpec()
+    grace_ms: int | None = None
+    emit_running: bool = False
+    arrival_order: tuple[str, ...] = ("ingest_time", "partition", "offset")
+
+    @property
+    def grace(self) -> int:
+        return self.spec.default_grace_ms() if self.grace_ms is None else self.grace_ms
+
+    def _committed_before(self, name: str, batch_id: int) -> int | None:
+        ids = []
+        for entry in fs.list_children(self.spark, f"{self.out_dir}/{name}"):
+            if entry.startswith("batch_id="):
+                b = int(entry.split("=", 1)[1])
+                if b < batch_id and fs.exists(self.spark, f"{self.out_dir}/{name}/{entry}/_SUCCESS"):
+                    ids.append(b)
+        return max(ids) if ids else None
+
+    def _previous(self, batch_id: int) -> tuple[DataFrame, int | None]:
+        prev = self._committed_before("state", batch_id)
+        if prev is None:
+            return self.spark.createDataFrame([], STATE_SCHEMA), None
+        state = self.spark.read.schema(STATE_SCHEMA).parquet(f"{self.out_dir}/state/batch_id={prev}")
+        progress = self.spark.read.schema(PROGRESS_SCHEMA).parquet(f"{self.out_dir}/progress/batch_id={prev}")
+        row = progress.collect()
+        return state, (row[0]["max_event_ms"] if row else None)
+
+    def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.out_dir}/{name}/batch_id={batch_id}")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            self._handle(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        state, seen_max = self._previous(batch_id)
+        pairs = assign_windows(batch, self.spec)
+        if seen_max is None:
+            late = F.lit(False)
+        else:
+            late = expired(grace=self.grace, stream_col="_m")
+            pairs = pairs.withColumn("_m", F.lit(seen_max).cast("bigint"))
+        pairs = pairs.withColumn("_late", late)
+        kept = pairs.where(~F.col("_late"))
+        dropped = pairs.where(F.col("_late"))
+
+        increments = kept.groupBy(*WINDOW_KEY).agg(*class_totals())
+        prior = state.select(*WINDOW_KEY, *[F.col(c).alias(f"_prev_{c}") for c in TOTALS])
+        changed = increments.join(prior, WINDOW_KEY, "left").select(
+            *WINDOW_KEY, *[(F.col(c) + F.coalesce(F.col(f"_prev_{c}"), F.lit(0))).alias(c) for c in TOTALS]
+        )
+        untouched = state.join(increments.select(*WINDOW_KEY), WINDOW_KEY, "left_anti")
+        new_max_row = batch.agg(F.max("event_ms").alias("m")).collect()[0]["m"]
+        candidates = [m for m in (seen_max, new_max_row) if m is not None]
+        new_max = max(candidates) if candidates else None
+        new_state = untouched.unionByName(changed)
+        if new_max is not None:
+            new_state = new_state.where(F.col("window_stop_ms") > F.lit(new_max - self.grace))
+
+        self._write(format_bounds(changed).select("name", "window_start", "window_stop", *TOTALS), "changes", batch_id)
+        self._write(
+            format_bounds(dropped).select("partition", "offset", "name", "class", "event_time",
+                                          "window_start", "window_stop"),
+            "dropped", batch_id,
+        )
+        if self.emit_running:
+            self._write(self._running_rows(kept, prior), "updates", batch_id)
+        self._write(self.spark.createDataFrame([(new_max,)], PROGRESS_SCHEMA), "progress", batch_id)
+        self._write(new_state, "state", batch_id)
+
+    def _running_rows(self, kept: DataFrame, prior: DataFrame) -> DataFrame:
+        first = self.arrival_order[0]
+        block = F.floor(F.unix_micros(F.col(first)) / F.lit(ARRIVAL_BLOCK_US)).cast("bigint")
+        totals = running_counts(kept, WINDOW_KEY, list(self.arrival_order), block, class_counters())
+        with_prior = totals.join(prior, WINDOW_KEY, "left")
+        for c in TOTALS:
+            with_prior = with_prior.withColumn(c, F.col(c) + F.coalesce(F.col(f"_prev_{c}"), F.lit(0)))
+        return format_bounds(with_prior).select(
+            "partition", "offset", "name", "window_start", "window_stop", *TOTALS, *self.arrival_order[:1]
+        )
+
+    def run(self, items: DataFrame) -> None:
+        """Run (or resume) the counter over a stream of counted items until drained."""
+        run(items, self, f"{self.out_dir}/checkpoint", "append")
+
+    def current_totals(self) -> DataFrame:
+        """Totals of every window counted so far: each key's latest change."""
+        changes = read_batches(self.spark, f"{self.out_dir}/changes")
+        if changes is None:
+            return self.spark.createDataFrame([], "name string, window_start string, window_stop string, "
+                                                  "fizz bigint, buzz bigint, fizz_buzz bigint")
+        return latest_by_batch(changes, ["name", "window_start", "window_stop"], TOTALS)
+
+    def dropped_pairs(self) -> DataFrame:
+        """Every (row, window) pair dropped as late, over all batches."""
+        dropped = read_batches(self.spark, f"{self.out_dir}/dropped")
+        if dropped is None:
+            return self.spark.createDataFrame([], "partition int, offset bigint, name string, class string, "
+                                                  "event_time timestamp, window_start string, window_stop string")
+        return dropped.drop("batch_id")
+
+    def running_updates(self) -> DataFrame:
+        """One running-total row per kept pair, over all batches."""
+        updates = read_batches(self.spark, f"{self.out_dir}/updates")
+        if updates is None:
+            return self.spark.createDataFrame([], "partition int, offset bigint, name string, window_start string, "
+                                                  "window_stop string, fizz bigint, buzz bigint, fizz_buzz bigint")
+        return updates.select("partition", "offset", "name", "window_start", "window_stop", *TOTALS)
+
