@@ -32,13 +32,37 @@ def _draw(seed: int, salt: int, bound: Column) -> Column:
     return F.pmod(h, bound.cast("bigint"))
 
 
-def synthetic_events(configs: DataFrame, seed: int = DEFAULT_SEED, block_size: int = SEQ_BLOCK,
-                     num_partitions: int | None = None) -> DataFrame:
-    """Generated events: producer_id, seq, name, value, event_time."""
+def valid_producers(configs: DataFrame) -> DataFrame:
+    """Producers that can generate, with their effective settings."""
     checked = check_producers(configs).where("valid").select(
         "producer_id", "effective_max_value", "effective_max_delay_ms", "event_count"
     )
-    producers = configs.select("producer_id", "client_id", "start_time").join(checked, "producer_id")
+    return configs.select("producer_id", "client_id", "start_time").join(checked, "producer_id")
+
+
+def with_draws(rows: DataFrame, seed: int) -> DataFrame:
+    """Add the value and the gap before event ``seq`` of each producer row."""
+    return (
+        rows.withColumn("value", _draw(seed, 1, F.col("effective_max_value")).cast("int"))
+        .withColumn("gap", _draw(seed, 2, F.col("effective_max_delay_ms")))
+    )
+
+
+def event_columns(df: DataFrame) -> DataFrame:
+    """Output columns of generated events from rows carrying ``elapsed`` ms since start."""
+    return df.select(
+        "producer_id",
+        "seq",
+        F.col("client_id").alias("name"),
+        "value",
+        F.timestamp_micros(F.unix_micros("start_time") + F.col("elapsed") * 1000).alias("event_time"),
+    )
+
+
+def synthetic_events(configs: DataFrame, seed: int = DEFAULT_SEED, block_size: int = SEQ_BLOCK,
+                     num_partitions: int | None = None) -> DataFrame:
+    """Generated events: producer_id, seq, name, value, event_time."""
+    producers = valid_producers(configs)
     blocks = (
         producers.where(F.col("event_count") > 0)
         .withColumn("block", F.explode(F.sequence(
@@ -53,15 +77,6 @@ def synthetic_events(configs: DataFrame, seed: int = DEFAULT_SEED, block_size: i
             F.least((F.col("block") + 1) * block_size, F.col("event_count")),
         )),
     )
-    drawn = (
-        rows.withColumn("value", _draw(seed, 1, F.col("effective_max_value")).cast("int"))
-        .withColumn("gap", _draw(seed, 2, F.col("effective_max_delay_ms")))
-    )
-    timed = running_counts(drawn, ["producer_id"], ["seq"], F.col("block"), {"elapsed": F.col("gap")})
-    return timed.select(
-        "producer_id",
-        "seq",
-        F.col("client_id").alias("name"),
-        "value",
-        F.timestamp_micros(F.unix_micros("start_time") + F.col("elapsed") * 1000).alias("event_time"),
-    )
+    timed = running_counts(with_draws(rows, seed), ["producer_id"], ["seq"], F.col("block"),
+                           {"elapsed": F.col("gap")})
+    return event_columns(timed)

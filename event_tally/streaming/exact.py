@@ -25,6 +25,7 @@ distributed DataFrame operations.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +62,9 @@ class ExactWindowCounter:
     grace_ms: int | None = None
     emit_running: bool = False
     arrival_order: tuple[str, ...] = ("ingest_time", "partition", "offset")
+    prepare: Callable[[DataFrame], DataFrame] | None = None
+    side_outputs: Callable[[DataFrame, int], None] | None = None
+    encode_changes: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def grace(self) -> int:
@@ -90,7 +94,10 @@ class ExactWindowCounter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            self._handle(batch, batch_id)
+            if self.side_outputs is not None:
+                self.side_outputs(batch, batch_id)
+            items = self.prepare(batch) if self.prepare is not None else batch
+            self._handle(items, batch_id)
         finally:
             batch.unpersist()
 
@@ -119,7 +126,10 @@ class ExactWindowCounter:
         if new_max is not None:
             new_state = new_state.where(F.col("window_stop_ms") > F.lit(new_max - self.grace))
 
-        self._write(format_bounds(changed).select("name", "window_start", "window_stop", *TOTALS), "changes", batch_id)
+        changes = format_bounds(changed).select("name", "window_start", "window_stop", *TOTALS)
+        self._write(changes, "changes", batch_id)
+        if self.encode_changes is not None:
+            self._write(self.encode_changes(changes), "encoded_changes", batch_id)
         self._write(
             format_bounds(dropped).select("partition", "offset", "name", "class", "event_time",
                                           "window_start", "window_stop"),
