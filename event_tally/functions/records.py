@@ -25,9 +25,6 @@ from pyspark.sql import functions as F
 MAGIC_BYTE = 0
 HEADER_BYTES = 5
 
-# A varint in hex: continuation bytes (high bit set) then one final byte.
-_VARINT_HEX = r"^((?:[89A-F][0-9A-F])*[0-7][0-9A-F])"
-
 # Most bytes of a varint: 5 for an Avro int, 10 for a long.
 INT_VARINT_BYTES = 5
 LONG_VARINT_BYTES = 10
@@ -161,18 +158,56 @@ def layout_from_schema(schema_text: str) -> Layout | None:
 # ---------------------------------------------------------------- decoding
 
 
-def _varint_stages(b: str, pos: str, max_bytes: int, out: str) -> list[dict[str, str]]:
-    """Stages adding ``out_raw`` (unsigned bits) and ``out_n`` (byte count, 0 if malformed)."""
-    start = f"CAST(least({pos} + 1, length({b}) + 1) AS INT)"
-    m = f"`{out}_m`"
+def _varint_pattern(max_bytes: int) -> str:
+    """Regex group for one varint in upper-case hex: continuation bytes, then a final byte."""
+    return f"((?:[89A-F][0-9A-F]){{0,{max_bytes - 1}}}[0-7][0-9A-F])"
+
+
+def _group_bits(x: str, y: str, length: str, max_bytes: int) -> str:
+    """SQL for the unsigned bits of a varint whose hex is split into numbers ``x`` and ``y``.
+
+    ``x`` holds the first (up to 8) bytes, ``y`` the rest, ``length`` the
+    byte count; byte ``k`` carries bits ``7k .. 7k+6``.
+    """
+    first = f"least({length}, 8)"
     terms = [
-        f"coalesce(shiftleft(CAST(conv(substring({m}, {2 * k + 1}, 2), 16, 10) AS BIGINT) & 127, {7 * k}), 0L)"
-        for k in range(max_bytes)
+        f"IF({k} < {length}, shiftleft(shiftrightunsigned({x}, 8 * ({first} - 1 - {k})) & 127, {7 * k}), 0L)"
+        for k in range(min(max_bytes, 8))
     ]
-    return [
-        {f"{out}_m": f"regexp_extract(hex(substring({b}, {start}, {max_bytes})), '{_VARINT_HEX}', 1)"},
-        {f"{out}_raw": " | ".join(terms), f"{out}_n": f"coalesce(CAST(length({m}) / 2 AS INT), 0)"},
+    terms += [
+        f"IF({k} < {length}, shiftleft(shiftrightunsigned({y}, 8 * ({length} - 1 - {k})) & 127, {7 * k}), 0L)"
+        for k in range(8, max_bytes)
     ]
+    return "(" + " | ".join(terms) + ")"
+
+
+def _varint_run_stages(rest: str, kinds: list[tuple[str, int]], tmp: str
+                       ) -> tuple[list[dict[str, str]], list[str], str, str]:
+    """Stages splitting hex ``rest`` into ``len(kinds)`` varints and the hex after them.
+
+    ``kinds`` lists (name, max bytes).  Returns the stages, SQL for each
+    varint's unsigned bits, SQL for the remaining hex, and SQL for "the
+    varints are well formed".  One ``regexp_replace`` splits the whole run.
+    """
+    pattern = "^" + "".join(_varint_pattern(m) for _, m in kinds) + "(.*)$"
+    marks = "|".join(f"${i + 1}" for i in range(len(kinds) + 1))
+    parts = f"`{tmp}_parts`"
+    numbers: dict[str, str] = {}
+    for i, (name, max_bytes) in enumerate(kinds):
+        g = f"element_at({parts}, {i + 1})"
+        numbers[f"{tmp}_{name}_x"] = f"CAST(conv(substring({g}, 1, 16), 16, -10) AS BIGINT)"
+        numbers[f"{tmp}_{name}_l"] = f"CAST(length({g}) / 2 AS INT)"
+        if max_bytes > 8:
+            numbers[f"{tmp}_{name}_y"] = f"CAST(conv(substring({g}, 17, 4), 16, -10) AS BIGINT)"
+    bits = [
+        _group_bits(f"`{tmp}_{name}_x`", f"`{tmp}_{name}_y`" if m > 8 else "0L", f"`{tmp}_{name}_l`", m)
+        for name, m in kinds
+    ]
+    numbers[f"{tmp}_ok"] = f"coalesce(size({parts}) = {len(kinds) + 1}, false)"
+    numbers[f"{tmp}_rest"] = f"element_at({parts}, {len(kinds) + 1})"
+    split = f"split(regexp_replace({rest}, '{pattern}', '{marks}'), '[|]')"
+    return [{f"{tmp}_parts": f"IF({rest} RLIKE '{pattern}', {split}, NULL)"}, numbers], bits, f"`{tmp}_rest`", \
+        f"`{tmp}_ok`"
 
 
 def _unzigzag64(raw: str) -> str:
@@ -183,17 +218,29 @@ def _unzigzag32(raw: str) -> str:
     return f"CAST(shiftright({raw} & 4294967295, 1) ^ -({raw} & 1) AS INT)"
 
 
-def _string_stages(b: str, pos: str, tmp: str, value_col: str, next_col: str) -> list[dict[str, str]]:
-    stages = _varint_stages(b, pos, LONG_VARINT_BYTES, tmp)
-    n, raw = f"`{tmp}_n`", f"`{tmp}_raw`"
-    length = _unzigzag64(raw)
-    start = f"({pos} + {n})"
-    fits = f"({n} > 0 AND {length} >= 0 AND {length} <= length({b}) - {start})"
-    safe_len = f"CAST(greatest(least({length}, CAST(length({b}) AS BIGINT)), 0) AS INT)"
-    safe_start = f"CAST(least({start} + 1, length({b}) + 1) AS INT)"
-    text = f"make_valid_utf8(CAST(substring({b}, {safe_start}, {safe_len}) AS STRING))"
-    stages.append({value_col: f"IF({fits}, {text}, NULL)", next_col: f"IF({fits}, {start} + {length}, NULL)"})
-    return stages
+def _string_content(rest: str, length: str, out: str, rest_out: str, ok_out: str) -> dict[str, str]:
+    """Columns for a string of ``length`` bytes at the head of hex ``rest``."""
+    fits = f"({length} >= 0 AND 2 * {length} <= length({rest}))"
+    size = f"CAST(least(greatest({length}, 0), length({rest})) AS INT)"
+    text = f"make_valid_utf8(CAST(unhex(substring({rest}, 1, 2 * {size})) AS STRING))"
+    return {
+        out: f"IF({fits}, {text}, NULL)",
+        rest_out: f"IF({fits}, substring({rest}, 2 * {size} + 1), NULL)",
+        ok_out: f"coalesce({fits}, false)",
+    }
+
+
+def _segments(layout: Layout) -> list[list[Field]]:
+    """Fields grouped into runs that end at a string or a union (variable-length content)."""
+    runs, current = [], []
+    for f in layout.fields:
+        current.append(f)
+        if f.kind in ("string", "nullable_string"):
+            runs.append(current)
+            current = []
+    if current:
+        runs.append(current)
+    return runs
 
 
 def body_stages(b: str, layout: Layout, prefix: str) -> tuple[list[dict[str, str]], str]:
@@ -203,50 +250,70 @@ def body_stages(b: str, layout: Layout, prefix: str) -> tuple[list[dict[str, str
     stages in order (:func:`apply_stages`) adds ``{prefix}{field}`` for every
     field and the returned ok column: true when every field decodes and the
     body ends exactly at the last byte.  Other added columns start with
-    ``{prefix}_`` and are scratch.  Each field's start position is its own
-    column, so no stage repeats the expressions of the fields before it.
+    ``{prefix}_`` and are scratch.
+
+    The body is read as upper-case hex.  A run of varint fields, up to and
+    including the length (or union branch) of the next string, is split by
+    one regular expression that also checks each varint's shape; the string
+    bytes are then cut by their length and the next run starts after them.
     """
-    col = f"`{b}`"
-    stages: list[dict[str, str]] = [{f"{prefix}_p0": f"CAST({HEADER_BYTES} AS BIGINT)"}]
-    for i, f in enumerate(layout.fields):
-        pos = f"`{prefix}_p{i}`"
-        nxt = f"{prefix}_p{i + 1}"
-        out = f"{prefix}{f.name}"
-        tmp = f"{prefix}_v{i}"
-        if f.kind in ("int", "long", "enum"):
-            max_bytes = LONG_VARINT_BYTES if f.kind == "long" else INT_VARINT_BYTES
-            field_stages = _varint_stages(col, pos, max_bytes, tmp)
-            n, raw = f"`{tmp}_n`", f"`{tmp}_raw`"
+    stages: list[dict[str, str]] = [{f"{prefix}_h0": f"hex(substring(`{b}`, {HEADER_BYTES + 1}))"}]
+    rest, oks = f"`{prefix}_h0`", []
+    for j, run in enumerate(_segments(layout)):
+        tmp = f"{prefix}_s{j}"
+        kinds = []
+        for f in run:
+            if f.kind == "int" or f.kind == "enum":
+                kinds.append((f.name, INT_VARINT_BYTES))
+            elif f.kind == "long":
+                kinds.append((f.name, LONG_VARINT_BYTES))
+            else:
+                kinds.append((f.name, LONG_VARINT_BYTES))
+        run_stages, bits, after, ok = _varint_run_stages(rest, kinds, tmp)
+        values: dict[str, str] = {}
+        for f, raw in zip(run, bits):
+            out = f"{prefix}{f.name}"
             if f.kind == "long":
-                value, ok = _unzigzag64(raw), f"{n} > 0"
+                values[out] = f"IF({ok}, {_unzigzag64(raw)}, NULL)"
             elif f.kind == "int":
-                value, ok = _unzigzag32(raw), f"{n} > 0"
-            else:
+                values[out] = f"IF({ok}, {_unzigzag32(raw)}, NULL)"
+            elif f.kind == "enum":
                 idx = _unzigzag32(raw)
-                ok = f"({n} > 0 AND {idx} >= 0 AND {idx} < {len(f.symbols)})"
                 symbols = ", ".join("'" + sym.replace("'", "''") + "'" for sym in f.symbols)
-                value = f"try_element_at(array({symbols}), {idx} + 1)" if f.symbols else "CAST(NULL AS STRING)"
-            field_stages.append({out: f"IF({ok}, {value}, NULL)", nxt: f"IF({ok}, {pos} + {n}, NULL)"})
-        elif f.kind == "string":
-            field_stages = _string_stages(col, pos, tmp, out, nxt)
-        elif f.kind == "nullable_string":
-            field_stages = _varint_stages(col, pos, LONG_VARINT_BYTES, tmp)
-            n, raw = f"`{tmp}_n`", f"`{tmp}_raw`"
-            field_stages.append({
-                f"{tmp}_branch": f"IF({n} > 0, {_unzigzag64(raw)}, NULL)",
-                f"{tmp}_at": f"{pos} + {n}",
-            })
-            field_stages += _string_stages(col, f"`{tmp}_at`", f"{tmp}_s", f"{tmp}_text", f"{tmp}_end")
-            br = f"`{tmp}_branch`"
-            field_stages.append({
-                out: f"IF({br} = 1, `{tmp}_text`, NULL)",
-                nxt: f"CASE WHEN {br} = 0 THEN `{tmp}_at` WHEN {br} = 1 THEN `{tmp}_end` END",
+                values[out] = f"IF({ok}, try_element_at(array({symbols}), {idx} + 1), NULL)" if f.symbols else "NULL"
+                values[f"{tmp}_enum_ok"] = f"({ok} AND {idx} >= 0 AND {idx} < {len(f.symbols)})"
+                oks.append(f"`{tmp}_enum_ok`")
+            else:
+                values[f"{tmp}_n"] = f"IF({ok}, {_unzigzag64(raw)}, NULL)"
+        stages += run_stages + [values]
+        oks.append(ok)
+        last = run[-1]
+        if last.kind == "string":
+            stages.append(_string_content(after, f"`{tmp}_n`", f"{prefix}{last.name}", f"{tmp}_after",
+                                          f"{tmp}_content_ok"))
+            oks.append(f"`{tmp}_content_ok`")
+            rest = f"`{tmp}_after`"
+        elif last.kind == "nullable_string":
+            branch = f"`{tmp}_n`"
+            inner = f"{tmp}_u"
+            union_stages, union_bits, union_after, union_ok = _varint_run_stages(
+                f"IF({branch} = 1, {after}, NULL)", [("len", LONG_VARINT_BYTES)], inner)
+            stages += union_stages
+            stages.append({f"{inner}_n": f"IF({union_ok}, {_unzigzag64(union_bits[0])}, NULL)"})
+            content = _string_content(union_after, f"`{inner}_n`", f"{inner}_text", f"{inner}_after",
+                                      f"{inner}_content_ok")
+            stages.append(content)
+            stages.append({
+                f"{prefix}{last.name}": f"IF({branch} = 1, `{inner}_text`, NULL)",
+                f"{tmp}_after": f"CASE WHEN {branch} = 0 THEN {after} WHEN {branch} = 1 THEN `{inner}_after` END",
+                f"{tmp}_union_ok": f"coalesce({branch} = 0 OR ({branch} = 1 AND `{inner}_content_ok`), false)",
             })
+            oks.append(f"`{tmp}_union_ok`")
+            rest = f"`{tmp}_after`"
         else:
-            raise ValueError(f"unsupported field kind {f.kind}")
-        stages += field_stages
+            rest = after
     ok_col = f"{prefix}ok"
-    stages.append({ok_col: f"coalesce(`{prefix}_p{len(layout.fields)}` = length({col}), false)"})
+    stages.append({ok_col: "coalesce(" + " AND ".join([*oks, f"{rest} = ''"]) + ", false)"})
     return stages, ok_col
 
 

@@ -2,11 +2,14 @@
 
 The schema registry is read once per job (a small, size-checked settings
 table) and compiled into Column expressions, so decoding is a narrow
-projection on the executors.
+projection on the executors.  Jobs that write several outputs from the same
+decoded records persist them (memory, spilling to disk) so the records are
+decoded once.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +23,7 @@ from event_tally.session import run_dir
 from event_tally.sources import codec
 from event_tally.sources.landing import KeyedAppendTable
 from event_tally.sources.registry import Registry
-from event_tally.sources.tables import read_table
+from event_tally.sources.tables import read_table, spread_for_cpu
 
 TUMBLING_20S = WindowSpec(20_000, 20_000)
 TOTALS = [col for _, col in COUNTED_CLASSES]
@@ -29,7 +32,7 @@ BROKER_BLOCK_US = 1_000_000
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "topic_records")
+    return spread_for_cpu(read_table(spark, tables_dir, "topic_records"))
 
 
 def decoded_input(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,7 +105,11 @@ def raw_to_landing_ingest(spark: SparkSession, tables_dir: str, out_dir: str | N
     default) and returns the landed table.
     """
     out = out_dir or run_dir(spark, "landing")
-    land_records(spark, decoded_input(spark, tables_dir), f"{out}/landed", f"{out}/quarantine")
+    decoded = decoded_input(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        land_records(spark, decoded, f"{out}/landed", f"{out}/quarantine")
+    finally:
+        decoded.unpersist()
     return KeyedAppendTable(spark, f"{out}/landed").read()
 
 
@@ -155,9 +162,12 @@ def raw_topic_update_stream(spark: SparkSession, tables_dir: str, out_dir: str |
     under ``out_dir`` and returns the update records.
     """
     out = out_dir or run_dir(spark, "raw_topic_updates")
-    decoded = decoded_input(spark, tables_dir)
-    _write_side_outputs(decoded, out)
-    topic_update_stream(decoded).write.mode("overwrite").parquet(f"{out}/updates")
+    decoded = decoded_input(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _write_side_outputs(decoded, out)
+        topic_update_stream(decoded).write.mode("overwrite").parquet(f"{out}/updates")
+    finally:
+        decoded.unpersist()
     return spark.read.parquet(f"{out}/updates")
 
 
@@ -167,11 +177,14 @@ def raw_topic_class_counts(spark: SparkSession, tables_dir: str, out_dir: str |
     Writes the side outputs and the encoded final totals, and returns the totals.
     """
     out = out_dir or run_dir(spark, "raw_topic_totals")
-    decoded = decoded_input(spark, tables_dir)
-    _write_side_outputs(decoded, out)
-    counted = count_classes(surviving_pairs(decoded), ["name", "window_start_ms", "window_stop_ms"])
-    final = format_bounds(counted).select("name", "window_start", "window_stop", *TOTALS)
-    codec.encode_window_totals(final).write.mode("overwrite").parquet(f"{out}/final_totals")
+    decoded = decoded_input(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _write_side_outputs(decoded, out)
+        counted = count_classes(surviving_pairs(decoded), ["name", "window_start_ms", "window_stop_ms"])
+        final = format_bounds(counted).select("name", "window_start", "window_stop", *TOTALS)
+        codec.encode_window_totals(final).write.mode("overwrite").parquet(f"{out}/final_totals")
+    finally:
+        decoded.unpersist()
     return spark.read.parquet(f"{out}/final_totals").select("name", "window_start", "window_stop", *TOTALS)
 
 

@@ -42,12 +42,15 @@ OUTPUT_KEY_SCHEMA_ID = 103
 OUTPUT_VALUE_SCHEMA_ID = 104
 
 
-def _subject_of(registry: Registry, id_col: Column) -> Column:
-    expr = None
-    for i, s in sorted(registry.by_id.items()):
-        cond = id_col == F.lit(i)
-        expr = F.when(cond, F.lit(s.subject)) if expr is None else expr.when(cond, F.lit(s.subject))
-    return expr if expr is not None else F.lit(None).cast("string")
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _subject_sql(registry: Registry, id_sql: str) -> str:
+    if not registry.by_id:
+        return "CAST(NULL AS STRING)"
+    branches = " ".join(f"WHEN {i} THEN {_sql_text(s.subject)}" for i, s in sorted(registry.by_id.items()))
+    return f"CASE {id_sql} {branches} END"
 
 
 def decode_field(df: DataFrame, field_col: str, expected_subject: Column, registry: Registry,
@@ -60,53 +63,55 @@ def decode_field(df: DataFrame, field_col: str, expected_subject: Column, regist
     for every field name of the schemas registered under
     ``candidate_subjects`` (null unless the field decodes).
     """
-    b = F.col(field_col)
+    b = f"`{field_col}`"
     ids = sorted({i for s in candidate_subjects for i in registry.ids_for(s)})
-    sid = F.col(f"{prefix}id")
+    sid = f"`{prefix}id`"
     names: list[str] = []
     stage_lists = []
-    body_ok = None
-    for i in ids:
-        layout = registry.by_id[i].layout
-        if layout is None:
-            continue
+    ok_cases = []
+    layouts = {i: registry.by_id[i].layout for i in ids if registry.by_id[i].layout is not None}
+    for i, layout in layouts.items():
         stages, ok_col = body_stages(field_col, layout, f"{prefix}{i}_")
         stage_lists.append(stages)
-        cond = sid == F.lit(i)
-        body_ok = F.when(cond, F.col(ok_col)) if body_ok is None else body_ok.when(cond, F.col(ok_col))
+        ok_cases.append(f"WHEN {i} THEN `{ok_col}`")
         names += [n for n in layout.names if n not in names]
-    df = apply_stages(df.withColumn(f"{prefix}id", framed_schema_id(b)), stage_lists)
-    body_ok = F.lit(False) if body_ok is None else F.coalesce(body_ok.otherwise(F.lit(False)), F.lit(False))
+    df = df.withColumn(f"{prefix}id", framed_schema_id(F.col(field_col)))
+    df = df.withColumn(f"{prefix}expected", expected_subject)
+    df = apply_stages(df, stage_lists)
+    body_ok = f"coalesce(CASE {sid} {' '.join(ok_cases)} ELSE false END, false)" if ok_cases else "false"
+    registered = ", ".join(str(i) for i in sorted(registry.by_id)) or "NULL"
     reason = (
-        F.when(b.isNull(), F.lit(None).cast("string"))
-        .when(F.length(b) < HEADER_BYTES, F.lit("too_short"))
-        .when(~has_magic(b), F.lit("bad_magic"))
-        .when(~sid.isin(*sorted(registry.by_id)) if registry.by_id else F.lit(True), F.lit("unknown_schema"))
-        .when(_subject_of(registry, sid) != expected_subject, F.lit("wrong_subject"))
-        .when(~body_ok, F.lit("bad_body"))
+        f"CASE WHEN {b} IS NULL THEN NULL"
+        f" WHEN length({b}) < {HEADER_BYTES} THEN 'too_short'"
+        f" WHEN hex(substring({b}, 1, 1)) != '00' THEN 'bad_magic'"
+        f" WHEN NOT coalesce({sid} IN ({registered}), false) THEN 'unknown_schema'"
+        f" WHEN {_subject_sql(registry, sid)} != `{prefix}expected` THEN 'wrong_subject'"
+        f" WHEN NOT {body_ok} THEN 'bad_body' END"
     )
-    decoded = reason.isNull() & b.isNotNull()
-    outputs = [sid.alias("id"), reason.alias("reason")]
+    df = df.withColumn(f"{prefix}reason", F.expr(reason))
+    decoded = f"(`{prefix}reason` IS NULL AND {b} IS NOT NULL)"
+    fields = [f"{sid} AS id", f"`{prefix}reason` AS reason"]
     for n in names:
-        value = None
-        for i in ids:
-            layout = registry.by_id[i].layout
-            if layout is None or n not in layout.names:
-                continue
-            cond = sid == F.lit(i)
-            col = F.col(f"{prefix}{i}_{n}")
-            value = F.when(cond, col) if value is None else value.when(cond, col)
-        outputs.append(F.when(decoded, value).alias(n))
+        cases = " ".join(
+            f"WHEN {i} THEN `{prefix}{i}_{n}`" for i, layout in layouts.items() if n in layout.names
+        )
+        fields.append(f"IF({decoded}, CASE {sid} {cases} END, NULL) AS `{n}`")
     keep = [c for c in df.columns if not c.startswith(prefix)]
+    out = f"{prefix}out"
     # The decoded fields come out of a one-row generator.  Filters on them
     # then stay above it instead of being pushed down and re-expanded into
-    # the field-by-field position expressions below.
-    out = f"{prefix}out"
-    return df.select(*keep, F.explode(F.array(F.struct(*outputs))).alias(out)).select(
+    # the field-by-field expressions below.
+    generated = F.expr(f"explode(array(named_struct({', '.join(_named(f) for f in fields)})))")
+    return df.select(*keep, generated.alias(out)).select(
         *keep, *[F.col(f"{out}.{c}").alias(f"{prefix}{c}") for c in ["id", "reason", *names]]
     )
 
 
+def _named(field_sql: str) -> str:
+    expr, name = field_sql.rsplit(" AS ", 1)
+    return f"'{name.strip('`')}', {expr}"
+
+
 def _decoded(df: DataFrame, registry: Registry, topic: str) -> DataFrame:
     """Records of one topic with key and value checked and decoded (``k_*``, ``v_*``)."""
     df = decode_field(df, "key", F.lit(f"{topic}-key"), registry, [f"{topic}-key"], "k_")

@@ -44,3 +44,19 @@ def stream_table(spark: SparkSession, path: str, schema: StructType,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(stream_source_path(path))
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work at least one partition per core.
+
+    Large inputs already arrive in many file splits and pass through
+    unchanged; a small input that fits in a few splits (one row group, say)
+    is redistributed round-robin so its decoding is not left to a single
+    task.  Only batch DataFrames are redistributed.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
