@@ -17,5 +17,5 @@ def load(name: str) -> str:
 
 
 def names() -> list[str]:
-    """All reference SQL names available."""
+    """All brute-force SQL names available."""
     return sorted(p.stem for p in _HERE.glob("*.sql"))

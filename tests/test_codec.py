@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
-import wire_reference as W
+import wire_bytes as W
 from builders import BASE_MS, events
 from pyspark.sql import functions as F
 
