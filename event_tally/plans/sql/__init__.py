@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several batch jobs return.
+"""Brute-force SQL (DuckDB dialect) stating what several batch jobs return.
 
 Each file reads the project's tables as views named after them and computes
 one job's result by brute force.  Tests compare the Spark jobs with them.
