@@ -29,7 +29,7 @@ def with_stream_time(items: DataFrame, partition_cols: Sequence[str] = ("topic",
                      order_col: str = "offset", ms_col: str = "event_ms", out_col: str = "stream_ms",
                      offset_block: int = OFFSET_BLOCK) -> DataFrame:
     """Add each counted item's partition stream time (epoch ms)."""
-    block = F.floor(F.col(order_col) / F.lit(offset_block)).cast("bigint")
+    block = F.expr(f"`{order_col}` div {int(offset_block)}")
     return running_max(items, list(partition_cols), order_col, block, ms_col, out_col)
 
 

@@ -50,7 +50,7 @@ def with_deltas(updates: DataFrame, offset_block: int = OFFSET_BLOCK) -> DataFra
     ``d_buzz``, ``d_fizz_buzz`` = totals minus the previous record's totals
     (minus zero for the first record).
     """
-    block = F.floor(F.col("offset") / F.lit(offset_block)).cast("bigint")
+    block = F.expr(f"`offset` div {int(offset_block)}")
     prev = previous_in_group(distinct_records(updates), KEY, "offset", block, TOTALS)
     for c in TOTALS:
         prev = prev.withColumn(f"d_{c}", F.col(c).cast("bigint") - F.coalesce(F.col(f"prev_{c}"), F.lit(0)).cast("bigint"))

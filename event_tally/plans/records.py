@@ -138,7 +138,7 @@ def surviving_pairs(decoded: DataFrame, spec: WindowSpec = TUMBLING_20S, grace_m
 def topic_update_stream(decoded: DataFrame) -> DataFrame:
     """One encoded running-total update per surviving (record, window) pair."""
     pairs = surviving_pairs(decoded)
-    block = F.floor(F.unix_micros(F.col("broker_time")) / F.lit(BROKER_BLOCK_US)).cast("bigint")
+    block = F.expr(f"unix_micros(`broker_time`) div {BROKER_BLOCK_US}")
     totals = running_window_totals(pairs, ["broker_time", "partition", "offset"], block)
     formatted = format_bounds(totals)
     encoded = codec.encode_window_totals(formatted)

@@ -32,7 +32,7 @@ def class_counters(class_col: str = "class") -> dict[str, Column]:
 
 def arrival_block(ts_col: str = "ingest_time", block_us: int = ARRIVAL_BLOCK_US) -> Column:
     """Block number of an arrival timestamp (non-decreasing in arrival order)."""
-    return F.floor(F.unix_micros(F.col(ts_col)) / F.lit(block_us)).cast("bigint")
+    return F.expr(f"unix_micros(`{ts_col}`) div {int(block_us)}")
 
 
 def running_window_totals(pairs: DataFrame, order_cols: list[str], block: Column) -> DataFrame:

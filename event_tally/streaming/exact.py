@@ -142,7 +142,7 @@ class ExactWindowCounter:
 
     def _running_rows(self, kept: DataFrame, prior: DataFrame) -> DataFrame:
         first = self.arrival_order[0]
-        block = F.floor(F.unix_micros(F.col(first)) / F.lit(ARRIVAL_BLOCK_US)).cast("bigint")
+        block = F.expr(f"unix_micros(`{first}`) div {ARRIVAL_BLOCK_US}")
         totals = running_counts(kept, WINDOW_KEY, list(self.arrival_order), block, class_counters())
         with_prior = totals.join(prior, WINDOW_KEY, "left")
         for c in TOTALS:
