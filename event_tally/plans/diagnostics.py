@@ -6,7 +6,7 @@ a third of all events costs one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from event_tally.operators import items as it
@@ -55,13 +55,8 @@ def hot_key_report(spark: SparkSession, tables_dir: str, top: int = TOP_CLIENTS)
     total = items.count()
     ranked = per_client.orderBy(F.desc("events"), F.asc("name")).limit(top)
     share = F.col("events") / F.lit(total) if total else F.lit(None).cast("double")
+    rank_order = Window.orderBy(F.desc("events"), F.asc("name"))
     return ranked.select(
-        F.row_number().over(_rank_order()).alias("rank"), "name", "events",
+        F.row_number().over(rank_order).alias("rank"), "name", "events",
         share.cast("double").alias("share"), "partitions",
     )
-
-
-def _rank_order():
-    from pyspark.sql import Window
-
-    return Window.orderBy(F.desc("events"), F.asc("name"))

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from event_tally.operators import updates as up
+from event_tally.schemas import WINDOW_UPDATES
 from event_tally.session import run_dir
 from event_tally.sources.current_table import CurrentTotalsTable
 from event_tally.sources.tables import read_table
@@ -43,12 +44,7 @@ def upsert_batches(spark: SparkSession, batches: Iterable[DataFrame], table_path
         table.upsert(batch)
     result = table.read()
     return result if result is not None else up.latest_per_key(
-        spark.createDataFrame([], _updates_schema()), ["record_time"])
-
-
-def _updates_schema():
-    from event_tally.schemas import WINDOW_UPDATES
-    return WINDOW_UPDATES
+        spark.createDataFrame([], WINDOW_UPDATES), ["record_time"])
 
 
 def window_totals_upsert(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:

@@ -22,7 +22,6 @@ from event_tally.functions.records import (
     body_stages,
     framed,
     framed_schema_id,
-    has_magic,
     timestamp_from_ms,
     varint,
 )
