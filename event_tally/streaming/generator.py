@@ -13,6 +13,10 @@ per producer), and commits the new elapsed time.  Output and state are
 written to ``.../batch_id=<k>``; the source's offsets live in the streaming
 checkpoint, so a stopped run resumes at the next batch without gaps or
 repeats, and a replayed batch rewrites the same files.
+
+:class:`TimeSliceGeneratorStream` emits in event-time order instead: each
+micro-batch holds every producer's events of the next non-empty slice of
+event time, the way concurrently running producers fill a topic.
 """
 
 from __future__ import annotations
@@ -111,30 +115,17 @@ class GeneratorStream:
             F.col("event_time").alias("broker_time"), F.lit(0).alias("timestamp_type"),
         )
 
-    def run(self, max_batches: int | None = None) -> None:
-        """Run (or resume) until every producer is done, or ``max_batches`` more batches ran.
+    def _done(self, target: int) -> bool:
+        done = self._committed("state")
+        return target == 0 or (bool(done) and done[-1] >= target - 1)
 
-        Each trigger run takes the rate source's next tick and ends by
-        itself, so the query is never interrupted in the middle of a batch.
-        """
+    def run(self, max_batches: int | None = None) -> None:
+        """Run (or resume) until every producer is done, or ``max_batches`` more batches ran."""
         needed = self.batches_needed()
         done = self._committed("state")
         start = (done[-1] + 1) if done else 0
         target = needed if max_batches is None else min(needed, start + max_batches)
-        ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-        while True:
-            done = self._committed("state")
-            if done and done[-1] >= target - 1 or target == 0:
-                return
-            query = (
-                ticks.writeStream.foreachBatch(self)
-                .option("checkpointLocation", f"{self.out_dir}/checkpoint")
-                .trigger(availableNow=True)
-                .start()
-            )
-            query.awaitTermination()
-            if query.exception() is not None:
-                raise RuntimeError(f"generator stream failed: {query.exception()}")
+        tick_until(self, lambda: self._done(target))
 
     def events(self) -> DataFrame:
         """Every event emitted so far."""
@@ -152,3 +143,165 @@ def synthetic_event_stream(spark: SparkSession, tables_dir: str, out_dir: str |
     gen = GeneratorStream(spark, read_table(spark, tables_dir, "producer_configs"), out, seed, events_per_batch)
     gen.run()
     return gen.events()
+
+
+def tick_until(handler, finished) -> None:
+    """Feed ``handler`` one rate-source tick per micro-batch until ``finished()``.
+
+    Each trigger run takes the source's next tick and ends by itself, so the
+    query is never interrupted in the middle of a batch; offsets live in the
+    handler's checkpoint, so a later call continues with the next tick.
+    """
+    spark = handler.spark
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    while not finished():
+        query = (
+            ticks.writeStream.foreachBatch(handler)
+            .option("checkpointLocation", f"{handler.out_dir}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise RuntimeError(f"generator stream failed: {query.exception()}")
+
+
+SLICE_STATE_SCHEMA = "producer_id bigint, last_seq bigint, elapsed bigint"
+PROGRESS_SCHEMA = "slice bigint, remaining bigint"
+# Most candidate events drawn per producer in one pass over a slice.
+MAX_CANDIDATES = 1_000_000
+
+
+class TimeSliceGeneratorStream(GeneratorStream):
+    """Emit synthetic events slice by slice of event time.
+
+    Micro-batch ``k`` covers the slice ``[T0 + s*w, T0 + (s+1)*w)`` for the
+    next slice ``s`` that holds an event (``w`` = ``slice_ms``; ``T0`` the
+    earliest start, aligned to ``w``).  Per producer the state holds the
+    last emitted ``seq`` and its elapsed time.  A pass draws a bounded run of
+    candidate events after the last one and keeps those inside the slice;
+    producers whose candidates all fit get another pass.  Values, gaps and
+    times equal the batch generator's.
+    """
+
+    def __init__(self, spark: SparkSession, configs: DataFrame, out_dir: str, seed: int = DEFAULT_SEED,
+                 slice_ms: int = 86_400_000, topic_dir: str | None = None,
+                 topic_partitions: int = TOPIC_PARTITIONS):
+        super().__init__(spark, configs, out_dir, seed, 1, topic_dir, topic_partitions)
+        self.slice_ms = int(slice_ms)
+        first = self.producers.agg(F.min(F.unix_millis("start_time"))).collect()[0][0]
+        self.origin = 0 if first is None else (int(first) // self.slice_ms) * self.slice_ms
+
+    def _state_before(self, batch_id: int) -> tuple[DataFrame, int]:
+        if batch_id == 0:
+            initial = self.producers.select("producer_id", F.lit(0).cast("bigint").alias("last_seq"),
+                                            F.lit(0).cast("bigint").alias("elapsed"))
+            return initial, -1
+        path = f"{self.out_dir}/state/batch_id={batch_id - 1}"
+        state = self.spark.read.schema(SLICE_STATE_SCHEMA).parquet(path)
+        progress = self.spark.read.schema(PROGRESS_SCHEMA).parquet(
+            f"{self.out_dir}/progress/batch_id={batch_id - 1}").collect()
+        return state, int(progress[0]["slice"])
+
+    def __call__(self, ticks: DataFrame, batch_id: int) -> None:
+        state, last_slice = self._state_before(batch_id)
+        producers = self.producers.join(state, "producer_id").withColumn(
+            "next_ms", F.unix_millis("start_time") + F.col("elapsed"))
+        pending = producers.where(F.col("last_seq") < F.col("event_count"))
+        earliest = pending.agg(F.min("next_ms")).collect()[0][0]
+        if earliest is None:
+            self._write_progress(batch_id, last_slice, 0)
+            state.write.mode("overwrite").parquet(f"{self.out_dir}/state/batch_id={batch_id}")
+            return
+        current = max(last_slice + 1, (int(earliest) - self.origin) // self.slice_ms)
+        end_ms = self.origin + (current + 1) * self.slice_ms
+        expected_gap = F.greatest((F.col("effective_max_delay_ms") - 1) / 2, F.lit(1))
+        budget = F.least(F.col("event_count") - F.col("last_seq"), F.lit(MAX_CANDIDATES),
+                         (F.lit(1.5 * self.slice_ms) / expected_gap).cast("bigint") + 64)
+        active = pending.where(F.col("next_ms") < end_ms)
+        emitted_parts = []
+        passes = 0
+        while True:
+            candidates = (
+                active.withColumn("budget", budget)
+                .withColumn("seq", F.explode(F.sequence(F.col("last_seq") + 1, F.col("last_seq") + F.col("budget"))))
+            )
+            order = Window.partitionBy("producer_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+            timed = (
+                with_draws(candidates, self.seed)
+                .withColumn("elapsed", F.col("elapsed") + F.sum("gap").over(order))
+                .withColumn("event_ms", F.unix_millis("start_time") + F.col("elapsed"))
+            )
+            kept = timed.where(F.col("event_ms") < end_ms)
+            part = f"{self.out_dir}/events/batch_id={batch_id}/pass={passes}"
+            event_columns(kept).write.mode("overwrite").parquet(part)
+            written = self.spark.read.parquet(part)
+            reached = written.groupBy("producer_id").agg(F.max("seq").alias("reached"))
+            progressed = (
+                active.join(reached, "producer_id", "left")
+                .withColumn("reached", F.coalesce(F.col("reached"), F.col("last_seq")))
+            )
+            again = progressed.where(
+                (F.col("reached") == F.col("last_seq") + budget) & (F.col("reached") < F.col("event_count"))
+            ).select("producer_id").collect()
+            emitted_parts.append(written)
+            advanced = (
+                written.groupBy("producer_id").agg(F.max_by(
+                    F.unix_micros("event_time"), "seq").alias("last_us"), F.max("seq").alias("new_seq"))
+                .join(self.producers.select("producer_id", "start_time"), "producer_id")
+                .select("producer_id", "new_seq",
+                        ((F.col("last_us") - F.unix_micros("start_time")) / 1000).cast("bigint").alias("new_elapsed"))
+            )
+            state = (
+                state.join(advanced, "producer_id", "left")
+                .select("producer_id",
+                        F.coalesce(F.col("new_seq"), F.col("last_seq")).alias("last_seq"),
+                        F.coalesce(F.col("new_elapsed"), F.col("elapsed")).alias("elapsed"))
+            )
+            state.write.mode("overwrite").parquet(f"{self.out_dir}/state_pass/batch_id={batch_id}/pass={passes}")
+            state = self.spark.read.schema(SLICE_STATE_SCHEMA).parquet(
+                f"{self.out_dir}/state_pass/batch_id={batch_id}/pass={passes}")
+            passes += 1
+            if not again:
+                break
+            ids = [r["producer_id"] for r in again]
+            active = (
+                self.producers.join(state, "producer_id").where(F.col("producer_id").isin(ids))
+                .withColumn("next_ms", F.unix_millis("start_time") + F.col("elapsed"))
+            )
+        remaining = self.producers.join(state, "producer_id").where(
+            F.col("last_seq") < F.col("event_count")).count()
+        if self.topic_dir:
+            events = self.spark.read.parquet(f"{self.out_dir}/events/batch_id={batch_id}").drop("pass")
+            self._topic_records(events, batch_id).write.mode("overwrite").parquet(
+                f"{self.topic_dir}/batch_id={batch_id}")
+        self._write_progress(batch_id, current, remaining)
+        state.write.mode("overwrite").parquet(f"{self.out_dir}/state/batch_id={batch_id}")
+
+    def _write_progress(self, batch_id: int, current: int, remaining: int) -> None:
+        self.spark.createDataFrame([(current, remaining)], PROGRESS_SCHEMA).write.mode("overwrite").parquet(
+            f"{self.out_dir}/progress/batch_id={batch_id}")
+
+    def finished(self) -> bool:
+        """True once every producer has emitted all its events."""
+        return self._finished()
+
+    def _finished(self) -> bool:
+        done = self._committed("state")
+        if not done:
+            return False
+        rows = self.spark.read.schema(PROGRESS_SCHEMA).parquet(
+            f"{self.out_dir}/progress/batch_id={done[-1]}").collect()
+        return bool(rows) and rows[0]["remaining"] == 0
+
+    def run(self, max_batches: int | None = None) -> None:
+        """Run (or resume) until every producer is done, or ``max_batches`` more batches ran."""
+        start = len(self._committed("state"))
+        limit = None if max_batches is None else start + max_batches
+        tick_until(self, lambda: self._finished() or (limit is not None and len(self._committed("state")) >= limit))
+
+    def events(self) -> DataFrame:
+        got = read_batches(self.spark, f"{self.out_dir}/events")
+        if got is None:
+            return super().events()
+        return got.drop("batch_id", "pass")

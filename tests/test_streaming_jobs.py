@@ -134,3 +134,28 @@ def test_generator_stream_resumes_without_gaps_or_repeats(spark, small_tables, t
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert got.groupBy("producer_id", "seq").count().where(F.col("count") > 1).count() == 0
+
+
+def test_time_sliced_generator_equals_the_batch_generator(spark, small_tables, tmp_path):
+    from event_tally.plans.generated import synthetic_events
+    from event_tally.streaming.generator import TimeSliceGeneratorStream
+    cfg = read_table(spark, small_tables, "producer_configs")
+    first = TimeSliceGeneratorStream(spark, cfg, str(tmp_path / "g"), slice_ms=3 * DAY)
+    first.run(max_batches=2)
+    assert not first.finished()
+    gen = TimeSliceGeneratorStream(spark, cfg, str(tmp_path / "g"), slice_ms=3 * DAY)
+    gen.run()
+    assert gen.finished()
+    got, want = gen.events(), synthetic_events(spark, small_tables)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    per_batch = spark.read.parquet(str(tmp_path / "g/events")).groupBy("batch_id").agg(
+        F.min("event_time").alias("lo"), F.max("event_time").alias("hi")).orderBy("batch_id").collect()
+    assert all(a["hi"] < b["lo"] for a, b in zip(per_batch, per_batch[1:]))
+
+
+def test_end_to_end_equals_the_batch_load_test(spark, small_tables, tmp_path):
+    from event_tally.plans.generated import synthetic_class_counts
+    from event_tally.streaming.end_to_end import end_to_end_generated_counts
+    got = end_to_end_generated_counts(spark, small_tables, str(tmp_path / "e2e"), slice_ms=4 * DAY, batches_per_leg=2)
+    want = synthetic_class_counts(spark, small_tables)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
