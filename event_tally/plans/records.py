@@ -19,6 +19,7 @@ from event_tally.operators.late import expired, with_stream_time
 from event_tally.operators.updates import latest_per_key
 from event_tally.operators.windows import WindowSpec, assign_windows, count_classes, format_bounds
 from event_tally.plans.running import running_window_totals
+from event_tally.schemas import LANDED_EVENTS, RECORD_QUARANTINE
 from event_tally.session import run_dir
 from event_tally.sources import codec
 from event_tally.sources.landing import KeyedAppendTable
@@ -93,8 +94,8 @@ def quarantine_rows(decoded: DataFrame) -> DataFrame:
 def land_records(spark: SparkSession, decoded: DataFrame, landing_path: str, quarantine_path: str,
                  batch_id: int | None = None) -> None:
     """Merge one batch of decoded records into the landing and quarantine tables."""
-    KeyedAppendTable(spark, landing_path).merge(landing_rows(decoded), batch_id)
-    KeyedAppendTable(spark, quarantine_path).merge(quarantine_rows(decoded), batch_id)
+    KeyedAppendTable(spark, landing_path, LANDED_EVENTS).merge(landing_rows(decoded), batch_id)
+    KeyedAppendTable(spark, quarantine_path, RECORD_QUARANTINE).merge(quarantine_rows(decoded), batch_id)
 
 
 def raw_to_landing_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -110,7 +111,7 @@ def raw_to_landing_ingest(spark: SparkSession, tables_dir: str, out_dir: str | N
         land_records(spark, decoded, f"{out}/landed", f"{out}/quarantine")
     finally:
         decoded.unpersist()
-    return KeyedAppendTable(spark, f"{out}/landed").read()
+    return KeyedAppendTable(spark, f"{out}/landed", LANDED_EVENTS).read()
 
 
 def update_stream_consumer(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -85,3 +85,17 @@ CLASS_COUNTS = T.StructType([
     T.StructField("buzz", T.LongType()),
     T.StructField("fizz_buzz", T.LongType()),
 ])
+
+# Landed input records and the quarantine of undecodable ones.
+LANDED_EVENTS = INPUT_EVENTS
+
+RECORD_QUARANTINE = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("key", T.BinaryType()),
+    T.StructField("value", T.BinaryType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("broker_time", T.TimestampType()),
+])

@@ -5,6 +5,10 @@ batch folder; a folder counts once Spark's job-commit marker (``_SUCCESS``)
 is in it.  Re-running a batch, or a batch that repeats earlier records,
 lands nothing twice, so the table is the same whatever the batches, stops
 and re-deliveries.
+
+Batch folders are partitioned by ``topic``, ``partition`` and an offset
+block, so checking a batch against what is landed reads only the blocks
+the batch touches (partition pruning) instead of every landed key.
 """
 
 from __future__ import annotations
@@ -12,20 +16,29 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from event_tally.sources import fs
 
 KEY = ["topic", "partition", "offset"]
+# Offsets per landing block (a directory level of every batch folder).
+OFFSET_BLOCK = 1 << 20
+# Most blocks a merge lists explicitly; beyond that it checks all landed keys.
+MAX_PRUNED_BLOCKS = 10_000
 _BATCH = re.compile(r"^batch=(\d+)$")
 
 
 class KeyedAppendTable:
-    """Rows keyed by ``key``; each key is stored once, the first time it arrives."""
+    """Rows keyed by ``(topic, partition, offset)``; each key stored once, the first time it arrives."""
 
-    def __init__(self, spark: SparkSession, path: str, key: list[str] = KEY):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.key = list(key)
+        self.schema = schema
+        self.stored = T.StructType([
+            *schema.fields, T.StructField("batch", T.LongType()), T.StructField("offset_block", T.LongType()),
+        ])
 
     def _committed(self) -> list[int]:
         found = []
@@ -35,12 +48,16 @@ class KeyedAppendTable:
                 found.append(int(m.group(1)))
         return sorted(found)
 
+    def _read(self, batches: list[int]) -> DataFrame:
+        table = self.spark.read.schema(self.stored).parquet(self.path)
+        return table.where(F.col("batch").isin(*batches))
+
     def read(self) -> DataFrame | None:
-        """The landed rows, or None when nothing is landed yet."""
+        """The landed rows (key columns first), or None when nothing is landed yet."""
         batches = self._committed()
         if not batches:
             return None
-        return self.spark.read.parquet(*[f"{self.path}/batch={b:012d}" for b in batches])
+        return self._read(batches).select(*self.schema.names)
 
     def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
         """Land the batch's new keys (each once) as batch ``batch_id``.
@@ -53,8 +70,17 @@ class KeyedAppendTable:
             batch_id = (done[-1] + 1) if done else 0
         if batch_id in done:
             return
-        new = batch.dropDuplicates(self.key)
-        current = self.read()
-        if current is not None:
-            new = new.join(current.select(*self.key), self.key, "left_anti")
-        new.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id:012d}")
+        new = batch.select(*self.schema.names).dropDuplicates(KEY).withColumn(
+            "offset_block", F.expr(f"`offset` div {OFFSET_BLOCK}"))
+        if done:
+            landed = self._read(done).select(*KEY, "offset_block")
+            blocks = new.select("topic", "partition", "offset_block").distinct().limit(MAX_PRUNED_BLOCKS + 1).collect()
+            if len(blocks) <= MAX_PRUNED_BLOCKS:
+                wanted = F.lit(False)
+                for b in blocks:
+                    wanted = wanted | ((F.col("topic") == b["topic"]) & (F.col("partition") == b["partition"])
+                                       & (F.col("offset_block") == b["offset_block"]))
+                landed = landed.where(wanted)
+            new = new.join(landed.drop("offset_block"), KEY, "left_anti")
+        new.write.mode("overwrite").partitionBy("topic", "partition", "offset_block").parquet(
+            f"{self.path}/batch={batch_id:012d}")

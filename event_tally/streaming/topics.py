@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from event_tally.operators.windows import WindowSpec
 from event_tally.plans.records import counted_wire_items, land_records, quarantine_rows
-from event_tally.schemas import TOPIC_RECORDS, WINDOW_UPDATES
+from event_tally.schemas import LANDED_EVENTS, TOPIC_RECORDS, WINDOW_UPDATES
 from event_tally.session import run_dir
 from event_tally.sources import codec
 from event_tally.sources.current_table import CurrentTotalsTable
@@ -31,7 +31,7 @@ def run_landing(spark: SparkSession, source: str, registry: Registry, out_dir: s
         land_records(spark, batch, f"{out_dir}/landed", f"{out_dir}/quarantine", batch_id)
 
     run(decoded, handle, f"{out_dir}/checkpoint", "append")
-    landed = KeyedAppendTable(spark, f"{out_dir}/landed").read()
+    landed = KeyedAppendTable(spark, f"{out_dir}/landed", LANDED_EVENTS).read()
     return landed if landed is not None else spark.createDataFrame(
         [], "topic string, partition int, offset bigint, name string, value int, event_time timestamp, "
             "ingest_time timestamp")
