@@ -67,3 +67,15 @@ def test_upsert_does_not_depend_on_batches_order_or_repeats(spark, tmp_path):
     assert sorted(tuple(r) for r in one.select(cols).collect()) == sorted(tuple(r) for r in many.select(cols).collect())
     assert sorted((r["partition"], r["offset"]) for r in many.collect()) == [(0, 6), (1, 6)]
     assert many.where(F.col("fizz") != F.col("offset")).count() == 0
+
+
+def test_compaction_keeps_the_table(spark, tmp_path):
+    from event_tally.sources.current_table import CurrentTotalsTable
+    rows = [(p, o, "a", W0, W1, o, 0, 0) for p in (0, 1) for o in range(1, 7)]
+    table = CurrentTotalsTable(spark, str(tmp_path / "t"))
+    table.upsert(updates(spark, rows[:5]))
+    table.upsert(updates(spark, rows[5:]))
+    before = sorted(map(tuple, table.read().collect()))
+    table.compact()
+    table.upsert(updates(spark, rows[:3]))
+    assert sorted(map(tuple, table.read().collect())) == before
