@@ -1,15 +1,22 @@
 """The counting job as a continuous query: windowed class totals per micro-batch.
 
-Two engines share the same input and output:
-
-* exact (default): :class:`event_tally.streaming.exact.ExactWindowCounter`
-  applies the late-data rule against the largest counted event time of all
-  earlier micro-batches;
-* native: Spark's stateful aggregation in update mode with a watermark.
-  It is cheaper (incremental state in the state store; configure
-  ``RocksDBStateStoreProvider`` for large state) but Spark filters late rows
-  with the previous batch's watermark, so a late pair can still be counted
-  one micro-batch after the rule would drop it.
+Three engines share the same input and output:
+
+* ``tables`` (default): the exact late-data rule, applied against the
+  largest counted event time of all earlier micro-batches, with open-window
+  state committed as a table per micro-batch
+  (:class:`event_tally.streaming.exact.ExactWindowCounter`); all JVM-side,
+  and it also reports the dropped pairs;
+* ``state_store``: the same rule with per-window totals in Spark's state
+  store, updated incrementally (:mod:`event_tally.streaming.stateful`).
+  State work is proportional to the batch rather than to the open windows,
+  but each window key costs a Python call per micro-batch;
+* ``native``: Spark's stateful aggregation in update mode with a plain
+  watermark.  Spark filters late rows with the previous batch's watermark,
+  so a late pair can still be counted one micro-batch after the rule would
+  drop it.
+
+Configure ``RocksDBStateStoreProvider`` for large state.
 
 Either way the watermark only follows counted rows, each micro-batch writes
 the windows it changed to its own folder, and the current table is the
@@ -23,13 +30,13 @@ from pyspark.sql import functions as F
 
 from event_tally.functions.classes import COUNTED_CLASSES
 from event_tally.functions.timecols import iso_utc
-from event_tally.operators import items as it
 from event_tally.operators.windows import WindowSpec, class_totals
-from event_tally.schemas import INPUT_EVENTS
 from event_tally.session import run_dir
-from event_tally.sources.tables import stream_table, table_path
+from event_tally.sources.tables import table_path
 from event_tally.streaming.exact import ExactWindowCounter
+from event_tally.streaming.inputs import counted_event_stream
 from event_tally.streaming.runner import latest_by_batch, per_batch_writer, read_batches, run
+from event_tally.streaming.stateful import run_state_store_counts
 
 TOTALS = [col for _, col in COUNTED_CLASSES]
 RESULT_KEY = ["name", "window_start", "window_stop"]
@@ -66,21 +73,20 @@ def windowed_totals_stream(items: DataFrame, spec: WindowSpec, grace_ms: int | N
     )
 
 
-def counted_event_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Counted items of an input-events folder (or file) read as a stream."""
-    return it.counted_items(stream_table(spark, source, INPUT_EVENTS, max_files_per_trigger))
-
-
 def run_stream_counts(spark: SparkSession, source: str, out_dir: str, spec: WindowSpec = WindowSpec(),
                       grace_ms: int | None = None, max_files_per_trigger: int | None = None,
-                      exact: bool = True) -> DataFrame:
+                      engine: str = "tables") -> DataFrame:
     """Run (or resume) the streaming counts over ``source`` and return the current table.
 
     ``out_dir`` holds the checkpoint, state and per-batch changes; calling
-    again with the same ``out_dir`` resumes from the checkpoint.
+    again with the same ``out_dir`` (and engine) resumes from the checkpoint.
     """
+    if engine == "state_store":
+        return run_state_store_counts(spark, source, out_dir, spec, grace_ms, max_files_per_trigger)
+    if engine not in ("tables", "native"):
+        raise ValueError(f"unknown engine {engine!r}")
     items = counted_event_stream(spark, source, max_files_per_trigger)
-    if exact:
+    if engine == "tables":
         counter = ExactWindowCounter(spark, out_dir, spec, grace_ms)
         counter.run(items)
         return counter.current_totals()

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from event_tally.operators.windows import WindowSpec
 from event_tally.session import run_dir
 from event_tally.sources.tables import table_path
-from event_tally.streaming.counts import counted_event_stream
+from event_tally.streaming.inputs import counted_event_stream
 from event_tally.streaming.exact import ExactWindowCounter
+from event_tally.streaming.stateful import run_state_store_running_counts
 
 
 def run_running_counts(spark: SparkSession, source: str, out_dir: str, spec: WindowSpec = WindowSpec(),
@@ -20,11 +21,20 @@ def run_running_counts(spark: SparkSession, source: str, out_dir: str, spec: Win
 
 
 def stream_running_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Every counted event read from the stream emits its window's new totals."""
+                          max_files_per_trigger: int | None = None, engine: str = "tables") -> DataFrame:
+    """Every counted event read from the stream emits its window's new totals.
+
+    ``engine="tables"`` uses the per-batch state tables of
+    :class:`ExactWindowCounter` (JVM-side); ``engine="state_store"`` keeps
+    each window's totals in Spark's state store
+    (:mod:`event_tally.streaming.stateful`), with a Python call per window
+    key and batch.  Both apply the exact late-data rule.
+    """
     out = out_dir or run_dir(spark, "stream_running")
-    counter = run_running_counts(spark, table_path(tables_dir, "input_events"), out,
-                                 max_files_per_trigger=max_files_per_trigger)
+    source = table_path(tables_dir, "input_events")
+    if engine == "state_store":
+        return run_state_store_running_counts(spark, source, out, max_files_per_trigger=max_files_per_trigger)
+    counter = run_running_counts(spark, source, out, max_files_per_trigger=max_files_per_trigger)
     return counter.running_updates()
 
 

@@ -1,0 +1,137 @@
+"""Running and window totals on Spark's state store, with the exact late-data rule.
+
+Each (name, window) key keeps its three totals in the state store
+(incremental, checkpointed; RocksDB-backed if the session configures it).
+The exact rule needs ``M_b - grace``, where ``M_b`` is the largest counted
+event time of all earlier micro-batches.  The watermark is set on
+``event_time + size`` with a delay of ``grace + size``: its value for a
+micro-batch is exactly ``M_b - grace``, and Spark's own late-row filter,
+which uses an equal or older watermark, can only drop a row whose window
+already ended by then, i.e. a pair the rule drops too.  The rule itself is
+applied inside the state function with ``state.getCurrentWatermarkMs()``;
+a key's state times out (and is removed) once the watermark reaches its
+window's end, after which no pair can change it.
+
+Rows of one key within one micro-batch are processed together in arrival
+order ``(ingest_time, partition, offset)``; only that key's rows of the
+batch are held at once.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from event_tally.functions.timecols import iso_utc
+from event_tally.operators.windows import WindowSpec, assign_windows
+from event_tally.session import run_dir
+from event_tally.sources.tables import table_path
+from event_tally.streaming.inputs import counted_event_stream
+from event_tally.streaming.runner import latest_by_batch, per_batch_writer, read_batches, run
+
+OUTPUT_SCHEMA = ("partition int, offset bigint, name string, window_start_ms bigint, window_stop_ms bigint, "
+                 "fizz bigint, buzz bigint, fizz_buzz bigint")
+STATE_SCHEMA = "fizz bigint, buzz bigint, fizz_buzz bigint"
+CLASS_INDEX = {"Fizz": 0, "Buzz": 1, "FizzBuzz": 2}
+TOTALS = ("fizz", "buzz", "fizz_buzz")
+
+
+def _running_totals(size_ms: int, changes_only: bool):
+    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        name, start = key
+        stop = int(start) + size_ms
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = pd.concat(list(batches), ignore_index=True)
+        if stop <= state.getCurrentWatermarkMs() or rows.empty:
+            return
+        rows = rows.sort_values(["ingest_us", "partition", "offset"], kind="stable")
+        prior = state.get if state.exists else (0, 0, 0)
+        out = pd.DataFrame({
+            "partition": rows["partition"].astype("int32").to_numpy(),
+            "offset": rows["offset"].astype("int64").to_numpy(),
+            "name": name,
+            "window_start_ms": int(start),
+            "window_stop_ms": stop,
+        })
+        for label, i in CLASS_INDEX.items():
+            hits = (rows["class"] == label).astype("int64").to_numpy()
+            out[("fizz", "buzz", "fizz_buzz")[i]] = hits.cumsum() + int(prior[i])
+        last = out.iloc[-1]
+        state.update((int(last["fizz"]), int(last["buzz"]), int(last["fizz_buzz"])))
+        state.setTimeoutTimestamp(stop)
+        yield out.iloc[-1:] if changes_only else out
+
+    return update
+
+
+def running_totals_stream(items: DataFrame, spec: WindowSpec = WindowSpec(), grace_ms: int | None = None,
+                          changes_only: bool = False) -> DataFrame:
+    """Streaming per-record running totals of counted items with exact expiry.
+
+    With ``changes_only`` each micro-batch emits one row per changed window
+    (its new totals) instead of one row per counted pair.
+    """
+    grace = spec.default_grace_ms() if grace_ms is None else grace_ms
+    pairs = (
+        assign_windows(items.select("partition", "offset", "name", "event_ms", "class", "ingest_time"), spec)
+        .withColumn("ingest_us", F.unix_micros("ingest_time"))
+        .withColumn("_wm", F.timestamp_millis(F.col("event_ms") + F.lit(spec.size_ms)))
+        .withWatermark("_wm", f"{grace + spec.size_ms} milliseconds")
+        .select("name", "window_start_ms", "partition", "offset", "ingest_us", "class", "_wm")
+    )
+    return pairs.groupBy("name", "window_start_ms").applyInPandasWithState(
+        _running_totals(spec.size_ms, changes_only), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
+        GroupStateTimeout.EventTimeTimeout,
+    )
+
+
+def run_state_store_running_counts(spark: SparkSession, source: str, out_dir: str, spec: WindowSpec = WindowSpec(),
+                                   grace_ms: int | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run (or resume) the state-store running totals over an input-events folder; returns all updates."""
+    stream = running_totals_stream(counted_event_stream(spark, source, max_files_per_trigger), spec, grace_ms)
+    run(stream, per_batch_writer(f"{out_dir}/updates"), f"{out_dir}/checkpoint", "append")
+    return state_store_updates(spark, out_dir)
+
+
+def state_store_updates(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every running-total row written so far, bounds as UTC text."""
+    got = read_batches(spark, f"{out_dir}/updates", OUTPUT_SCHEMA + ", batch_id bigint")
+    if got is None:
+        return spark.createDataFrame([], "partition int, offset bigint, name string, window_start string, "
+                                         "window_stop string, fizz bigint, buzz bigint, fizz_buzz bigint")
+    return got.select(
+        "partition", "offset", "name",
+        iso_utc("window_start_ms").alias("window_start"), iso_utc("window_stop_ms").alias("window_stop"),
+        "fizz", "buzz", "fizz_buzz",
+    )
+
+
+def stream_state_store_running_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per-record running totals of ``input_events`` read as a stream, state in the state store."""
+    out = out_dir or run_dir(spark, "stream_running_state")
+    return run_state_store_running_counts(spark, table_path(tables_dir, "input_events"), out,
+                                          max_files_per_trigger=max_files_per_trigger)
+
+
+def run_state_store_counts(spark: SparkSession, source: str, out_dir: str, spec: WindowSpec = WindowSpec(),
+                           grace_ms: int | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run (or resume) window totals on the state store; returns the current totals table."""
+    stream = running_totals_stream(counted_event_stream(spark, source, max_files_per_trigger), spec, grace_ms,
+                                   changes_only=True)
+    run(stream, per_batch_writer(f"{out_dir}/changes"), f"{out_dir}/checkpoint", "append")
+    changes = read_batches(spark, f"{out_dir}/changes", OUTPUT_SCHEMA + ", batch_id bigint")
+    if changes is None:
+        return spark.createDataFrame([], "name string, window_start string, window_stop string, "
+                                         "fizz bigint, buzz bigint, fizz_buzz bigint")
+    current = latest_by_batch(changes, ["name", "window_start_ms", "window_stop_ms"], list(TOTALS))
+    return current.select(
+        "name", iso_utc("window_start_ms").alias("window_start"), iso_utc("window_stop_ms").alias("window_stop"),
+        *TOTALS,
+    )

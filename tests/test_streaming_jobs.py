@@ -159,3 +159,31 @@ def test_end_to_end_equals_the_batch_load_test(spark, small_tables, tmp_path):
     got = end_to_end_generated_counts(spark, small_tables, str(tmp_path / "e2e"), slice_ms=4 * DAY, batches_per_leg=2)
     want = synthetic_class_counts(spark, small_tables)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_state_store_running_counts_follow_the_exact_rule(spark, tmp_path):
+    from event_tally.streaming.stateful import run_state_store_running_counts
+    batches = with_ingest(random_batches(seed=5, n_batches=5, per_batch=40))
+    write_batches(str(tmp_path / "in"), [events(spark, b) for b in batches])
+    got = run_state_store_running_counts(spark, str(tmp_path / "in"), str(tmp_path / "out"), max_files_per_trigger=1)
+    want_rows, _ = brute_force_running(batches)
+    assert sorted(tuple(r) for r in got.collect()) == want_rows
+
+
+def test_state_store_running_counts_in_one_batch_equal_the_batch_job(spark, small_tables, tmp_path):
+    from event_tally.streaming.stateful import run_state_store_running_counts
+    got = run_state_store_running_counts(spark, f"{small_tables}/input_events.parquet", str(tmp_path / "out"))
+    want = running.per_record_running_counts(spark, small_tables)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_state_store_running_counts_resume_from_the_checkpoint(spark, tmp_path):
+    from event_tally.streaming.stateful import run_state_store_running_counts
+    batches = with_ingest(random_batches(seed=9, n_batches=6, per_batch=30))
+    frames = [events(spark, b) for b in batches]
+    write_batches(str(tmp_path / "in"), frames[:3])
+    run_state_store_running_counts(spark, str(tmp_path / "in"), str(tmp_path / "out"), max_files_per_trigger=1)
+    write_batches(str(tmp_path / "in"), frames[3:], start=3)
+    got = run_state_store_running_counts(spark, str(tmp_path / "in"), str(tmp_path / "out"), max_files_per_trigger=1)
+    want_rows, _ = brute_force_running(batches)
+    assert sorted(tuple(r) for r in got.collect()) == want_rows
