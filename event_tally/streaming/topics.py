@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from event_tally.operators.windows import WindowSpec
+from event_tally.operators.updates import bounds_violations
 from event_tally.plans.records import counted_wire_items, land_records, quarantine_rows
 from event_tally.schemas import LANDED_EVENTS, TOPIC_RECORDS, WINDOW_UPDATES
 from event_tally.session import run_dir
@@ -15,7 +16,7 @@ from event_tally.sources.landing import KeyedAppendTable
 from event_tally.sources.registry import Registry
 from event_tally.sources.tables import stream_table, table_path
 from event_tally.streaming.exact import ExactWindowCounter
-from event_tally.streaming.runner import run
+from event_tally.streaming.runner import read_batches, run
 
 
 def _record_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -130,4 +131,32 @@ __all__ = [
     "stream_latest_per_key",
     "stream_update_stream_consumer",
     "raw_topic_stream_counts",
+    "stream_window_bounds_check",
 ]
+
+
+def run_bounds_check(spark: SparkSession, updates: DataFrame, out_dir: str) -> DataFrame:
+    """Validate window keys of a stream of decoded updates, writing violations per micro-batch.
+
+    Returns every violating record found so far, each ``(partition, offset)``
+    once even when re-delivered in several batches.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        bounds_violations(batch).write.mode("overwrite").parquet(f"{out_dir}/violations/batch_id={batch_id}")
+
+    run(updates, handle, f"{out_dir}/checkpoint", "append")
+    found = read_batches(spark, f"{out_dir}/violations",
+                         "partition int, offset bigint, name string, window_start string, window_stop string, "
+                         "problem string, batch_id bigint")
+    if found is None:
+        return spark.createDataFrame([], "partition int, offset bigint, name string, window_start string, "
+                                         "window_stop string, problem string")
+    return found.drop("batch_id").dropDuplicates(["partition", "offset"])
+
+
+def stream_window_bounds_check(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Continuous validation of the update stream's window keys (canonical, aligned, one window long)."""
+    out = out_dir or run_dir(spark, "stream_bounds")
+    updates = stream_table(spark, table_path(tables_dir, "window_updates"), WINDOW_UPDATES, max_files_per_trigger)
+    return run_bounds_check(spark, updates, out)

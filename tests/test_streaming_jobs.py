@@ -187,3 +187,22 @@ def test_state_store_running_counts_resume_from_the_checkpoint(spark, tmp_path):
     got = run_state_store_running_counts(spark, str(tmp_path / "in"), str(tmp_path / "out"), max_files_per_trigger=1)
     want_rows, _ = brute_force_running(batches)
     assert sorted(tuple(r) for r in got.collect()) == want_rows
+
+
+def test_bounds_check_over_batches_reports_each_record_once(spark, tmp_path):
+    import datetime as dt
+    from event_tally.operators.updates import bounds_violations
+    from event_tally.sources.tables import stream_table
+    from event_tally.streaming.topics import run_bounds_check
+    t = dt.datetime(2025, 6, 2, 14, 26, 5, tzinfo=dt.timezone.utc)
+    # Made-up update rows with good and broken window bounds.
+    rows = [(0, 1, "a", "2025-06-02T14:26:00Z", "2025-06-02T14:26:20Z", 1, 0, 0, t),
+            (0, 2, "a", "2025-06-02 14:26:00Z", "2025-06-02T14:26:20Z", 1, 0, 0, t),
+            (0, 3, "a", "2025-06-02T14:26:10Z", "2025-06-02T14:26:30Z", 1, 0, 0, t),
+            (1, 1, "b", "2025-06-02T14:26:00Z", "2025-06-02T14:26:40Z", 1, 0, 0, t)]
+    frames = [spark.createDataFrame(rows[:2], WINDOW_UPDATES), spark.createDataFrame(rows[1:], WINDOW_UPDATES)]
+    write_batches(str(tmp_path / "in"), frames)
+    got = run_bounds_check(spark, stream_table(spark, str(tmp_path / "in"), WINDOW_UPDATES, 1), str(tmp_path / "o"))
+    want = bounds_violations(spark.createDataFrame(rows, WINDOW_UPDATES))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert got.count() == 3
