@@ -96,11 +96,15 @@ def test_decoding_equals_a_byte_by_byte_reading(spark, request, which):
         status = ("bad_key" if r["key"] is not None and kr else "tombstone" if r["value"] is None
                   else "bad_value" if vr else "ok")
         ok = status == "ok"
+        header_id = (int.from_bytes(r["value"][1:5], "big", signed=True)
+                     if r["value"] is not None and len(r["value"]) >= 5 else None)
         expected.append((r["partition"], r["offset"], status,
                          kb["name"] if r["key"] is not None and not kr else None,
-                         vb["value"] if ok else None, vb["timestamp"] if ok else None, vb.get("origin") if ok else None))
+                         vb["value"] if ok else None, vb["timestamp"] if ok else None, vb.get("origin") if ok else None,
+                         header_id))
     got = records.decode_input_records(spark, tables_dir).select(
-        "partition", "offset", "status", "name", "value", F.unix_millis("event_time").alias("ms"), "origin")
+        "partition", "offset", "status", "name", "value", F.unix_millis("event_time").alias("ms"), "origin",
+        "value_schema_id")
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(expected, key=repr)
 
 
