@@ -12,7 +12,9 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from event_tally.sources.fs import make_dir
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -39,8 +41,17 @@ def shared_dir(spark: SparkSession) -> str:
 
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
-    base = shared_dir(spark)
-    path = f"{base.rstrip('/')}/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    path = f"{shared_dir(spark).rstrip('/')}/{job}/{uuid.uuid4().hex}"
+    make_dir(spark, path)
     return path
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once as a table in the shared folder and read back.
+
+    Later steps start from the files, so a lost executor costs only the tasks
+    it was running, and no step is computed twice.
+    """
+    path = f"{run_dir(df.sparkSession, job)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

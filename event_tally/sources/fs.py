@@ -28,3 +28,9 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [st.getPath().getName() for st in fs.listStatus(p)]
+
+
+def make_dir(spark: SparkSession, path: str) -> None:
+    """Create ``path`` and its parents on the store that ``path`` belongs to."""
+    fs, p = _fs_and_path(spark, path)
+    fs.mkdirs(p)
