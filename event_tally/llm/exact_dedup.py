@@ -13,6 +13,8 @@ group stays, rows without a doc_id come last, and of repeated rows one stays.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -22,6 +24,8 @@ from event_tally.session import written
 
 #: Digests in a bucket, and so in one filter, on average.
 DIGESTS_PER_FILTER = 8192
+#: Bits of the map that spares texts without a copy the shuffle of the byte check; a multiple of 32.
+BITMAP_BITS = 1 << 22
 
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
@@ -117,6 +121,26 @@ def _bucket(buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.lit("bucket"), "digest"), F.lit(buckets)).alias("bucket")
 
 
+def in_bitmap(digests: DataFrame, bits: int = BITMAP_BITS) -> Callable[[Column], Column]:
+    """A column function that is true for the given digests, and for few others while the bitmap is sparse.
+
+    The bitmap has a fixed size, whatever the number of digests.
+    """
+    place = F.pmod(F.xxhash64("digest"), F.lit(bits))
+    words = digests.select((place / 32).cast("long").alias("word"), F.expr("shiftleft(1L, CAST(pmod(xxhash64(digest), 32) AS INT))").alias("bit"))
+    table = np.zeros(bits // 32, np.uint32)
+    for word, bit in words.groupBy("word").agg(F.bit_or("bit")).toLocalIterator():
+        table[word] = bit
+    shared = digests.sparkSession.sparkContext.broadcast(table)
+
+    @F.pandas_udf("boolean")
+    def found(keys: pd.Series) -> pd.Series:
+        at = keys.to_numpy(np.int64) % bits
+        return pd.Series((shared.value[at // 32] >> (at % 32).astype(np.uint32)) & 1 == 1)
+
+    return lambda digest: found(F.xxhash64(digest))
+
+
 def _groups(rows: DataFrame) -> DataFrame:
     """Distinct digests with the row to keep and the number of rows; combined before the shuffle."""
     return rows.groupBy("digest").agg(F.min("rank").alias("first"), F.count("*").alias("n"))
@@ -144,7 +168,7 @@ def find_copies(docs: DataFrame, in_snapshot: Column) -> DataFrame:
     within = old.unionByName(new).where("n > 1").join(across, "digest", "left_anti")
     copied = written(across.unionByName(within), "exact_dedup")
 
-    texts = docs.select(normalised("text").alias("text")).withColumn("digest", F.sha2("text", 256))
+    texts = docs.select(normalised("text").alias("text")).withColumn("digest", F.sha2("text", 256)).where(in_bitmap(copied)(F.col("digest")))
     checked = (
         texts.join(copied.select("digest"), "digest", "left_semi").groupBy("digest", "text").agg(F.count("*").alias("same"))
         .groupBy("digest").agg(F.count("*").alias("texts"))

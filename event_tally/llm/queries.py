@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from event_tally.llm import bpe, exact_dedup, toxicity
+from event_tally.llm import bpe, exact_dedup, near_dedup, quality, toxicity
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,3 +49,15 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.train(docs.where(~held_out), labels.where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.scorer(model)("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its class of near-duplicates, named by the smallest doc_id, and the class's number of rows."""
+    return near_dedup.near_classes(documents(spark, tables_dir)).select("doc_id", "class_id", "class_size")
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its counts, the fixed base rule, and whether its group's own bounds keep it."""
+    return quality.judged(documents(spark, tables_dir)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
