@@ -17,6 +17,7 @@ import base64
 import heapq
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import duckdb
 import numpy as np
@@ -24,32 +25,31 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-#: How texts are cut into words before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: How texts are cut into words before merging; the commonest kind comes first.
+SPLIT_PATTERN = r""" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: A task splits this many characters of text at a time, to bound its memory.
 CHARS_AT_ONCE = 2_000_000
-#: Distinct words a worker remembers before it starts afresh.
-WORDS_KEPT = 600_000
+#: Distinct words a worker remembers; beyond that it forgets the half that came last, as common words come early.
+WORDS_KEPT = 900_000
 #: One contraction per step makes a word's cost quadratic; longer ones use a heap.
 LONGEST_IN_SQL = 400
 
+#: ``best`` packs the merged token, the pair's position and the position of its second part.
 ENCODE_SQL = """
 WITH RECURSIVE step(word, pos, token, done) AS (
     SELECT word, pos, token, false FROM start
     UNION ALL
-    SELECT word, pos, CASE WHEN pos = best % 262144 THEN best // 262144 ELSE token END, best IS NULL
+    SELECT word, pos, CASE WHEN pos = best // 1024 % 1024 THEN (best // 1048576)::INTEGER ELSE token END, best IS NULL
     FROM (
-        SELECT word, pos, token,
-               min(merged * 262144::BIGINT + pos) OVER (PARTITION BY word) AS best,
-               lag(pos) OVER (PARTITION BY word ORDER BY pos) AS before
-        FROM (SELECT word, pos, token, lead(token) OVER (PARTITION BY word ORDER BY pos) AS next
-              FROM step WHERE NOT done) AS pairs
+        SELECT word, pos, token, min((merged * 1024::BIGINT + pos) * 1024 + after) OVER (PARTITION BY word) AS best
+        FROM (SELECT word, pos, token, lead(token) OVER rest AS next, lead(pos) OVER rest AS after
+              FROM step WHERE NOT done WINDOW rest AS (PARTITION BY word ORDER BY pos))
         LEFT JOIN merges ON token = first AND next = second)
-    WHERE best IS NULL OR before IS DISTINCT FROM best % 262144
+    WHERE best IS NULL OR pos <> best % 1024
 )
 SELECT word, list(token ORDER BY pos) AS ids, string_agg(piece, '' ORDER BY pos) AS bytes
-FROM step JOIN vocabulary USING (token) WHERE done GROUP BY word ORDER BY word
+FROM step JOIN vocabulary USING (token) WHERE done GROUP BY word
 """
 
 DECODE_SQL = """
@@ -150,7 +150,7 @@ class Coder:
     def code(self, texts: list[str]) -> Iterator[tuple[bytes, bytes]]:
         """Ids (little-endian, 4 bytes each) and decoded bytes of each text."""
         if len(self.words) > WORDS_KEPT:
-            self.words.clear()
+            self.words = dict(islice(self.words.items(), WORDS_KEPT // 2))
         split = [self.split(t) for t in texts]
         if new := [w for w in {w for words in split for w in words} if w not in self.words]:
             self._learn(new)
