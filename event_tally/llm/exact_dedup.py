@@ -188,3 +188,25 @@ def older_half(docs: DataFrame) -> Column:
     """The half of the doc_id range that came first, as the snapshot of a first run."""
     low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
     return F.col("doc_id") <= F.lit(None if low is None else (low + high) // 2)
+
+
+def keep_first(docs: DataFrame, in_snapshot: Column) -> DataFrame:
+    """One document of each text, that of the smallest doc_id, with the columns of ``docs``.
+
+    Documents that go are joined away by doc_id and digest; of rows that repeat
+    both, one stays.
+    """
+    found = find_copies(docs, in_snapshot)
+    going = found.groupBy("doc_id", "digest").agg(F.max("kept").alias("stays"), F.count("*").alias("same")).where("NOT stays OR same > 1")
+    going = written(going.select(F.xxhash64("doc_id", "digest").alias("key"), "stays"), "exact_dedup")
+    key = F.xxhash64("doc_id", F.sha2(normalised("text"), 256))
+    repeated = docs.withColumn("_key", key).join(going.where("stays").select(F.col("key").alias("_key")), "_key", "left_semi").dropDuplicates(["_key"])
+    return without(docs, key, going.select("key")).unionByName(repeated.select(*docs.columns))
+
+
+def without(docs: DataFrame, key: Column, going: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose key is in ``going``; only rows that the bitmap can't clear are shuffled."""
+    marked = docs.withColumn("_key", key)
+    marked = marked.withColumn("_maybe", in_bitmap(going.select(F.col("key").alias("digest")))(F.col("_key")))
+    checked = marked.where("_maybe").join(going.select(F.col("key").alias("_key")), "_key", "left_anti")
+    return marked.where("NOT _maybe").select(*docs.columns).unionByName(checked.select(*docs.columns))

@@ -11,7 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from event_tally.llm import bpe, exact_dedup, near_dedup, quality, toxicity
+from event_tally.llm import bpe, exact_dedup, html_text, mixing, near_dedup, quality, repeated_passages, sharding, toxicity
+
+#: Shares of all tokens that the mixed corpus has of each domain.
+DOMAIN_TARGETS = {"good": 0.9, "poor": 0.09, "toxic": 0.01}
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,3 +64,30 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.judged(documents(spark, tables_dir)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page: its main text and how many characters that has."""
+    pages = spark.read.parquet(f"{tables_dir}/pages.parquet")
+    return pages.select("page_id", "url", html_text.extracted("html").alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its shard of eight, nearly equal in bytes, and its slot there."""
+    return sharding.sharded(documents(spark, tables_dir), 8).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def document_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its tokens, domain posteriors, rate, and copies in the mixed corpus."""
+    docs = documents(spark, tables_dir)
+    mix = mixing.fit(docs, mixing.label_domains(spark.read.parquet(f"{tables_dir}/labels.parquet")), DOMAIN_TARGETS)
+    posteriors = [F.get("_p", F.lit(i)).alias(f"p_{d}") for i, d in enumerate(mix.domains)]
+    return mixing.rated(docs, mix).select("doc_id", F.col("_n").alias("n_tokens"), *posteriors, F.col("_r").alias("rate"), F.col("_copies").alias("copies"))
+
+
+def repeated_passages_cut(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how much of its text repeats earlier strings, and the digest of the rest."""
+    cut = repeated_passages.without_repeats(documents(spark, tables_dir))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
