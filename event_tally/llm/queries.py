@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from event_tally.llm import bpe, exact_dedup, html_text, mixing, near_dedup, quality, repeated_passages, sharding, toxicity
+from event_tally.llm import bpe, exact_dedup, html_text, mixing, near_dedup, ngram_model, quality, repeated_passages, sharding, toxicity
 
 #: Shares of all tokens that the mixed corpus has of each domain.
 DOMAIN_TARGETS = {"good": 0.9, "poor": 0.09, "toxic": 0.01}
@@ -91,3 +91,10 @@ def repeated_passages_cut(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: how much of its text repeats earlier strings, and the digest of the rest."""
     cut = repeated_passages.without_repeats(documents(spark, tables_dir))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its log10 probability, learned without the held-out seventh of the documents."""
+    docs = documents(spark, tables_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(True))
+    return ngram_model.scores(docs, ~held_out).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
