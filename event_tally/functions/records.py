@@ -29,9 +29,8 @@ HEADER_BYTES = 5
 INT_VARINT_BYTES = 5
 LONG_VARINT_BYTES = 10
 
-# Earliest and latest epoch milliseconds turned into timestamps (years 1-9999).
-MIN_TIMESTAMP_MS = -62_135_596_800_000
-MAX_TIMESTAMP_MS = 253_402_300_799_999
+# Most milliseconds on either side of the epoch that a TIMESTAMP, 64-bit microseconds, can hold.
+MAX_TIMESTAMP_MS = (2**63 - 1) // 1000
 
 
 # ---------------------------------------------------------------- framing
@@ -126,7 +125,7 @@ def _field_kind(avro_type) -> tuple[str, tuple[str, ...]] | None:
     if isinstance(avro_type, str):
         return (avro_type, ()) if avro_type in ("int", "long", "string") else None
     if isinstance(avro_type, list):
-        if len(avro_type) == 2 and avro_type[0] == "null" and avro_type[1] == "string":
+        if len(avro_type) == 2 and avro_type[0] == "null" and _field_kind(avro_type[1]) == ("string", ()):
             return ("nullable_string", ())
         return None
     if isinstance(avro_type, dict):
@@ -220,7 +219,7 @@ def _unzigzag32(raw: str) -> str:
 
 def _string_content(rest: str, length: str, out: str, rest_out: str, ok_out: str) -> dict[str, str]:
     """Columns for a string of ``length`` bytes at the head of hex ``rest``."""
-    fits = f"({length} >= 0 AND 2 * {length} <= length({rest}))"
+    fits = f"({length} >= 0 AND {length} <= length({rest}) DIV 2)"
     size = f"CAST(least(greatest({length}, 0), length({rest})) AS INT)"
     text = f"make_valid_utf8(CAST(unhex(substring({rest}, 1, 2 * {size})) AS STRING))"
     return {
@@ -330,5 +329,5 @@ def apply_stages(df: DataFrame, stage_lists: Sequence[list[dict[str, str]]]) ->
 
 
 def timestamp_from_ms(ms: Column) -> Column:
-    """Timestamp of epoch milliseconds, null outside years 1-9999."""
-    return F.when((ms >= MIN_TIMESTAMP_MS) & (ms <= MAX_TIMESTAMP_MS), F.timestamp_millis(ms))
+    """Timestamp of epoch milliseconds, null where a TIMESTAMP can't hold it."""
+    return F.when(ms.between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS), F.timestamp_millis(ms))

@@ -56,7 +56,7 @@ def iso_utc(ms: Column | str) -> Column:
 
 
 # Canonical bound text: date, time, optional non-zero millis, then Z.
-ISO_UTC_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.(\d{3}))?Z$"
+ISO_UTC_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.(\d{3}))?Z\z"
 
 
 def parse_iso_utc_ms(text: Column | str) -> Column:

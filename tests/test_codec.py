@@ -8,6 +8,7 @@ import wire_bytes as W
 from builders import BASE_MS, events
 from pyspark.sql import functions as F
 
+from event_tally.functions.records import layout_from_schema
 from event_tally.plans import records
 from event_tally.schemas import TOPIC_RECORDS, WINDOW_UPDATES
 from event_tally.sources import codec
@@ -151,3 +152,23 @@ def test_each_failure_reason_on_made_up_records(spark, small_tables):
     assert got == {i: reason for i, (_, _, reason) in enumerate(cases) if reason}
     dec = {r["offset"]: (r["status"], r["origin"]) for r in codec.decode_input_records(df, reg).collect()}
     assert dec[1] == ("ok", "batch") and dec[2] == ("ok", None) and dec[3] == ("tombstone", None)
+
+
+def test_hostile_lengths_and_far_times_neither_stop_the_job_nor_vanish(spark, small_tables):
+    """Made-up records: string lengths near 2^62 and 2^63, and a time in microseconds instead of milliseconds."""
+    reg, _ = _registry(spark, small_tables)
+    df = events(spark, [(0, i, "client-1", 3, BASE_MS) for i in range(3)])
+    good = codec.encode_input_events(df).select("topic", "partition", "offset", "key", "value", F.current_timestamp().alias("broker_time"))
+    header = bytes(good.first()["key"])[:5].hex().upper()
+    key = F.when(F.col("offset") == 0, F.unhex(F.lit(header + "80808080808080808001" + "61"))).when(
+        F.col("offset") == 1, F.unhex(F.lit(header + "FEFFFFFFFFFFFFFFFF0161"))).otherwise(F.col("key"))
+    rows = codec.decode_input_records(good.withColumn("key", key), reg).select("offset", "status", "reason").orderBy("offset").collect()
+    assert [(r.status, r.reason) for r in rows] == [("bad_key", "bad_body")] * 2 + [("ok", None)]
+    far = F.timestamp_millis(F.lit(1_750_000_000_000_000))
+    back = codec.decode_input_records(codec.encode_input_events(df.withColumn("event_time", far)).withColumn("broker_time", F.current_timestamp()), reg)
+    assert back.where(F.unix_millis("event_time") == 1_750_000_000_000_000).count() == 3
+
+
+def test_a_union_with_an_annotated_string_is_a_nullable_string():
+    schema = '{"type": "record", "name": "R", "fields": [{"name": "a", "type": ["null", {"type": "string", "avro.java.string": "String"}]}]}'
+    assert layout_from_schema(schema).fields[0].kind == "nullable_string"
