@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from event_tally.llm.quality import WHITE, WHITE_CHARS, words_of
+from event_tally.llm.quality import WHITE, WHITE_CHARS
 from event_tally.session import written
 
 #: Most labelled documents that the classifier is fitted on, those with the smallest hashes of their ids.
@@ -59,18 +59,21 @@ def _numbers(values: Iterable[float]) -> Column:
 def _cells(docs: DataFrame, words: dict[str, list[str]]) -> DataFrame:
     """``docs`` with its tokens (_n) and binned measures (_cell)."""
     text = F.coalesce("text", F.lit(""))
-    chars = F.greatest(F.length(F.translate(text, WHITE_CHARS, "")), F.lit(1))
-    listed = docs.withColumn("_words", words_of(text)).withColumn("_distinct", F.array_distinct(F.transform("_words", lambda w: F.lower(w))))
+    chars = F.greatest(F.length(text), F.lit(1))
+    # A text of white space only leaves one empty word, which isn't counted.
+    listed = docs.withColumn("_words", F.split(F.btrim(F.lower(text), F.lit(WHITE_CHARS)), WHITE + "+"))
+    listed = listed.withColumn("_distinct", F.array_distinct("_words")).withColumn("_n", F.when(F.get("_words", F.lit(0)) == "", 0).otherwise(F.size("_words")).cast("long"))
+    listed = listed.withColumn("_listed", F.array_intersect("_distinct", F.array(*map(F.lit, sorted({w for known in words.values() for w in known}))).cast("array<string>")))
     bins = {
-        "marks": _bin((F.length(text) - F.length(F.translate(text, "#*$%&|<>!=+~^_@{}[]\\", ""))) / chars),
+        "marks": _bin((F.length(text) - F.length(F.regexp_replace(text, r"[#*$%&|<>!=+~^_@{}\[\]\\]+", ""))) / chars),
         "capitals": _bin((F.length(text) - F.length(F.regexp_replace(text, r"\p{Lu}+", ""))) / chars),
-        "repeats": _bin(1 - F.size("_distinct") / F.greatest(F.size("_words"), F.lit(1))),
+        "repeats": _bin(1 - F.size("_distinct") / F.size("_words")),
     }
     for i, known in enumerate(words.values()):
         if known:
-            bins[f"words{i}"] = F.least(F.size(F.array_intersect("_distinct", F.array(*map(F.lit, known)))), F.lit(2))
+            bins[f"words{i}"] = F.least(F.size(F.array_intersect("_listed", F.array(*map(F.lit, known)))), F.lit(2))
     cell = F.struct(*(b.cast("int").alias(name) for name, b in bins.items()))
-    return listed.select(*docs.columns, F.size("_words").cast("long").alias("_n"), cell.alias("_cell"))
+    return listed.select(*docs.columns, "_n", cell.alias("_cell"))
 
 
 def _domain_words(sample: DataFrame, domains: list[str]) -> dict[str, list[str]]:
@@ -110,9 +113,12 @@ def _rate(mix: Mix) -> Column:
     return _bound(F.col("_p"), moved)
 
 
-def fit(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> Mix:
+def fit(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> tuple[Mix, DataFrame]:
     """Learn the posteriors from ``labelled`` (doc_id, domain) and the rates from all ``docs``.
 
+    Returns the mix, and ``docs`` measured for ``rated`` and ``mixed``: texts are
+    measured once, which is most of the work.
+
     ``targets`` are weights by domain; those of domains without labelled rows
     are left out and the others rescaled.  The total number of tokens stays.
     """
@@ -121,7 +127,7 @@ def fit(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> Mix:
     sample = written(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id"), "mixing")
     domains = sorted(r[0] for r in sample.select("_domain").distinct().collect())
     if not domains:
-        return Mix((), {}, {}, (), ())
+        return Mix((), {}, {}, (), ()), _cells(docs, {})
     words = _domain_words(sample, domains)
     cells = _cells(sample, words).groupBy("_domain", "_cell").count().collect()
     sizes = np.array([sum(r["count"] for r in cells if r["_domain"] == d) for d in domains], float)
@@ -134,7 +140,8 @@ def fit(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> Mix:
             evidence[measure, b] = tuple(row.tolist())
     mix = Mix(tuple(domains), words, evidence, tuple(np.log(sizes / sizes.sum()).tolist()), ())
 
-    grouped = written(_cells(docs.select("text"), words).groupBy("_cell").agg(F.sum("_n").alias("_n")).withColumn("_p", _posteriors(mix)), "mixing")
+    measured = written(_cells(docs, words), "mixing")
+    grouped = written(measured.groupBy("_cell").agg(F.sum("_n").alias("_n")).withColumn("_p", _posteriors(mix)), "mixing")
     wanted = np.array([targets[d] for d in domains]) / sum(targets[d] for d in domains)
     for _ in range(STEPS):
         share = [F.get("_p", F.lit(k)) for k in range(len(domains))]
@@ -151,24 +158,24 @@ def fit(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> Mix:
         curvature = np.array(now[1 + len(domains) :]).reshape(len(domains), -1) / now[0]
         step = np.linalg.lstsq(curvature + 1e-9 * np.eye(len(domains)), missing, rcond=None)[0]
         mix = Mix(mix.domains, words, evidence, mix.prior, (*mix.steps, tuple(step.tolist())))
-    return mix
+    return mix, measured
 
 
-def rated(docs: DataFrame, mix: Mix) -> DataFrame:
-    """``docs`` with _n (tokens), _p (posteriors in the order of ``mix.domains``), _r (rate) and _copies.
+def rated(measured: DataFrame, mix: Mix) -> DataFrame:
+    """Measured documents with _n (tokens), _p (posteriors in the order of ``mix.domains``), _r (rate) and _copies.
 
     A row's copies are its rate, rounded up or down by a hash of its doc_id and
     text so that they meet the rate on average.
     """
-    cells = _cells(docs, mix.words).withColumn("_p", _posteriors(mix) if mix.domains else F.array().cast("array<double>")).withColumn("_r", _rate(mix))
+    cells = measured.withColumn("_p", _posteriors(mix) if mix.domains else F.array().cast("array<double>")).withColumn("_r", _rate(mix))
     chance = F.pmod(F.xxhash64(F.lit("copies"), "doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
     return cells.withColumn("_copies", F.floor(F.col("_r") + chance).cast("int")).drop("_cell")
 
 
-def mixed(docs: DataFrame, mix: Mix) -> DataFrame:
+def mixed(measured: DataFrame, mix: Mix) -> DataFrame:
     """Every document as often as its copies say, with its own columns."""
     copies = F.explode_outer(F.array_repeat(F.lit(1), F.col("_copies")))
-    return rated(docs, mix).withColumn("_copy", copies).where("_copy IS NOT NULL").select(*docs.columns)
+    return rated(measured, mix).withColumn("_copy", copies).where("_copy IS NOT NULL").select(*measured.drop("_n", "_cell").columns)
 
 
 def label_domains(labels: DataFrame) -> DataFrame:

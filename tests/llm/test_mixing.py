@@ -13,15 +13,15 @@ TARGETS = {"good": 0.5, "poor": 0.4, "toxic": 0.1}
 def test_expected_totals_meet_the_targets(spark, tables):
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     labels = mixing.label_domains(spark.read.parquet(f"{tables}/labels.parquet"))
-    mix = mixing.fit(docs, labels, TARGETS)
-    rows = mixing.rated(docs, mix).join(labels, "doc_id", "left").select("_n", "_p", "_r", "_copies", "domain").collect()
+    mix, measured = mixing.fit(docs, labels, TARGETS)
+    rows = mixing.rated(measured, mix).join(labels, "doc_id", "left").select("_n", "_p", "_r", "_copies", "domain").collect()
     n, p, r = (np.array([x[k] for x in rows]) for k in ("_n", "_p", "_r"))
     assert (r >= 0).all() and np.allclose(p.sum(axis=1), 1)
     assert np.allclose((r * n) @ p / n.sum(), [TARGETS[d] for d in mix.domains], atol=0.002)
     assert abs(sum(x["_copies"] for x in rows) / r.sum() - 1) < 0.1
     told = [mix.domains[int(np.argmax(x["_p"]))] == x["domain"] for x in rows if x["domain"]]
     assert np.mean(told) > 0.85
-    kept = mixing.mixed(docs, mix)
+    kept = mixing.mixed(measured, mix)
     assert kept.columns == docs.columns and kept.count() == sum(x["_copies"] for x in rows)
 
 
@@ -29,7 +29,7 @@ def test_odd_rows_and_no_labels(spark):
     docs = spark.createDataFrame([(1, None, 3), (1, None, 3), (None, "", 4), (2, "word " * 30000, 5)], "doc_id long, text string, words int")
     none = spark.createDataFrame([], "doc_id long, domain string")
     for labels in (none, none.union(spark.createDataFrame([(2, "good"), (None, "poor"), (1, None), (1, "other")]))):
-        mix = mixing.fit(docs, labels, TARGETS)
-        assert {x["_r"] for x in mixing.rated(docs, mix).select(F.round("_r", 6).alias("_r")).collect()} == {1.0}
-        assert mixing.fit(docs.limit(0), labels, TARGETS).steps == ()
-    assert mixing.mixed(docs, mix).count() == 4
+        mix, measured = mixing.fit(docs, labels, TARGETS)
+        assert {x["_r"] for x in mixing.rated(measured, mix).select(F.round("_r", 6).alias("_r")).collect()} == {1.0}
+        assert mixing.fit(docs.limit(0), labels, TARGETS)[0].steps == ()
+    assert mixing.mixed(measured, mix).count() == 4
