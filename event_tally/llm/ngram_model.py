@@ -35,7 +35,9 @@ from event_tally.session import written
 MIX = 0.15
 END, START = np.uint64(1), np.uint64(2)
 #: Blocks whose requests one shard answers, on average over all shards.
-BLOCKS_PER_SHARD = 8
+BLOCKS_PER_SHARD = 4
+#: Bytes of text in a block: the more, the fewer words and pairs are asked for twice.
+BLOCK_BYTES = 4_000_000
 #: A context's successors are dealt to so many shards, so a frequent word doesn't fill one.
 WAYS = 16
 #: Probabilities are kept as so many steps for each factor of ten.
@@ -111,22 +113,22 @@ class Trie:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of rows as one row each, named by their first row's number."""
+    """Runs of rows as one row each, named by their first row's number, their texts compressed together."""
     for batch in batches:
-        for a, b, _, _ in portions(batch.column("text")):
+        for a, b, data, offsets in portions(batch.column("text"), BLOCK_BYTES):
             part = batch.slice(a, b - a)
-            lists = [pa.ListArray.from_arrays(pa.array([0, b - a], pa.int32()), part.column(c)) for c in ("doc_id", "learn", "text")]
-            yield pa.RecordBatch.from_arrays([part.column("row").slice(0, 1), *lists], ["block", "doc_id", "learn", "text"])
+            lists = [pa.ListArray.from_arrays(pa.array([0, b - a], pa.int32()), x) for x in (part.column("doc_id"), part.column("learn"), pa.array(np.diff(offsets)))]
+            yield pa.RecordBatch.from_arrays([part.column("row").slice(0, 1), *lists, pa.array([pa.compress(data.tobytes(), "zstd", asbytes=True)])], ["block", "doc_id", "learn", "sizes", "texts"])
 
 
 class _Tokens:
     """Words, their contexts, texts and training flags of a block."""
 
-    def __init__(self, texts: list[str], learn: list[bool]):
-        raw = [t.encode() for t in texts]
-        data = np.frombuffer(b"".join(raw), np.uint8)
+    def __init__(self, texts: bytes, sizes: list[int], learn: list[bool]):
+        offsets = np.cumsum([0, *sizes])
+        data = np.frombuffer(pa.decompress(texts, int(offsets[-1]), "zstd", asbytes=True), np.uint8)
         data = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
-        words, self.counts = word_hashes(data, np.cumsum([0, *map(len, raw)]))
+        words, self.counts = word_hashes(data, offsets)
         self.counts = self.counts + 1
         ends = np.cumsum(self.counts)
         self.words = np.full(ends[-1], END, np.uint64)
@@ -135,11 +137,13 @@ class _Tokens:
         self.words[inner] = words
         self.before = np.concatenate([[START], self.words[:-1]])
         self.before[ends - self.counts] = START
-        self.text = np.repeat(np.arange(len(texts)), self.counts)
+        self.text = np.repeat(np.arange(len(sizes)), self.counts)
         self.learn = np.array(learn, bool)[self.text]
         self.distinct, self.place = np.unique(self.words, return_inverse=True)
-        self.pair_names = mixed(self.before, 5) ^ self.words
-        _, self.first, self.pair = np.unique(self.pair_names, return_index=True, return_inverse=True)
+        _, first, pair = np.unique(mixed(self.before, 5) ^ self.words, return_index=True, return_inverse=True)
+        # Pairs of one context lie together, which makes them small when compressed.
+        order = np.argsort(self.before[first], kind="stable")
+        self.first, self.pair = first[order], np.argsort(order)[pair]
 
 
 def _dealt(shard: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -169,8 +173,8 @@ def _put_back(shard: np.ndarray, shards: int, answers: dict[int, bytes], kind: t
 def _ask_words(shards: int):
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, learn, texts in zip(*(batch.column(c).to_pylist() for c in ("block", "learn", "text")), strict=True):
-                t = _Tokens(texts, learn)
+            for block, *block_texts in zip(*(batch.column(c).to_pylist() for c in ("block", "texts", "sizes", "learn")), strict=True):
+                t = _Tokens(*block_texts)
                 counts = np.bincount(t.place[t.learn], minlength=len(t.distinct)).astype(np.int64)
                 for s, at in _dealt(_word_shard(t.distinct, shards), shards):
                     yield pa.RecordBatch.from_pydict({"shard": [s], "block": [block], "words": [t.distinct[at].tobytes()], "counts": [counts[at].tobytes()]})
@@ -190,8 +194,8 @@ def _count_words(requests: pd.DataFrame) -> pd.DataFrame:
 def _ask_pairs(shards: int):
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, learn, texts, answers in zip(*(batch.column(c).to_pylist() for c in ("block", "learn", "text", "answers")), strict=True):
-                t = _Tokens(texts, learn)
+            for block, answers, *block_texts in zip(*(batch.column(c).to_pylist() for c in ("block", "answers", "texts", "sizes", "learn")), strict=True):
+                t = _Tokens(*block_texts)
                 known = _put_back(_word_shard(t.distinct, shards), shards, {a["shard"]: a["answer"] for a in answers}, np.int64)
                 before, words = t.before[t.first], t.words[t.first]
                 counts = np.bincount(t.pair[t.learn], minlength=len(t.first)).astype(np.uint32)
@@ -222,8 +226,8 @@ def _answer_pairs(requests: pd.DataFrame) -> pd.DataFrame:
 def _score(shards: int, tokens: int, vocabulary: int):
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, learn, texts, answers, pairs in zip(batch.column("doc_id"), *(batch.column(c).to_pylist() for c in ("learn", "text", "answers", "pairs")), strict=True):
-                t, n = _Tokens(texts, learn), len(texts)
+            for ids, answers, pairs, *block_texts in zip(batch.column("doc_id"), *(batch.column(c).to_pylist() for c in ("answers", "pairs", "texts", "sizes", "learn")), strict=True):
+                t, n = _Tokens(*block_texts), len(ids.values)
                 known = _put_back(_word_shard(t.distinct, shards), shards, {a["shard"]: a["answer"] for a in answers}, np.int64)[t.place]
                 codes = _put_back(_pair_shard(t.before[t.first], t.words[t.first], shards), shards, {a["shard"]: a["answer"] for a in pairs}, np.uint16)[t.pair]
                 base = (known + 1) / (tokens + vocabulary + 1)
@@ -249,12 +253,12 @@ def scores(docs: DataFrame, learn: Column) -> DataFrame:
     """
     ids = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce(learn, F.lit(False)).alias("learn"), F.coalesce("text", F.lit("")).alias("text"))
-    blocks = written(rows.mapInArrow(_blocks, f"block long, doc_id array<{ids}>, learn array<boolean>, text array<string>"), "ngram_model")
+    blocks = written(rows.mapInArrow(_blocks, f"block long, doc_id array<{ids}>, learn array<boolean>, sizes array<long>, texts binary"), "ngram_model")
     shards = blocks.count() // BLOCKS_PER_SHARD + 1
-    asked = blocks.select("block", "learn", "text").mapInArrow(_ask_words(shards), "shard long, block long, words binary, counts binary")
+    asked = blocks.select("block", "learn", "sizes", "texts").mapInArrow(_ask_words(shards), "shard long, block long, words binary, counts binary")
     words = written(asked.groupBy("shard").applyInPandas(_count_words, "block long, shard long, answer binary, tokens long, known long"), "ngram_model")
     tokens, vocabulary = words.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("known"), F.lit(0))).first()
     blocks = written(_answered(blocks, words, "answers"), "ngram_model")
-    asked = blocks.select("block", "learn", "text", "answers").mapInArrow(_ask_pairs(shards), "shard long, block long, before binary, words binary, counts binary, totals binary")
+    asked = blocks.select("block", "learn", "sizes", "texts", "answers").mapInArrow(_ask_pairs(shards), "shard long, block long, before binary, words binary, counts binary, totals binary")
     pairs = asked.groupBy("shard").applyInPandas(_answer_pairs, "block long, shard long, answer binary")
     return _answered(blocks, pairs, "pairs").mapInArrow(_score(shards, tokens, vocabulary), f"doc_id {ids}, n_tokens long, n_known long, train_tokens long, base_score double, score double")

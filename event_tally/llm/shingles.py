@@ -48,8 +48,8 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return mixed((total[last] - total[first]) * inverse[first]), np.diff(np.searchsorted(first, offsets))
 
 
-def portions(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """First and last row, bytes and offsets of runs of rows of about BYTES_AT_ONCE; a null is empty."""
+def portions(texts: pa.Array, size: int = BYTES_AT_ONCE) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """First and last row, bytes and offsets of runs of rows of about ``size`` bytes; a null is empty."""
     texts = texts.fill_null("").cast(pa.large_binary())
     if not len(texts):
         return
@@ -58,7 +58,7 @@ def portions(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray
     data = np.frombuffer(data, np.uint8) if data else np.empty(0, np.uint8)
     a = 0
     while a < len(texts):
-        b = max(a + 1, int(np.searchsorted(offsets, offsets[a] + BYTES_AT_ONCE, "right")) - 1)
+        b = max(a + 1, int(np.searchsorted(offsets, offsets[a] + size, "right")) - 1)
         b = min(b, a + 60_000, len(texts))
         yield a, b, data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
         a = b
