@@ -4,7 +4,8 @@ Each paragraph earns points for its length and commas and passes them to its
 ancestors, fewer with each step; a container's points shrink with the share of
 its text that lies in links.  The best container is the article, along with
 siblings that score well.  Menus, forms, adverts, comments and the like are
-left out by element and by name, wherever they stand.
+left out by element and by name, wherever they stand.  A name doesn't count for
+an element around the article, such as a layout's "with-sidebar".
 
 Null and empty pages, and pages without text, give an empty text.
 """
@@ -28,6 +29,11 @@ _EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "m
 _BLOCKS = {"address", "article", "aside", "blockquote", "body", "center", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "li", "main", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"}
 _CONTAINERS = {"article", "main", "section", "div", "body", "html", "td", "blockquote"}
 _SPACE = re.compile(r"\s+")
+#: An element that has more than this share of the unlinked paragraphs is no side matter, whatever its name.
+WRAPPER_SHARE = 0.5
+#: The same for discussions, often longer than what they discuss, and for elements beside an article element.
+BESIDE_SHARE = 0.9
+_DISCUSSIONS = ("comment", "disqus", "replies", "respond")
 #: A sibling joins the article from this share of the best score on.
 SIBLING_SHARE = 0.2
 
@@ -35,9 +41,14 @@ SIBLING_SHARE = 0.2
 class _Tree(HTMLParser):
     """Elements as parallel lists, and the text blocks with the element that each lies in."""
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: frozenset[int] = frozenset()) -> None:
+        """``wrappers`` are the elements whose names don't count."""
         super().__init__(convert_charrefs=True)
+        self.wrappers = wrappers
         self.tags, self.parents, self.out = ["root"], [0], [False]
+        self.barred = [False]  # left out for another reason than a name
+        self.plain = [0]  # characters outside links, in paragraphs that aren't barred
+        self.named: dict[int, str] = {}  # elements left out by their names, and the word that did it
         self.open = [0]
         self.pieces: list[str] = []
         self.links = 0
@@ -70,10 +81,15 @@ class _Tree(HTMLParser):
         hidden = "hidden" in given or given.get("aria-hidden") == "true" or "display:none" in (given.get("style") or "").replace(" ", "").lower()
         in_article = any(self.tags[i] in ("article", "main") for i in self.open)
         out = tag in _LEFT_OUT or (tag == "header" and not in_article) or given.get("role") in _ROLES_OUT or hidden
+        element = len(self.tags)
+        if tag not in ("html", "body", "article", "main") and element not in self.wrappers and (word := _NAMED_OUT.search(names)):
+            self.named[element] = word[2].lower()
         self.tags.append(tag)
         self.parents.append(parent)
-        self.out.append(self.out[parent] or out or (tag not in ("html", "body", "article", "main") and bool(_NAMED_OUT.search(names))))
-        self.open.append(len(self.tags) - 1)
+        self.plain.append(0)
+        self.barred.append(self.barred[parent] or out)
+        self.out.append(self.out[parent] or out or element in self.named)
+        self.open.append(element)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -82,21 +98,58 @@ class _Tree(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         at = self.open[-1]
+        if self.barred[at]:
+            return
+        in_link = any(self.tags[i] == "a" for i in self.open)
+        if not in_link and any(self.tags[i] == "p" for i in self.open):
+            self.plain[at] += len(data.strip())
         if self.out[at]:
             return
         if not self.pieces or not self.owner:
             self.owner = next((i for i in reversed(self.open) if self.tags[i] in _BLOCKS), 0)
         self.pieces.append(data)
-        if any(self.tags[i] == "a" for i in self.open):
+        if in_link:
             self.links += len(data.strip())
 
+    def above(self, element: int) -> list[int]:
+        """The element and all around it, the root last."""
+        chain = [element]
+        while chain[-1]:
+            chain.append(self.parents[chain[-1]])
+        return chain
 
-def main_text(html: str | None) -> str:
-    """The article's blocks in page order, joined by an empty line."""
-    tree = _Tree()
-    tree.feed(html or "")
+
+def _wrappers(tree: _Tree) -> frozenset[int]:
+    """Elements left out by name that hold the page's largest article, or most of its or the page's unlinked paragraphs."""
+    if not tree.named:
+        return frozenset()
+    plain = tree.plain[:]
+    for i in range(len(plain) - 1, 0, -1):
+        plain[tree.parents[i]] += plain[i]
+    article = max((i for i, tag in enumerate(tree.tags) if tag in ("article", "main") and plain[i]), key=lambda i: plain[i], default=0)
+    around = set(tree.above(article))
+    scope = article if plain[article] > plain[0] / 2 else 0
+
+    def wraps(element: int, word: str) -> bool:
+        share = BESIDE_SHARE if word.startswith(_DISCUSSIONS) or (article and not scope) else WRAPPER_SHARE
+        return element in around or (plain[element] > share * plain[scope] and scope in tree.above(element))
+
+    return frozenset(i for i, word in tree.named.items() if wraps(i, word))
+
+
+def _parsed(html: str, wrappers: frozenset[int] = frozenset()) -> _Tree:
+    tree = _Tree(wrappers)
+    tree.feed(html)
     tree.close()
     tree.end_block()
+    return tree
+
+
+def main_text(html: str | None) -> str:
+    """The article's blocks in page order, joined by an empty line."""
+    tree = _parsed(html or "")
+    if wrappers := _wrappers(tree):
+        tree = _parsed(html or "", wrappers)
     points: dict[int, float] = defaultdict(float)
     length: dict[int, int] = defaultdict(int)
     linked: dict[int, int] = defaultdict(int)

@@ -12,6 +12,10 @@ PAGES = {
     "divs": (f"<div id=top class='site-header'>Name</div><div><div class=content><h2>T</h2><p>{LONG}</p><ul><li>a<li>b</ul></div><div class='sidebar'><p>{LONG}</p></div></div><div id=comments><p>{LONG} {LONG}</p></div>", f"T\n\n{LONG}\n\na\n\nb"),
     "links": (f"<body><div><p>{LONG}</p></div><div>" + "<a href=y>Other story, with commas, and words</a> " * 30 + "</div>", LONG),
     "hidden": (f"<main><form>Your name, please</form><script>var t='</p>'</script><div class=cookie-notice>We use cookies</div><p>{LONG}</p><div hidden>x</div></main>", LONG),
+    "layout names": (f"<div class='content with-sidebar'><p>{LONG}</p><p>{LONG}</p><div class=sidebar><p>Aside</p></div></div><div>Small print</div>", f"{LONG}\n\n{LONG}"),
+    "named around an article": (f"<div id=nav-page><article><p>{LONG}</p></article></div><div id=comments><article><p>Yes, {LONG[:50]}</p></article><article><p>No, {LONG[:60]}</p></article></div>", LONG),
+    "advert longer than the article": (f"<div class=ad>{LONG}</div><div class=ad><p>{LONG[:60]}</p></div><article><h1>T</h1><p>Short, but whole.</article>", "T\n\nShort, but whole."),
+    "named inside main": (f"<main><div class=no-sidebar><p>{LONG}</p></div><div class=comments><p>{LONG[:60]}</p></div></main>", LONG),
     "bare": ("just text", "just text"),
     "cut off": (f"<article><p>{LONG}</p><p>The end &am", f"{LONG}\n\nThe end &am"),
     "empty": ("", ""),
