@@ -2,8 +2,9 @@
 
 Each paragraph earns points for its length and commas and passes them to its
 ancestors, fewer with each step; a container's points shrink with the share of
-its text that lies in links.  The best container is the article, along with
-siblings that score well.  Menus, forms, adverts, comments and the like are
+its text that lies in links.  The best container leads to the article: the
+article or main element around it, or else the widest parent that adds mostly
+unlinked text.  All blocks in there are kept, along with siblings that score well.  Menus, forms, adverts, comments and the like are
 left out by element and by name, wherever they stand.  A name doesn't count for
 an element around the article, such as a layout's "with-sidebar".
 
@@ -29,6 +30,8 @@ _EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "m
 _BLOCKS = {"address", "article", "aside", "blockquote", "body", "center", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "li", "main", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"}
 _CONTAINERS = {"article", "main", "section", "div", "body", "html", "td", "blockquote"}
 _SPACE = re.compile(r"\s+")
+#: Elements that are part of an article beside them, unless they are mostly links.
+_PARTS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "pre", "table", "blockquote", "figure", "section"}
 #: An element that has more than this share of the unlinked paragraphs is no side matter, whatever its name.
 WRAPPER_SHARE = 0.5
 #: The same for discussions, often longer than what they discuss, and for elements beside an article element.
@@ -145,6 +148,19 @@ def _parsed(html: str, wrappers: frozenset[int] = frozenset()) -> _Tree:
     return tree
 
 
+def _whole(tree: _Tree, best: int, length: dict[int, int], linked: dict[int, int]) -> int:
+    """The element that holds the whole article of which ``best`` is the best container."""
+    chain = tree.above(best)
+    for tag in ("article", "main"):
+        if around := next((i for i in chain if tree.tags[i] == tag), 0):
+            return around
+    for parent in chain[1:]:
+        if tree.tags[parent] in ("root", "html", "body") or linked[parent] - linked[best] > 0.25 * (length[parent] - length[best]):
+            break
+        best = parent
+    return best
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, joined by an empty line."""
     tree = _parsed(html or "")
@@ -167,12 +183,14 @@ def main_text(html: str | None) -> str:
         return "\n\n".join(text for _, text, _ in tree.blocks)
     score = {i: p * (1 - linked[i] / length[i]) for i, p in points.items()}
     best = max(score, key=lambda i: (score[i], -i))
-    chosen = {best} | {i for i in score if tree.parents[i] == tree.parents[best] and score[i] >= SIBLING_SHARE * score[best]}
+    most = score[best]
+    best = _whole(tree, best, length, linked)
+    chosen = {best} | {i for i in score if tree.parents[i] == tree.parents[best] and score[i] >= SIBLING_SHARE * most}
 
     def inside(element: int) -> bool:
         parent = tree.parents[best]
         while element and element not in chosen:
-            if tree.parents[element] == parent and tree.tags[element] in ("p", "h1", "h2") and linked[element] < 0.25 * length[element]:
+            if tree.parents[element] == parent and tree.tags[element] in _PARTS and linked[element] < 0.25 * length[element]:
                 return True
             element = tree.parents[element]
         return element in chosen

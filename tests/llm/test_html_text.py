@@ -16,6 +16,9 @@ PAGES = {
     "named around an article": (f"<div id=nav-page><article><p>{LONG}</p></article></div><div id=comments><article><p>Yes, {LONG[:50]}</p></article><article><p>No, {LONG[:60]}</p></article></div>", LONG),
     "advert longer than the article": (f"<div class=ad>{LONG}</div><div class=ad><p>{LONG[:60]}</p></div><article><h1>T</h1><p>Short, but whole.</article>", "T\n\nShort, but whole."),
     "named inside main": (f"<main><div class=no-sidebar><p>{LONG}</p></div><div class=comments><p>{LONG[:60]}</p></div></main>", LONG),
+    "short section": (f"<article><header><h1>T</h1></header><section>{f'<p>{LONG}</p>' * 10}</section><section><p>Short.</p></section><h3>U</h3><ul><li>a</ul><pre>b</pre><table><tr><td>c</table></article>", "\n\n".join(["T", *[LONG] * 10, "Short.", "U", "a", "b", "c"])),
+    "short division": (f"<div><div><div>{f'<p>{LONG}</p>' * 10}</div><div><p>Short.</p></div></div><div><a href=x>More</a></div></div>", "\n\n".join([*[LONG] * 10, "Short."])),
+    "short parts of a body": (f"<body><h3>U</h3><section>{f'<p>{LONG}</p>' * 10}</section><section><p>Short.</p></section><ul><li><a href=x>More</a></ul>", "\n\n".join(["U", *[LONG] * 10, "Short."])),
     "bare": ("just text", "just text"),
     "cut off": (f"<article><p>{LONG}</p><p>The end &am", f"{LONG}\n\nThe end &am"),
     "empty": ("", ""),
