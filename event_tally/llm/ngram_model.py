@@ -13,7 +13,8 @@ found by a search for its context and then, within that context's range only,
 for its successor.
 
 The probability of a word after another is MIX times its share of the context's
-training followers plus 1 - MIX times its add-one share of all tokens.  Words are
+training followers plus 1 - MIX times its add-one share of all tokens; after a
+context that training doesn't have, it is that share alone.  Words are
 runs of other bytes than white space, A-Z in lower case; each text ends with an
 end token, which is all that a null or empty text has.
 """
@@ -232,7 +233,10 @@ def _score(shards: int, tokens: int, vocabulary: int):
                 codes = _put_back(_pair_shard(t.before[t.first], t.words[t.first], shards), shards, {a["shard"]: a["answer"] for a in pairs}, np.uint16)[t.pair]
                 base = (known + 1) / (tokens + vocabulary + 1)
                 after = np.where(codes < 65535, 10.0 ** (codes / -STEPS), 0)
-                sums = [np.bincount(t.text, np.log10(p), n) for p in (base, MIX * after + (1 - MIX) * base)]
+                context = np.concatenate([[0], known[:-1]])
+                context[t.before == START] = known[-1]  # the number of texts, as each ends with END
+                mix = np.where(context > 0, MIX, 0)
+                sums = [np.bincount(t.text, np.log10(p), n) for p in (base, mix * after + (1 - mix) * base)]
                 yield pa.RecordBatch.from_arrays(
                     [ids.values, pa.array(t.counts), pa.array(np.bincount(t.text, known > 0, n).astype(np.int64)), pa.array(np.full(n, tokens)), *map(pa.array, sums)],
                     ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"],

@@ -31,7 +31,7 @@ def test_scores_equal_a_plain_model(spark):
     for r in rows:
         t = words(texts[r.doc_id])
         base = [(one[w] + 1) / room for w in t]
-        mix = [lm.MIX * two[p] / max(1, one[p[0]]) + (1 - lm.MIX) * b for p, b in zip(zip(["<s>", *t], t, strict=False), base, strict=False)]
+        mix = [lm.MIX * two[p] / one[p[0]] + (1 - lm.MIX) * b if one[p[0]] else b for p, b in zip(zip(["<s>", *t], t, strict=False), base, strict=False)]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(t), sum(one[w] > 0 for w in t), total)
         assert math.isclose(r.base_score, sum(map(math.log10, base)), rel_tol=1e-9)
         assert math.isclose(r.score, sum(map(math.log10, mix)), rel_tol=1e-3), (r, t[:9])
