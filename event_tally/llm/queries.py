@@ -11,7 +11,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from event_tally.llm import bpe, exact_dedup, html_text, mixing, near_dedup, ngram_model, quality, repeated_passages, sharding, toxicity
+from event_tally.llm import (
+    bpe,
+    exact_dedup,
+    filter_audit,
+    html_text,
+    mixing,
+    near_dedup,
+    ngram_model,
+    preference,
+    quality,
+    repeated_passages,
+    sharding,
+    token_alignment,
+    toxicity,
+)
 
 #: Shares of all tokens that the mixed corpus has of each domain.
 DOMAIN_TARGETS = {"good": 0.9, "poor": 0.09, "toxic": 0.01}
@@ -26,6 +40,12 @@ def vocabulary_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def tokenisers() -> tuple[token_alignment.Side, token_alignment.Side]:
+    """The byte-level and the piece tokeniser in the folder that TOKENIZER_DIR names on each machine."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return token_alignment.byte_level(os.path.join(folder, "byte_bpe_50k.json")), token_alignment.pieces(os.path.join(folder, "piece_bpe_32k.model"))
+
+
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its number of tokens, and digests of its ids and of the bytes they decode to."""
     coded = bpe.encode(documents(spark, tables_dir), vocabulary_path())
@@ -98,3 +118,23 @@ def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = documents(spark, tables_dir)
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(True))
     return ngram_model.scores(docs, ~held_out).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def quality_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its quality score, learned from pairs without the held-out quarter of the documents."""
+    docs, labels = documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(True))
+    model = preference.train(docs.where(~held_out), labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), preference.scorer(model)("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= preference.BOUND).cast("int"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per language, order of the five filters and step: what the step removes, and what earlier ones had."""
+    failed = filter_audit.failures(documents(spark, tables_dir))
+    return filter_audit.interactions(failed, spark.read.parquet(f"{tables_dir}/labels.parquet"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how the tokens of two tokenisers overlap, and how common the linked pairs are."""
+    return token_alignment.aligned(documents(spark, tables_dir), tokenisers)
