@@ -13,13 +13,10 @@ neither good nor toxic.  Without documents there is no row.
 
 from __future__ import annotations
 
-import hashlib
 from itertools import permutations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, BooleanType, StructType
 
 from event_tally.llm.term_matrix import row_totals, term_matrix
 from event_tally.session import written
@@ -27,25 +24,16 @@ from event_tally.session import written
 FILTERS = "ABCDE"
 #: A: fewest words.  B: fewest distinct words in 100.  C: most capitals in 100 characters.
 LEAST_WORDS, LEAST_DISTINCT, MOST_CAPITALS = 100, 80, 10
-_CAPITALS, _SYMBOLS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"#$%&*|"
+SYMBOLS = "[#$%&*|]"
 _ORDERS = ["".join(p) for p in permutations(FILTERS)]
 
 
-@F.pandas_udf(StructType().add("c", BooleanType()).add("d", BooleanType()).add("digest", BinaryType()))
-def _looks(texts: pd.Series) -> pd.DataFrame:
-    """Whether C and D fail, and a digest of the text."""
-    found = []
-    for text in texts:
-        data = (text or "").encode()
-        capitals = len(data) - len(data.translate(None, _CAPITALS))
-        found.append((100 * capitals > MOST_CAPITALS * len(text or ""), len(data) > len(data.translate(None, _SYMBOLS)), hashlib.sha256(data).digest()))
-    return pd.DataFrame(found, columns=["c", "d", "digest"])
-
-
 def failures(docs: DataFrame) -> DataFrame:
     """doc_id, lang and, for each filter, whether the document fails it (columns A to E)."""
-    looks = docs.select("doc_id", "lang", "text", _looks("text").alias("looks"))
-    matrix, _ = term_matrix(looks.select("text", "doc_id", "lang", "looks.*"), "doc_id", "lang", "c", "d", "digest")
+    text = F.coalesce("text", F.lit(""))
+    capitals = 100 * F.regexp_count(text, F.lit("[A-Z]")) > MOST_CAPITALS * F.length(text)
+    looks = docs.select("text", "doc_id", "lang", capitals.alias("c"), text.rlike(SYMBOLS).alias("d"), F.unhex(F.sha2(text, 256)).alias("digest"))
+    matrix, _ = term_matrix(looks, "doc_id", "lang", "c", "d", "digest")
     judged = written(row_totals(matrix), "filter_audit")
     first = judged.groupBy("digest").agg(F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id")).alias("f"))
     first = first.select(F.col("digest").alias("first_digest"), F.col("f.doc_id").alias("first_id"))

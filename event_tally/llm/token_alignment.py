@@ -33,7 +33,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from event_tally.llm.shingles import portions
-from event_tally.llm.term_matrix import looked_up
 from event_tally.session import written
 
 #: How byte-level vocabularies split a text before merging.
@@ -233,6 +232,17 @@ def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([*rows.flatten(), pa.array(best), pa.array(count)], [*(f.name for f in rows.type), "n_best", "count_sum"])
 
 
+def _looked_up(shards: DataFrame, keys: str, table: DataFrame, value: str) -> DataFrame:
+    """shard and, as an array in the order of its column ``keys``, the value that ``table`` has for each.
+
+    The table's first column is the key.  Every shard gets a row.
+    """
+    key, kind = table.columns[0], table.schema[value].dataType.simpleString()
+    asked = shards.select("shard", F.posexplode_outer(keys).alias("place", key))
+    answers = asked.join(table, key, "left").groupBy("shard").agg(F.sort_array(F.collect_list(F.when(F.col("place").isNotNull(), F.struct("place", value)))).alias("a"))
+    return answers.select("shard", F.col(f"a.{value}").cast(f"array<{kind}>").alias(value))
+
+
 def aligned(docs: DataFrame, load: Callable[[], tuple[Side, Side]]) -> DataFrame:
     """Per document how its tokens of both sides lie against each other.
 
@@ -248,6 +258,6 @@ def aligned(docs: DataFrame, load: Callable[[], tuple[Side, Side]]) -> DataFrame
     # An id has a row for each id of the other side at most.
     highest = F.max("n").over(Window.partitionBy(F.shiftright("pair", ID_BITS)))
     counted = written(held.select("pair", (2 * F.col("n") + (F.col("n") == highest).cast("long")).alias("found")), "token_alignment")
-    answers = looked_up(blocks, "pairs", counted, "found")
+    answers = _looked_up(blocks, "pairs", counted, "found")
     summed = blocks.select("shard", "rows", "starts", "codes", "counts").join(answers, "shard").drop("shard")
     return summed.mapInArrow(_summed, f"doc_id {ids}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, n_best long, count_sum long")
