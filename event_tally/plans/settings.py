@@ -6,7 +6,7 @@ before any of them is brought to the driver or embedded in a plan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from event_tally.operators.windows import default_grace_col
@@ -51,6 +51,15 @@ def profile_settings_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return check_profiles(read_table(spark, tables_dir, "job_profiles"))
 
 
+def valid_profiles(profiles: DataFrame) -> list[Row]:
+    """All settings and the effective grace of the valid profiles, in order of their names."""
+    grace = F.coalesce(F.col("grace_ms"), default_grace_col(F.col("window_size_ms"))).alias("effective_grace_ms")
+    rows = profiles.where(profile_problem().isNull()).select("*", grace).limit(MAX_EMBEDDED_SETTINGS + 1).collect()
+    if len(rows) > MAX_EMBEDDED_SETTINGS:
+        raise ValueError(f"more than {MAX_EMBEDDED_SETTINGS} job profiles")
+    return sorted(rows, key=lambda r: r.profile)
+
+
 def window_profiles(profiles: DataFrame, require_grace: bool) -> list[tuple[str, int, int, int]]:
     """(profile, size, step, grace) of the profiles usable for windowing.
 

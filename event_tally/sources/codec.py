@@ -121,13 +121,13 @@ def _col_or_null(df: DataFrame, name: str, dtype: str) -> Column:
     return F.col(name) if name in df.columns else F.lit(None).cast(dtype)
 
 
-def decode_input_records(records: DataFrame, registry: Registry) -> DataFrame:
-    """Decode ``keyed-events`` records: status, name, value, event time, origin.
+def decode_input_records(records: DataFrame, registry: Registry, topic: str = INPUT_TOPIC) -> DataFrame:
+    """Decode the records of the input topic: status, name, value, event time, origin.
 
     status is 'bad_key' when a present key fails, else 'tombstone' for a
     null value, else 'bad_value' when the value fails, else 'ok'.
     """
-    d = _decoded(records.where(F.col("topic") == INPUT_TOPIC), registry, INPUT_TOPIC)
+    d = _decoded(records.where(F.col("topic") == topic), registry, topic)
     key_ok = F.col("key").isNotNull() & F.col("k_reason").isNull()
     status = (
         F.when(F.col("key").isNotNull() & F.col("k_reason").isNotNull(), F.lit("bad_key"))

@@ -1,26 +1,13 @@
 """The counting job as a continuous query: windowed class totals per micro-batch.
 
-Three engines share the same input and output:
-
-* ``tables`` (default): the exact late-data rule, applied against the
-  largest counted event time of all earlier micro-batches, with open-window
-  state committed as a table per micro-batch
-  (:class:`event_tally.streaming.exact.ExactWindowCounter`); all JVM-side,
-  and it also reports the dropped pairs;
-* ``state_store``: the same rule with per-window totals in Spark's state
-  store, updated incrementally (:mod:`event_tally.streaming.stateful`).
-  State work is proportional to the batch rather than to the open windows,
-  but each window key costs a Python call per micro-batch;
-* ``native``: Spark's stateful aggregation in update mode with a plain
-  watermark.  Spark filters late rows with the previous batch's watermark,
-  so a late pair can still be counted one micro-batch after the rule would
-  drop it.
-
-Configure ``RocksDBStateStoreProvider`` for large state.
-
-Either way the watermark only follows counted rows, each micro-batch writes
-the windows it changed to its own folder, and the current table is the
-latest change of every key.
+The totals are one stateful aggregation of Spark's, so a micro-batch reads and
+writes the state of the windows that it touches.  The watermark follows the
+largest event time of the counted rows of all earlier micro-batches, and a
+(row, window) pair is dropped when its window ended more than the grace period
+before that.  Each micro-batch writes the windows that it changed to its own
+folder; the current table is the latest change of every key.
+
+Set ``RocksDBStateStoreProvider`` for large state.
 """
 
 from __future__ import annotations
@@ -33,10 +20,8 @@ from event_tally.functions.timecols import iso_utc
 from event_tally.operators.windows import WindowSpec, class_totals
 from event_tally.session import run_dir
 from event_tally.sources.tables import table_path
-from event_tally.streaming.exact import ExactWindowCounter
 from event_tally.streaming.inputs import counted_event_stream
-from event_tally.streaming.runner import latest_by_batch, per_batch_writer, read_batches, run
-from event_tally.streaming.stateful import run_state_store_counts
+from event_tally.streaming.runner import interrupted_after, latest_by_batch, per_batch_writer, read_batches, run
 
 TOTALS = [col for _, col in COUNTED_CLASSES]
 RESULT_KEY = ["name", "window_start", "window_stop"]
@@ -75,23 +60,16 @@ def windowed_totals_stream(items: DataFrame, spec: WindowSpec, grace_ms: int | N
 
 def run_stream_counts(spark: SparkSession, source: str, out_dir: str, spec: WindowSpec = WindowSpec(),
                       grace_ms: int | None = None, max_files_per_trigger: int | None = None,
-                      engine: str = "tables") -> DataFrame:
+                      interrupt_after: int | None = None) -> DataFrame:
     """Run (or resume) the streaming counts over ``source`` and return the current table.
 
-    ``out_dir`` holds the checkpoint, state and per-batch changes; calling
-    again with the same ``out_dir`` (and engine) resumes from the checkpoint.
+    ``out_dir`` holds the checkpoint and the per-batch changes; calling again
+    with the same ``out_dir`` resumes where the last run ended, also if that was
+    within a batch (``interrupt_after`` batches).
     """
-    if engine == "state_store":
-        return run_state_store_counts(spark, source, out_dir, spec, grace_ms, max_files_per_trigger)
-    if engine not in ("tables", "native"):
-        raise ValueError(f"unknown engine {engine!r}")
-    items = counted_event_stream(spark, source, max_files_per_trigger)
-    if engine == "tables":
-        counter = ExactWindowCounter(spark, out_dir, spec, grace_ms)
-        counter.run(items)
-        return counter.current_totals()
-    stream = windowed_totals_stream(items, spec, grace_ms)
-    run(stream, per_batch_writer(f"{out_dir}/changes"), f"{out_dir}/checkpoint", "update")
+    totals = windowed_totals_stream(counted_event_stream(spark, source, max_files_per_trigger), spec, grace_ms)
+    write = per_batch_writer(f"{out_dir}/changes")
+    run(totals, interrupted_after(write, interrupt_after) if interrupt_after else write, f"{out_dir}/checkpoint")
     return current_totals(spark, out_dir)
 
 
@@ -120,13 +98,15 @@ def stream_hopping_counts(spark: SparkSession, tables_dir: str, out_dir: str | N
                              max_files_per_trigger=max_files_per_trigger)
 
 
-def stream_restart_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the continuous counts, stop, and resume on the same checkpoint.
+def stream_restart_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stop the continuous counts within their first micro-batch, and resume on the same checkpoint.
 
-    The second run starts from the stored offsets and state, so nothing is
-    counted twice and the final table equals an uninterrupted run.
+    The batch was written but not committed, so the second run repeats it from
+    the stored offsets and state, and goes on from there.  Nothing is lost or
+    counted twice.
     """
     out = out_dir or run_dir(spark, "stream_restart")
     source = table_path(tables_dir, "input_events")
-    run_stream_counts(spark, source, out)
-    return run_stream_counts(spark, source, out)
+    run_stream_counts(spark, source, out, max_files_per_trigger=max_files_per_trigger, interrupt_after=1)
+    return run_stream_counts(spark, source, out, max_files_per_trigger=max_files_per_trigger)

@@ -4,7 +4,7 @@ The time-sliced generator stream writes framed ``keyed-events`` records into
 a topic folder, one sub-folder per micro-batch, in event-time order as
 concurrently running producers would; the counter reads that folder as a
 stream, decodes the records with the registered schemas, counts them per
-20 s window with the exact late-data rule and writes encoded updates.  Both
+20 s window and writes encoded updates.  Both
 sides run in several legs, each resuming from its own checkpoint, the way
 the two services restart independently.
 """
@@ -36,6 +36,6 @@ def end_to_end_generated_counts(spark: SparkSession, tables_dir: str, out_dir: s
                                          f"{out}/generator", seed, slice_ms, topic_dir=topic)
     while True:
         generator.run(max_batches=batches_per_leg)
-        counter = run_topic_counts(spark, f"{topic}/batch_id=*", registry, f"{out}/counter")
+        totals = run_topic_counts(spark, f"{topic}/batch_id=*", registry, f"{out}/counter")
         if generator.finished():
-            return counter.current_totals()
+            return totals

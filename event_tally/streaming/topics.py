@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from event_tally.operators.windows import WindowSpec
 from event_tally.operators.updates import bounds_violations
-from event_tally.plans.records import counted_wire_items, land_records, quarantine_rows
+from event_tally.plans.records import land_records, quarantine_rows
 from event_tally.schemas import LANDED_EVENTS, TOPIC_RECORDS, WINDOW_UPDATES
 from event_tally.session import run_dir
 from event_tally.sources import codec
@@ -15,8 +15,9 @@ from event_tally.sources.current_table import CurrentTotalsTable
 from event_tally.sources.landing import KeyedAppendTable
 from event_tally.sources.registry import Registry
 from event_tally.sources.tables import stream_table, table_path
-from event_tally.streaming.exact import ExactWindowCounter
-from event_tally.streaming.runner import read_batches, run
+from event_tally.streaming.counts import current_totals
+from event_tally.streaming.jobs import start_counting
+from event_tally.streaming.runner import finish, per_batch_writer, read_batches, run, start
 
 
 def _record_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -96,34 +97,37 @@ def stream_update_stream_consumer(spark: SparkSession, tables_dir: str, out_dir:
 
 
 def run_topic_counts(spark: SparkSession, source: str, registry: Registry, out_dir: str,
-                     spec: WindowSpec = WindowSpec(), max_files_per_trigger: int | None = None) -> ExactWindowCounter:
-    """The whole job over a raw record stream: decode, count with expiry, write encoded updates."""
-    decoded = codec.decode_input_records(_record_stream(spark, source, max_files_per_trigger), registry)
+                     spec: WindowSpec = WindowSpec(), max_files_per_trigger: int | None = None) -> DataFrame:
+    """The whole job over a raw record stream: decode, count with expiry, write framed updates.
 
-    def side_outputs(batch: DataFrame, batch_id: int) -> None:
-        quarantine_rows(batch).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
-        batch.where(F.col("status") == "tombstone").select("topic", "partition", "offset", "key", "broker_time") \
-            .write.mode("overwrite").parquet(f"{out_dir}/tombstones/batch_id={batch_id}")
+    A second query over the same records sets the undecodable ones and the
+    tombstones aside.  Returns the current totals.
+    """
+    records = _record_stream(spark, source, max_files_per_trigger)
 
-    def encode(changes: DataFrame) -> DataFrame:
-        return codec.encode_window_totals(changes).select("out_key", "out_value")
+    def set_aside(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            quarantine_rows(batch).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
+            batch.where(F.col("status") == "tombstone").select("topic", "partition", "offset", "key", "broker_time") \
+                .write.mode("overwrite").parquet(f"{out_dir}/tombstones/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
-    counter = ExactWindowCounter(
-        spark, out_dir, spec, arrival_order=("broker_time", "partition", "offset"),
-        prepare=lambda b: counted_wire_items(b).withColumn("event_time", F.timestamp_millis("event_ms")),
-        side_outputs=side_outputs, encode_changes=encode,
-    )
-    counter.run(decoded)
-    return counter
+    counting = start_counting(records, registry, per_batch_writer(f"{out_dir}/changes"), f"{out_dir}/checkpoint", spec)
+    unused = codec.decode_input_records(records, registry).where(F.col("status") != "ok")
+    aside = start(unused, set_aside, f"{out_dir}/set_aside_checkpoint", "append")
+    finish(counting)
+    finish(aside)
+    return current_totals(spark, out_dir)
 
 
 def raw_topic_stream_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Final totals of the whole job run continuously over the raw topic records."""
     out = out_dir or run_dir(spark, "stream_topic_counts")
-    counter = run_topic_counts(spark, table_path(tables_dir, "topic_records"), Registry.load(spark, tables_dir),
-                               out, max_files_per_trigger=max_files_per_trigger)
-    return counter.current_totals()
+    return run_topic_counts(spark, table_path(tables_dir, "topic_records"), Registry.load(spark, tables_dir), out,
+                            max_files_per_trigger=max_files_per_trigger)
 
 
 __all__ = [

@@ -87,20 +87,16 @@ def test_many_batches_equal_the_per_batch_rule(spark, tmp_path):
     batches = random_batches(seed=1)
     write_batches(str(tmp_path / "in"), [events(spark, b) for b in batches])
     want = brute_force(batches, spec, default_grace_ms(spec.size_ms))
-    for engine in ("state_store", "tables"):
-        got = _collect(run_stream_counts(spark, str(tmp_path / "in"), str(tmp_path / f"out-{engine}"), spec,
-                                         max_files_per_trigger=1, engine=engine))
-        assert got == want
+    assert _collect(run_stream_counts(spark, str(tmp_path / "in"), str(tmp_path / "out"), spec, max_files_per_trigger=1)) == want
 
 
-def test_native_watermark_lags_one_more_batch(spark, tmp_path):
-    batches = [[(0, 1, "a", 3, 0)], [(0, 2, "b", 3, DAY)], [(0, 3, "a", 5, 1000)], [(0, 4, "a", 15, 2000)]]
+def test_every_batch_may_be_interrupted(spark, tmp_path):
+    batches = random_batches(seed=7, n_batches=4)
     write_batches(str(tmp_path / "in"), [events(spark, b) for b in batches])
-    exact = _collect(run_stream_counts(spark, str(tmp_path / "in"), str(tmp_path / "o1"), max_files_per_trigger=1))
-    native = _collect(run_stream_counts(spark, str(tmp_path / "in"), str(tmp_path / "o2"), max_files_per_trigger=1,
-                                        engine="native"))
-    assert ("a", "1970-01-01T00:00:00Z", "1970-01-01T00:00:20Z", 1, 0, 0) in exact
-    assert ("a", "1970-01-01T00:00:00Z", "1970-01-01T00:00:20Z", 1, 1, 0) in native
+    for after in (1, 2, 1):
+        run_stream_counts(spark, str(tmp_path / "in"), str(tmp_path / "out"), max_files_per_trigger=1, interrupt_after=after)
+    got = run_stream_counts(spark, str(tmp_path / "in"), str(tmp_path / "out"), max_files_per_trigger=1)
+    assert _collect(got) == brute_force(batches, WindowSpec(), default_grace_ms(20_000))
 
 
 def test_stop_and_resume_equals_an_uninterrupted_run(spark, tmp_path):
@@ -116,13 +112,3 @@ def test_stop_and_resume_equals_an_uninterrupted_run(spark, tmp_path):
     write_batches(str(tmp_path / "grow"), frames[4:], start=4)
     resumed = _collect(run_stream_counts(spark, str(tmp_path / "grow"), str(tmp_path / "o2"), max_files_per_trigger=1))
     assert resumed == whole == brute_force(batches, spec, default_grace_ms(spec.size_ms))
-
-
-def test_state_store_counts_equal_the_per_batch_rule(spark, tmp_path):
-    from event_tally.streaming.stateful import run_state_store_counts
-    for seed, spec in ((3, WindowSpec()), (4, WindowSpec(20_000, 15_000))):
-        batches = random_batches(seed=seed)
-        write_batches(str(tmp_path / f"in{seed}"), [events(spark, b) for b in batches])
-        got = _collect(run_state_store_counts(spark, str(tmp_path / f"in{seed}"), str(tmp_path / f"out{seed}"), spec,
-                                              max_files_per_trigger=1))
-        assert got == brute_force(batches, spec, default_grace_ms(spec.size_ms))

@@ -16,7 +16,8 @@ from event_tally.plans import records, running, update_stream
 from event_tally.schemas import TOPIC_RECORDS, WINDOW_UPDATES
 from event_tally.sources.registry import Registry
 from event_tally.streaming.generator import GeneratorStream
-from event_tally.streaming.items import run_running_counts
+from event_tally.streaming.inputs import counted_event_stream
+from event_tally.streaming.items import dropped_pairs, run_item_outputs, running_updates
 from event_tally.streaming.topics import run_landing, run_latest_per_key, run_topic_counts
 from event_tally.sources.tables import read_table
 
@@ -58,21 +59,23 @@ def with_ingest(batches):
 def test_running_counts_and_dropped_pairs_over_batches(spark, tmp_path):
     batches = with_ingest(random_batches(seed=5, n_batches=5, per_batch=40))
     write_batches(str(tmp_path / "in"), [events(spark, b) for b in batches])
-    counter = run_running_counts(spark, str(tmp_path / "in"), str(tmp_path / "out"), max_files_per_trigger=1)
-    got_rows = sorted(tuple(r) for r in counter.running_updates().collect())
+    out = str(tmp_path / "out")
+    run_item_outputs(spark, counted_event_stream(spark, str(tmp_path / "in"), 1), out)
+    got_rows = sorted(tuple(r) for r in running_updates(spark, out).collect())
     got_dropped = sorted((r["partition"], r["offset"], r["name"], r["class"], r["window_start"], r["window_stop"])
-                         for r in counter.dropped_pairs().collect())
+                         for r in dropped_pairs(spark, out).collect())
     want_rows, want_dropped = brute_force_running(batches)
     assert got_dropped == want_dropped and want_dropped
     assert got_rows == want_rows
 
 
 def test_running_counts_in_one_batch_equal_the_batch_job(spark, small_tables, tmp_path):
-    counter = run_running_counts(spark, f"{small_tables}/input_events.parquet", str(tmp_path / "out"))
-    got = sorted(tuple(r) for r in counter.running_updates().collect())
+    out = str(tmp_path / "out")
+    run_item_outputs(spark, counted_event_stream(spark, f"{small_tables}/input_events.parquet"), out)
+    got = sorted(tuple(r) for r in running_updates(spark, out).collect())
     want = sorted(tuple(r) for r in running.per_record_running_counts(spark, small_tables).collect())
     assert got == want
-    assert counter.dropped_pairs().count() == 0
+    assert dropped_pairs(spark, out).count() == 0
 
 
 def _topic_batches(spark, tables_dir, n):
@@ -112,15 +115,14 @@ def test_latest_per_key_over_shuffled_batches(spark, small_tables, tmp_path):
 
 def test_topic_counts_in_one_batch_have_no_expiry(spark, small_tables, tmp_path):
     registry = Registry.load(spark, small_tables)
-    counter = run_topic_counts(spark, f"{small_tables}/topic_records.parquet", registry, str(tmp_path / "out"))
-    got = sorted(map(tuple, counter.current_totals().collect()))
+    got = sorted(map(tuple, run_topic_counts(spark, f"{small_tables}/topic_records.parquet", registry, str(tmp_path / "out")).collect()))
     decoded = records.decoded_input(spark, small_tables)
     pairs = records.surviving_pairs(decoded, WindowSpec(), grace_ms=10**15)
     from event_tally.operators.windows import count_classes, format_bounds
     want = format_bounds(count_classes(pairs, ["name", "window_start_ms", "window_stop_ms"])).select(
         "name", "window_start", "window_stop", "fizz", "buzz", "fizz_buzz")
     assert got == sorted(map(tuple, want.collect()))
-    assert spark.read.parquet(str(tmp_path / "out/encoded_changes")).count() == len(got)
+    assert spark.read.parquet(str(tmp_path / "out/changes")).count() == len(got)
 
 
 def test_generator_stream_resumes_without_gaps_or_repeats(spark, small_tables, tmp_path):
@@ -161,32 +163,13 @@ def test_end_to_end_equals_the_batch_load_test(spark, small_tables, tmp_path):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
-def test_state_store_running_counts_follow_the_exact_rule(spark, tmp_path):
-    from event_tally.streaming.stateful import run_state_store_running_counts
-    batches = with_ingest(random_batches(seed=5, n_batches=5, per_batch=40))
-    write_batches(str(tmp_path / "in"), [events(spark, b) for b in batches])
-    got = run_state_store_running_counts(spark, str(tmp_path / "in"), str(tmp_path / "out"), max_files_per_trigger=1)
-    want_rows, _ = brute_force_running(batches)
-    assert sorted(tuple(r) for r in got.collect()) == want_rows
-
-
-def test_state_store_running_counts_in_one_batch_equal_the_batch_job(spark, small_tables, tmp_path):
-    from event_tally.streaming.stateful import run_state_store_running_counts
-    got = run_state_store_running_counts(spark, f"{small_tables}/input_events.parquet", str(tmp_path / "out"))
-    want = running.per_record_running_counts(spark, small_tables)
-    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
-
-
-def test_state_store_running_counts_resume_from_the_checkpoint(spark, tmp_path):
-    from event_tally.streaming.stateful import run_state_store_running_counts
+def test_running_counts_resume_from_the_checkpoint(spark, tmp_path):
     batches = with_ingest(random_batches(seed=9, n_batches=6, per_batch=30))
     frames = [events(spark, b) for b in batches]
-    write_batches(str(tmp_path / "in"), frames[:3])
-    run_state_store_running_counts(spark, str(tmp_path / "in"), str(tmp_path / "out"), max_files_per_trigger=1)
-    write_batches(str(tmp_path / "in"), frames[3:], start=3)
-    got = run_state_store_running_counts(spark, str(tmp_path / "in"), str(tmp_path / "out"), max_files_per_trigger=1)
-    want_rows, _ = brute_force_running(batches)
-    assert sorted(tuple(r) for r in got.collect()) == want_rows
+    for first, last in ((0, 3), (3, 6)):
+        write_batches(str(tmp_path / "in"), frames[first:last], start=first)
+        run_item_outputs(spark, counted_event_stream(spark, str(tmp_path / "in"), 1), str(tmp_path / "out"))
+    assert sorted(tuple(r) for r in running_updates(spark, str(tmp_path / "out")).collect()) == brute_force_running(batches)[0]
 
 
 def test_bounds_check_over_batches_reports_each_record_once(spark, tmp_path):
