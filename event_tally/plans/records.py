@@ -3,13 +3,12 @@
 The schema registry is read once per job (a small, size-checked settings
 table) and compiled into Column expressions, so decoding is a narrow
 projection on the executors.  Jobs that write several outputs from the same
-decoded records persist them (memory, spilling to disk) so the records are
+decoded records write them to the shared folder first, so the records are
 decoded once.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +19,7 @@ from event_tally.operators.updates import latest_per_key
 from event_tally.operators.windows import WindowSpec, assign_windows, count_classes, format_bounds
 from event_tally.plans.running import running_window_totals
 from event_tally.schemas import LANDED_EVENTS, RECORD_QUARANTINE
-from event_tally.session import run_dir
+from event_tally.session import run_dir, written
 from event_tally.sources import codec
 from event_tally.sources.landing import KeyedAppendTable
 from event_tally.sources.registry import Registry
@@ -106,11 +105,7 @@ def raw_to_landing_ingest(spark: SparkSession, tables_dir: str, out_dir: str | N
     default) and returns the landed table.
     """
     out = out_dir or run_dir(spark, "landing")
-    decoded = decoded_input(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        land_records(spark, decoded, f"{out}/landed", f"{out}/quarantine")
-    finally:
-        decoded.unpersist()
+    land_records(spark, written(decoded_input(spark, tables_dir), "decoded"), f"{out}/landed", f"{out}/quarantine")
     return KeyedAppendTable(spark, f"{out}/landed", LANDED_EVENTS).read()
 
 
@@ -129,10 +124,12 @@ def counted_wire_items(decoded: DataFrame) -> DataFrame:
     )
 
 
-def surviving_pairs(decoded: DataFrame, spec: WindowSpec = TUMBLING_20S, grace_ms: int | None = None) -> DataFrame:
-    """(record, window) pairs that the per-partition expiry rule keeps."""
+def surviving_pairs(decoded: DataFrame, spec: WindowSpec = TUMBLING_20S, grace_ms: int | None = None,
+                    distinct: bool = False) -> DataFrame:
+    """(record, window) pairs that the per-partition expiry rule keeps; re-delivered records once if ``distinct``."""
     grace = spec.default_grace_ms() if grace_ms is None else grace_ms
-    timed = with_stream_time(counted_wire_items(decoded))
+    items = counted_wire_items(decoded)
+    timed = with_stream_time(items.dropDuplicates(["topic", "partition", "offset"]) if distinct else items)
     return assign_windows(timed, spec).where(~expired(grace=grace))
 
 
@@ -163,12 +160,9 @@ def raw_topic_update_stream(spark: SparkSession, tables_dir: str, out_dir: str |
     under ``out_dir`` and returns the update records.
     """
     out = out_dir or run_dir(spark, "raw_topic_updates")
-    decoded = decoded_input(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _write_side_outputs(decoded, out)
-        topic_update_stream(decoded).write.mode("overwrite").parquet(f"{out}/updates")
-    finally:
-        decoded.unpersist()
+    decoded = written(decoded_input(spark, tables_dir), "decoded")
+    _write_side_outputs(decoded, out)
+    topic_update_stream(decoded).write.mode("overwrite").parquet(f"{out}/updates")
     return spark.read.parquet(f"{out}/updates")
 
 
@@ -178,14 +172,11 @@ def raw_topic_class_counts(spark: SparkSession, tables_dir: str, out_dir: str |
     Writes the side outputs and the encoded final totals, and returns the totals.
     """
     out = out_dir or run_dir(spark, "raw_topic_totals")
-    decoded = decoded_input(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _write_side_outputs(decoded, out)
-        counted = count_classes(surviving_pairs(decoded), ["name", "window_start_ms", "window_stop_ms"])
-        final = format_bounds(counted).select("name", "window_start", "window_stop", *TOTALS)
-        codec.encode_window_totals(final).write.mode("overwrite").parquet(f"{out}/final_totals")
-    finally:
-        decoded.unpersist()
+    decoded = written(decoded_input(spark, tables_dir), "decoded")
+    _write_side_outputs(decoded, out)
+    counted = count_classes(surviving_pairs(decoded), ["name", "window_start_ms", "window_stop_ms"])
+    final = format_bounds(counted).select("name", "window_start", "window_stop", *TOTALS)
+    codec.encode_window_totals(final).write.mode("overwrite").parquet(f"{out}/final_totals")
     return spark.read.parquet(f"{out}/final_totals").select("name", "window_start", "window_stop", *TOTALS)
 
 
