@@ -4,7 +4,13 @@ Labelled documents tell what each domain looks like.  A naive Bayes classifier
 over binned text measures and domain words gives every document a posterior for
 each domain, so a document of n tokens counts n * posterior tokens for each.
 Projected gradient descent finds nonnegative rates (expected copies of a
-document) whose expected domain totals meet the targets.
+document) whose expected domain totals meet the targets.  Of all such rates it
+finds those nearest to 1: a rate is 1 plus a weighted sum of the posteriors, held
+at 0 or above.
+
+Posteriors are sharpened.  A text in which nothing speaks for a domain would else
+keep a share of that domain's prior, and a target below that share could only be
+met by dropping nearly every document.
 
 Documents of equal bins have equal posteriors, so a step aggregates cells of
 bins, whose number the bins bound, and never moves documents.  A null text has
@@ -14,7 +20,7 @@ no tokens.  Without labelled rows, or tokens, every rate is 1.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -26,8 +32,13 @@ from event_tally.session import written
 #: Most labelled documents that the classifier is fitted on, those with the smallest hashes of their ids.
 LABELLED_ROWS = 10_000
 #: Words that speak for a domain: most of them, and in how many labelled documents each is at least.
+#: A domain has at least as many labelled documents itself.
 DOMAIN_WORDS, LEAST_DOCUMENTS = 60, 8
 STEPS, TOLERANCE = 50, 1e-4
+#: The power to which posteriors are raised before they are scaled to 1 again.
+SHARPNESS = 2.0
+#: Lengths of a gradient step that are tried together.
+LENGTHS = (1.0, 0.3, 0.1, 0.03)
 _SHARES = (0.0, 0.01, 0.03, 0.1, 0.3, 0.6)
 
 
@@ -39,7 +50,7 @@ class Mix:
     words: dict[str, list[str]]
     evidence: dict[tuple[str, int], tuple[float, ...]]  # (measure, bin): log-probability by domain
     prior: tuple[float, ...]
-    steps: tuple[tuple[float, ...], ...]  # what each gradient step adds to a rate, by domain
+    pull: tuple[float, ...]  # what membership in each domain adds to a rate
 
 
 def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -57,8 +68,9 @@ def _numbers(values: Iterable[float]) -> Column:
 
 
 def _cells(docs: DataFrame, words: dict[str, list[str]]) -> DataFrame:
-    """``docs`` with its tokens (_n) and binned measures (_cell)."""
-    text = F.coalesce("text", F.lit(""))
+    """Each row of ``docs`` (as the struct ``row``) with its tokens (_n) and binned measures (_cell)."""
+    docs = docs.select(F.struct("*").alias("row"))
+    text = F.coalesce("row.text", F.lit(""))
     chars = F.greatest(F.length(text), F.lit(1))
     # A text of white space only leaves one empty word, which isn't counted.
     listed = docs.withColumn("_words", F.split(F.btrim(F.lower(text), F.lit(WHITE_CHARS)), WHITE + "+"))
@@ -73,7 +85,7 @@ def _cells(docs: DataFrame, words: dict[str, list[str]]) -> DataFrame:
         if known:
             bins[f"words{i}"] = F.least(F.size(F.array_intersect("_listed", F.array(*map(F.lit, known)))), F.lit(2))
     cell = F.struct(*(b.cast("int").alias(name) for name, b in bins.items()))
-    return listed.select(*docs.columns, "_n", cell.alias("_cell"))
+    return listed.select("row", "_n", cell.alias("_cell"))
 
 
 def _domain_words(sample: DataFrame, domains: list[str]) -> dict[str, list[str]]:
@@ -97,20 +109,37 @@ def _posteriors(mix: Mix) -> Column:
         for measure in dict.fromkeys(m for m, _ in mix.evidence)
     ]
     odds = F.aggregate(F.array(*tables), _numbers(mix.prior), lambda total, row: F.zip_with(total, row, lambda x, y: x + y))
-    raised = _bound(odds, lambda all_odds: F.transform(all_odds, lambda o: F.exp(o - F.array_max(all_odds))))
+    raised = _bound(odds, lambda all_odds: F.transform(all_odds, lambda o: F.exp(SHARPNESS * (o - F.array_max(all_odds)))))
     return _bound(raised, lambda parts: F.transform(parts, lambda x: x / F.aggregate(parts, F.lit(0.0), lambda a, y: a + y)))
 
 
-def _rate(mix: Mix) -> Column:
-    """1, moved by every gradient step so far and held at 0 or above after each."""
-    if not mix.steps:
-        return F.lit(1.0)
+def _rate(pull: Iterable[float]) -> Column:
+    """1 plus the pull of the row's posteriors, held at 0 or above."""
+    pulled = sum((F.get("_p", F.lit(k)) * float(x) for k, x in enumerate(pull)), F.lit(0.0))
+    return F.greatest(F.lit(0.0), 1 + pulled)
 
-    def moved(p: Column) -> Column:
-        along = lambda step: F.aggregate(F.zip_with(p, step, lambda x, y: x * y), F.lit(0.0), lambda a, x: a + x)
-        return F.aggregate(F.array(*map(_numbers, mix.steps)), F.lit(1.0), lambda rate, step: F.greatest(F.lit(0.0), rate + along(step)))
 
-    return _bound(F.col("_p"), moved)
+def nearest_rates(cells: DataFrame, wanted: np.ndarray) -> np.ndarray:
+    """The pull of each domain under which ``cells`` (_n tokens of posteriors _p) have the ``wanted`` shares."""
+    share, pull = [F.get("_p", F.lit(k)) for k in range(len(wanted))], np.zeros(len(wanted))
+    for _ in range(STEPS):
+        now = cells.withColumn("_r", _rate(pull)).agg(
+            F.sum("_n"), *(F.sum(F.col("_r") * F.col("_n") * p) for p in share),
+            *(F.sum(F.when(F.col("_r") > 0, F.col("_n") * p * q).otherwise(0.0)) for p in share for q in share),
+        ).first()
+        if not now[0]:
+            break
+        missing = wanted - np.array(now[1 : 1 + len(wanted)]) / now[0]
+        if np.abs(missing).max() < TOLERANCE:
+            break
+        # The gradient, each direction scaled by how far a unit step moves the totals.
+        curvature = np.array(now[1 + len(wanted) :]).reshape(len(wanted), -1) / now[0]
+        step = np.linalg.solve(curvature + 1e-6 * np.eye(len(wanted)), missing)
+        # Clipped rates bend the way, so the length with the least squared distance is taken.
+        tried = [pull + length * step for length in LENGTHS]
+        costs = cells.agg(*(F.sum(F.col("_n") * _rate(x) ** 2) for x in tried)).first()
+        pull = min(zip(costs, tried, strict=True), key=lambda t: t[0] / now[0] / 2 - wanted @ t[1])[1]
+    return pull
 
 
 def fit(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> tuple[Mix, DataFrame]:
@@ -119,17 +148,18 @@ def fit(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> tupl
     Returns the mix, and ``docs`` measured for ``rated`` and ``mixed``: texts are
     measured once, which is most of the work.
 
-    ``targets`` are weights by domain; those of domains without labelled rows
-    are left out and the others rescaled.  The total number of tokens stays.
+    ``targets`` are weights by domain; those of domains with fewer than
+    LEAST_DOCUMENTS labelled documents are left out and the others rescaled.  The total number of tokens stays.
     """
     known = labelled.where("doc_id IS NOT NULL AND domain IS NOT NULL").groupBy("doc_id").agg(F.min("domain").alias("_domain")).where(F.col("_domain").isin([*targets]))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS)
     sample = written(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id"), "mixing")
-    domains = sorted(r[0] for r in sample.select("_domain").distinct().collect())
+    domains = sorted(r[0] for r in sample.groupBy("_domain").count().where(F.col("count") >= LEAST_DOCUMENTS).collect())
+    sample = sample.where(F.col("_domain").isin(domains))
     if not domains:
         return Mix((), {}, {}, (), ()), _cells(docs, {})
     words = _domain_words(sample, domains)
-    cells = _cells(sample, words).groupBy("_domain", "_cell").count().collect()
+    cells = _cells(sample, words).groupBy("row._domain", "_cell").count().collect()
     sizes = np.array([sum(r["count"] for r in cells if r["_domain"] == d) for d in domains], float)
     evidence = {}
     for measure in cells[0]["_cell"].asDict():
@@ -143,39 +173,24 @@ def fit(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> tupl
     measured = written(_cells(docs, words), "mixing")
     grouped = written(measured.groupBy("_cell").agg(F.sum("_n").alias("_n")).withColumn("_p", _posteriors(mix)), "mixing")
     wanted = np.array([targets[d] for d in domains]) / sum(targets[d] for d in domains)
-    for _ in range(STEPS):
-        share = [F.get("_p", F.lit(k)) for k in range(len(domains))]
-        now = grouped.withColumn("_r", _rate(mix)).agg(
-            F.sum("_n"), *(F.sum(F.col("_r") * F.col("_n") * p) for p in share),
-            *(F.sum(F.when(F.col("_r") > 0, F.col("_n") * p * q).otherwise(0.0)) for p in share for q in share),
-        ).first()
-        if not now[0]:
-            break
-        missing = wanted - np.array(now[1 : 1 + len(domains)]) / now[0]
-        if np.abs(missing).max() < TOLERANCE:
-            break
-        # The gradient of the squared gap, each direction scaled by how far a unit step moves the totals.
-        curvature = np.array(now[1 + len(domains) :]).reshape(len(domains), -1) / now[0]
-        step = np.linalg.lstsq(curvature + 1e-9 * np.eye(len(domains)), missing, rcond=None)[0]
-        mix = Mix(mix.domains, words, evidence, mix.prior, (*mix.steps, tuple(step.tolist())))
-    return mix, measured
+    return replace(mix, pull=tuple(nearest_rates(grouped, wanted).tolist())), measured
 
 
 def rated(measured: DataFrame, mix: Mix) -> DataFrame:
-    """Measured documents with _n (tokens), _p (posteriors in the order of ``mix.domains``), _r (rate) and _copies.
+    """Measured documents (``row``) with _n (tokens), _p (posteriors in the order of ``mix.domains``), _r (rate) and _copies.
 
     A row's copies are its rate, rounded up or down by a hash of its doc_id and
     text so that they meet the rate on average.
     """
-    cells = measured.withColumn("_p", _posteriors(mix) if mix.domains else F.array().cast("array<double>")).withColumn("_r", _rate(mix))
-    chance = F.pmod(F.xxhash64(F.lit("copies"), "doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
+    cells = measured.withColumn("_p", _posteriors(mix) if mix.domains else F.array().cast("array<double>")).withColumn("_r", _rate(mix.pull))
+    chance = F.pmod(F.xxhash64(F.lit("copies"), "row.doc_id", "row.text"), F.lit(1 << 30)) / (1 << 30)
     return cells.withColumn("_copies", F.floor(F.col("_r") + chance).cast("int")).drop("_cell")
 
 
 def mixed(measured: DataFrame, mix: Mix) -> DataFrame:
     """Every document as often as its copies say, with its own columns."""
-    copies = F.explode_outer(F.array_repeat(F.lit(1), F.col("_copies")))
-    return rated(measured, mix).withColumn("_copy", copies).where("_copy IS NOT NULL").select(*measured.drop("_n", "_cell").columns)
+    copies = F.explode(F.array_repeat(F.lit(1), F.col("_copies")))
+    return rated(measured, mix).select("row", copies).select("row.*")
 
 
 def label_domains(labels: DataFrame) -> DataFrame:

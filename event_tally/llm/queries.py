@@ -104,7 +104,7 @@ def document_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = documents(spark, tables_dir).select("doc_id", "text")
     mix, measured = mixing.fit(docs, mixing.label_domains(spark.read.parquet(f"{tables_dir}/labels.parquet")), DOMAIN_TARGETS)
     posteriors = [F.get("_p", F.lit(i)).alias(f"p_{d}") for i, d in enumerate(mix.domains)]
-    return mixing.rated(measured, mix).select("doc_id", F.col("_n").alias("n_tokens"), *posteriors, F.col("_r").alias("rate"), F.col("_copies").alias("copies"))
+    return mixing.rated(measured, mix).select("row.doc_id", F.col("_n").alias("n_tokens"), *posteriors, F.col("_r").alias("rate"), F.col("_copies").alias("copies"))
 
 
 def repeated_passages_cut(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,19 @@ def test_every_stage_keeps_its_promise(spark, tables):
         assert after.columns == first.columns
         if name == "exact dedup":
             assert after.count() == after.select("text").distinct().count() < docs.count()
-        elif name != "mixing":
+        elif name == "mixing":
+            assert 0.8 * docs.count() < after.count() < 1.2 * docs.count()
+            assert after.select("doc_id").distinct().count() > 0.8 * docs.count()
+        else:
             assert 0.7 * docs.count() < after.count() < docs.count()
         docs = after
     assert corpus_pipeline.STAGES[-1][1](spark, docs, tables).count() == docs.count()
+
+
+def test_stages_take_odd_tables(spark, odd_tables):
+    """Nulls, repeated rows and empty tables go through every stage."""
+    docs = documents(spark, odd_tables)
+    for rows in (docs.limit(0), docs):
+        for _, stage in corpus_pipeline.STAGES:
+            rows = corpus_pipeline.written(stage(spark, rows, odd_tables), "test")
+    assert rows.where("text_sha256 IS NULL").count() == 0 < rows.count()
