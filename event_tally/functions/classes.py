@@ -39,9 +39,3 @@ def classify(value: Column | str, rules: Sequence[tuple[int, str]] = CLASS_RULES
     return F.when(v.isNull(), F.lit(None).cast("string")).otherwise(
         expr.otherwise(F.lit(unclassified))
     )
-
-
-def class_indicator(class_col: Column | str, label: str) -> Column:
-    """1 when the class column equals ``label``, else 0 (as a bigint)."""
-    c = F.col(class_col) if isinstance(class_col, str) else class_col
-    return F.when(c == F.lit(label), F.lit(1)).otherwise(F.lit(0)).cast("bigint")

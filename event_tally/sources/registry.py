@@ -50,6 +50,3 @@ class Registry:
     def ids_for(self, subject: str) -> list[int]:
         """Ids registered under ``subject``, in id order."""
         return sorted(i for i, s in self.by_id.items() if s.subject == subject)
-
-    def layouts_for(self, subject: str) -> dict[int, Layout | None]:
-        return {i: self.by_id[i].layout for i in self.ids_for(subject)}
