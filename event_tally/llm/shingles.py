@@ -14,7 +14,7 @@ import pyarrow as pa
 
 WORDS = 5
 #: Texts are taken together up to this many bytes, one text at least.
-BYTES_AT_ONCE = 1_000_000
+BYTES_AT_ONCE = 400_000
 _BASE = 0xD6E8FEB86659FD93
 _FINGERPRINT = np.uint64((1 << 48) - 1)
 _BYTE_CODES = np.random.Generator(np.random.PCG64(20)).integers(1, 2**63, 256, np.uint64)

@@ -180,7 +180,7 @@ def scorer(model: LinearModel) -> Callable[[str | Column], Column]:
             found: set[str] = set()
             for word in {*_WORD.findall((text or "").lower())}:
                 if (hits := seen.get(word)) is None:
-                    if len(seen) > 300_000:
+                    if len(seen) > 50_000:
                         seen.clear()
                     hits = seen[word] = tuple(s for s in signs(word) if s in weights)
                 found.update(hits)
