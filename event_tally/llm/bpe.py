@@ -4,8 +4,8 @@ Spark deals out the documents.  Inside a task each text is split by the
 vocabulary's pattern, and every new distinct word goes through one recursive
 query: rows ``(word, position, token)`` join the merge table, each word's
 leftmost pair of minimum rank is contracted, and a word leaves the recursion
-when no pair is left.  Ordered aggregations then give the word's ids and,
-through the vocabulary, its bytes again.
+when no pair is left.  An ordered aggregation then gives the word's ids.  A
+document's ids are decoded as a whole, by an ordered aggregation of their bytes.
 
 A null text counts as the empty text, which has no tokens.  Repeated rows each
 get a row.  Strings that look like special tokens are ordinary text.
@@ -48,8 +48,7 @@ WITH RECURSIVE step(word, pos, token, done) AS (
         LEFT JOIN merges ON token = first AND next = second)
     WHERE best IS NULL OR pos <> best % 1024
 )
-SELECT word, list(token ORDER BY pos) AS ids, string_agg(piece, '' ORDER BY pos) AS bytes
-FROM step JOIN vocabulary USING (token) WHERE done GROUP BY word
+SELECT word, list(token ORDER BY pos) AS ids FROM step WHERE done GROUP BY word
 """
 
 DECODE_SQL = """
@@ -71,7 +70,7 @@ class Coder:
         self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
         self.byte_tokens = np.array([self.ranks[bytes([i])] for i in range(256)], np.int32)
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.words: dict[str, tuple[bytes, bytes]] = {}
+        self.words: dict[str, bytes] = {}
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         merges = [
             (self.ranks[t[:i]], self.ranks[t[i:]], rank)
@@ -90,7 +89,7 @@ class Coder:
         self.db.unregister("given")
 
     def _learn(self, words: list[str]) -> None:
-        """Encode and decode ``words`` and remember them."""
+        """Encode ``words`` and remember their ids."""
         raw = [w.encode() for w in words]
         tokens = [
             np.array([self.ranks[b]], np.int32) if b in self.ranks
@@ -109,15 +108,14 @@ class Coder:
         })
         if long:
             rows = rows.filter(pa.array(~np.repeat(done, sizes)))
-            for i, text in zip(long, self.decode([*long.values()]), strict=True):
-                self.words[words[i]] = (long[i].tobytes(), text)
+            self.words |= {words[i]: ids.tobytes() for i, ids in long.items()}
         self.db.register("start", rows)
         found = self.db.sql(ENCODE_SQL).to_arrow_table().combine_chunks()
         if found.num_rows:
             ids = found["ids"].chunk(0)
             at, flat = ids.offsets.to_numpy() * 4, ids.values.to_numpy().astype("<u4").tobytes()
-            for i, a, b, text in zip(found["word"].to_pylist(), at[:-1].tolist(), at[1:].tolist(), found["bytes"].to_pylist(), strict=True):
-                self.words[words[i]] = (flat[a:b], text.encode("latin-1"))
+            for i, a, b in zip(found["word"].to_pylist(), at[:-1].tolist(), at[1:].tolist(), strict=True):
+                self.words[words[i]] = flat[a:b]
 
     def _contract_long(self, word: bytes) -> list[int]:
         """The same contraction for one very long word, with a heap of its pairs."""
@@ -147,16 +145,14 @@ class Coder:
                 pair(start_of_last[i])
         return [self.ranks[word[i:start_of_next[i]]] for i in range(end) if alive[i]]
 
-    def code(self, texts: list[str]) -> Iterator[tuple[bytes, bytes]]:
-        """Ids (little-endian, 4 bytes each) and decoded bytes of each text."""
+    def code(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text, little-endian, 4 bytes each."""
         if len(self.words) > WORDS_KEPT:
             self.words = dict(islice(self.words.items(), WORDS_KEPT // 2))
         split = [self.split(t) for t in texts]
         if new := [w for w in {w for words in split for w in words} if w not in self.words]:
             self._learn(new)
-        for words in split:
-            coded = [self.words[w] for w in words]
-            yield b"".join([c[0] for c in coded]), b"".join([c[1] for c in coded])
+        return [b"".join([self.words[w] for w in words]) for words in split]
 
     def decode(self, ids: list[np.ndarray]) -> list[bytes]:
         """The bytes of each row of ids."""
@@ -197,7 +193,8 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
             for a, b in _portions(texts):
-                ids, decoded = zip(*coder.code(texts[a:b]), strict=True)
+                ids = coder.code(texts[a:b])
+                decoded = coder.decode([np.frombuffer(x, "<u4") for x in ids])
                 yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"])
 
     return docs.select("doc_id", "text").mapInArrow(encoded, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary, decoded binary")
