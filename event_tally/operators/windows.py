@@ -10,12 +10,17 @@ Window assignment is arithmetic on epoch milliseconds: tumbling windows are a
 projection, hopping windows expand each row by a fixed small factor.  The
 totals aggregate uses partial (map-side) aggregation, so a hot client is
 reduced to one row per task before the shuffle on ``(name, window)``.
+
+Totals of hopping windows are counted once per slice, the longest stretch that
+no window's edge cuts, and each window then adds up its slices: what is copied
+into several windows is a client's totals of a slice, not its events.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import gcd
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -114,6 +119,22 @@ def count_classes(df: DataFrame, keys: Sequence[str], class_col: str = "class")
     return df.groupBy(*keys).agg(*class_totals(class_col))
 
 
+def count_slices(items: DataFrame, keys: Sequence[str], specs: Sequence[WindowSpec]) -> DataFrame:
+    """Class totals per key and slice; ``event_ms`` is the slice's start.
+
+    A slice is as long as the greatest common divisor of all sizes and steps in
+    ``specs``, so each of their windows holds whole slices only.
+    """
+    length = F.lit(gcd(*(ms for s in specs for ms in (s.size_ms, s.step_ms)))).cast("bigint")
+    start = F.col("event_ms") - F.pmod("event_ms", length)
+    return count_classes(items.where("event_ms >= 0").withColumn("event_ms", start), [*keys, "event_ms"])
+
+
+def add_slices(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Class totals per key from the totals of slices."""
+    return pairs.groupBy(*keys).agg(*(F.sum(col).alias(col) for _, col in COUNTED_CLASSES))
+
+
 def format_bounds(df: DataFrame, start_col: str = "window_start_ms",
                   stop_col: str = "window_stop_ms") -> DataFrame:
     """Add ``window_start`` / ``window_stop`` as UTC ISO text."""
@@ -128,7 +149,11 @@ def windowed_counts(items: DataFrame, spec: WindowSpec = WindowSpec(),
     :func:`event_tally.operators.items.counted_items`).
     """
     keys = [*extra_keys, "name", "window_start_ms", "window_stop_ms"]
-    counted = count_classes(assign_windows(items.select(*extra_keys, "name", "event_ms", "class"), spec), keys)
+    items = items.select(*extra_keys, "name", "event_ms", "class")
+    if spec.hopping:
+        counted = add_slices(assign_windows(count_slices(items, [*extra_keys, "name"], [spec]), spec), keys)
+    else:
+        counted = count_classes(assign_windows(items, spec), keys)
     return format_bounds(counted).select(
         *extra_keys, "name", "window_start", "window_stop", "fizz", "buzz", "fizz_buzz"
     )

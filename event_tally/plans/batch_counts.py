@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from event_tally.operators import items as it
 from event_tally.operators.windows import (
     WindowSpec,
+    add_slices,
     assign_windows,
     assign_windows_by_column,
     count_classes,
+    count_slices,
     format_bounds,
     windowed_counts,
 )
@@ -145,24 +147,28 @@ def dropped_event_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profile_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class totals under every valid job profile, tagged with the profile.
 
-    The validated profiles (a checked, small list) are embedded as a literal
-    array, so the events are scanned once and each counted event is expanded
-    into its windows under every profile before one shuffle on
-    ``(profile, name, window)``.
+    Events are scanned once and counted per client and slice, a stretch that no
+    window of any profile cuts.  The slices' totals are then added up for each
+    distinct window setting, and profiles of equal windows share the result.
+    The validated profiles (a checked, small list) are embedded as literals.
     """
     profiles = window_profiles(read_table(spark, tables_dir, "job_profiles"), require_grace=False)
     items = it.counted_items(_events(spark, tables_dir)).select("name", "event_ms", "class")
     if not profiles:
         return _empty_profile_counts(spark)
+    sharing: dict[WindowSpec, list[str]] = {}
+    for profile, size, step, _ in profiles:
+        sharing.setdefault(WindowSpec(size, step), []).append(profile)
     settings = F.array(*[
-        F.struct(F.lit(p).alias("profile"), F.lit(size).cast("bigint").alias("size"),
-                 F.lit(step).cast("bigint").alias("step"))
-        for p, size, step, _ in profiles
+        F.struct(F.lit(i).alias("setting"), F.lit(s.size_ms).cast("bigint").alias("size"),
+                 F.lit(s.step_ms).cast("bigint").alias("step"))
+        for i, s in enumerate(sharing)
     ])
-    tagged = items.withColumn("_p", F.explode(settings)).select("name", "event_ms", "class", "_p.*")
-    pairs = assign_windows_by_column(tagged, "size", "step")
-    counted = count_classes(pairs, ["profile", "name", "window_start_ms", "window_stop_ms"])
-    return format_bounds(counted).select(
+    slices = count_slices(items, ["name"], [*sharing])
+    pairs = assign_windows_by_column(slices.select("*", F.inline(settings)), "size", "step")
+    counted = add_slices(pairs, ["setting", "name", "window_start_ms", "window_stop_ms"])
+    names = F.array(*[F.array(*map(F.lit, profiles)) for profiles in sharing.values()])
+    return format_bounds(counted.withColumn("profile", F.explode(F.get(names, F.col("setting"))))).select(
         "profile", "name", "window_start", "window_stop", "fizz", "buzz", "fizz_buzz"
     )
 

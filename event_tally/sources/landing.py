@@ -7,8 +7,8 @@ lands nothing twice, so the table is the same whatever the batches, stops
 and re-deliveries.
 
 Batch folders are partitioned by ``topic``, ``partition`` and an offset
-block, so checking a batch against what is landed reads only the blocks
-the batch touches (partition pruning) instead of every landed key.
+block, which every landed key carries.  A batch is compared with the landed
+keys of its own blocks only, found by a join, however many blocks it has.
 """
 
 from __future__ import annotations
@@ -24,8 +24,6 @@ from event_tally.sources import fs
 KEY = ["topic", "partition", "offset"]
 # Offsets per landing block (a directory level of every batch folder).
 OFFSET_BLOCK = 1 << 20
-# Most blocks a merge lists explicitly; beyond that it checks all landed keys.
-MAX_PRUNED_BLOCKS = 10_000
 _BATCH = re.compile(r"^batch=(\d+)$")
 
 
@@ -73,14 +71,8 @@ class KeyedAppendTable:
         new = batch.select(*self.schema.names).dropDuplicates(KEY).withColumn(
             "offset_block", F.expr(f"`offset` div {OFFSET_BLOCK}"))
         if done:
-            landed = self._read(done).select(*KEY, "offset_block")
-            blocks = new.select("topic", "partition", "offset_block").distinct().limit(MAX_PRUNED_BLOCKS + 1).collect()
-            if len(blocks) <= MAX_PRUNED_BLOCKS:
-                wanted = F.lit(False)
-                for b in blocks:
-                    wanted = wanted | ((F.col("topic") == b["topic"]) & (F.col("partition") == b["partition"])
-                                       & (F.col("offset_block") == b["offset_block"]))
-                landed = landed.where(wanted)
+            block = ["topic", "partition", "offset_block"]
+            landed = self._read(done).select(*KEY, "offset_block").join(new.select(*block).distinct(), block, "left_semi")
             new = new.join(landed.drop("offset_block"), KEY, "left_anti")
         new.write.mode("overwrite").partitionBy("topic", "partition", "offset_block").parquet(
             f"{self.path}/batch={batch_id:012d}")
