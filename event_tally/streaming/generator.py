@@ -24,8 +24,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from event_tally.operators.prefix import running_counts
 from event_tally.plans.generated import encode_generated
-from event_tally.session import run_dir
+from event_tally.session import run_dir, written
 from event_tally.sources import fs
 from event_tally.sources.generator import DEFAULT_SEED, event_columns, valid_producers, with_draws
 from event_tally.sources.tables import read_table
@@ -36,6 +37,8 @@ EVENTS_PER_BATCH = 100_000
 TOPIC_PARTITIONS = 8
 # Offsets reserved per micro-batch and partition of that topic.
 OFFSETS_PER_BATCH = 1 << 32
+# Seconds of event time whose records one task puts in order.
+ORDER_BLOCK_S = 60
 ELAPSED_SCHEMA = "producer_id bigint, elapsed bigint"
 
 
@@ -79,21 +82,16 @@ class GeneratorStream:
         )
         drawn = with_draws(rows, self.seed)
         order = Window.partitionBy("producer_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-        timed = (
+        timed = written(
             drawn.join(self._elapsed_before(batch_id), "producer_id", "left")
-            .withColumn("elapsed", F.coalesce(F.col("elapsed"), F.lit(0)) + F.sum("gap").over(order))
-            .persist()
-        )
-        try:
-            events = event_columns(timed)
-            events.write.mode("overwrite").parquet(f"{self.out_dir}/events/batch_id={batch_id}")
-            if self.topic_dir:
-                self._topic_records(events, batch_id).write.mode("overwrite").parquet(
-                    f"{self.topic_dir}/batch_id={batch_id}")
-            timed.groupBy("producer_id").agg(F.max_by("elapsed", "seq").alias("elapsed")) \
-                .write.mode("overwrite").parquet(f"{self.out_dir}/state/batch_id={batch_id}")
-        finally:
-            timed.unpersist()
+            .withColumn("elapsed", F.coalesce(F.col("elapsed"), F.lit(0)) + F.sum("gap").over(order)), "generator")
+        events = event_columns(timed)
+        events.write.mode("overwrite").parquet(f"{self.out_dir}/events/batch_id={batch_id}")
+        if self.topic_dir:
+            self._topic_records(events, batch_id).write.mode("overwrite").parquet(
+                f"{self.topic_dir}/batch_id={batch_id}")
+        timed.groupBy("producer_id").agg(F.max_by("elapsed", "seq").alias("elapsed")) \
+            .write.mode("overwrite").parquet(f"{self.out_dir}/state/batch_id={batch_id}")
 
     def _topic_records(self, events: DataFrame, batch_id: int) -> DataFrame:
         """The batch's events as framed ``keyed-events`` records, keyed by client.
@@ -104,9 +102,10 @@ class GeneratorStream:
         (create-time records).
         """
         keyed = events.withColumn("partition", F.pmod(F.hash("name"), F.lit(self.topic_partitions)).cast("int"))
-        order = Window.partitionBy("partition").orderBy("event_time", "producer_id", "seq")
-        with_offset = keyed.withColumn(
-            "offset", F.lit(batch_id * OFFSETS_PER_BATCH).cast("bigint") + F.row_number().over(order) - 1)
+        placed = running_counts(keyed, ["partition"], ["event_time", "producer_id", "seq"],
+                                F.expr(f"unix_seconds(event_time) div {ORDER_BLOCK_S}"), {"place": F.lit(1)})
+        with_offset = placed.withColumn(
+            "offset", F.lit(batch_id * OFFSETS_PER_BATCH).cast("bigint") + F.col("place") - 1)
         framed = encode_generated(with_offset.select("producer_id", "seq", "name", "value", "event_time"))
         return with_offset.select("producer_id", "seq", "partition", "offset", "event_time").join(
             framed, ["producer_id", "seq"]
@@ -219,7 +218,6 @@ class TimeSliceGeneratorStream(GeneratorStream):
         budget = F.least(F.col("event_count") - F.col("last_seq"), F.lit(MAX_CANDIDATES),
                          (F.lit(1.5 * self.slice_ms) / expected_gap).cast("bigint") + 64)
         active = pending.where(F.col("next_ms") < end_ms)
-        emitted_parts = []
         passes = 0
         while True:
             candidates = (
@@ -235,18 +233,17 @@ class TimeSliceGeneratorStream(GeneratorStream):
             kept = timed.where(F.col("event_ms") < end_ms)
             part = f"{self.out_dir}/events/batch_id={batch_id}/pass={passes}"
             event_columns(kept).write.mode("overwrite").parquet(part)
-            written = self.spark.read.parquet(part)
-            reached = written.groupBy("producer_id").agg(F.max("seq").alias("reached"))
+            emitted = self.spark.read.parquet(part)
+            reached = emitted.groupBy("producer_id").agg(F.max("seq").alias("reached"))
             progressed = (
                 active.join(reached, "producer_id", "left")
                 .withColumn("reached", F.coalesce(F.col("reached"), F.col("last_seq")))
             )
-            again = progressed.where(
+            again = written(progressed.where(
                 (F.col("reached") == F.col("last_seq") + budget) & (F.col("reached") < F.col("event_count"))
-            ).select("producer_id").collect()
-            emitted_parts.append(written)
+            ).select("producer_id"), "generator")
             advanced = (
-                written.groupBy("producer_id").agg(F.max_by(
+                emitted.groupBy("producer_id").agg(F.max_by(
                     F.unix_micros("event_time"), "seq").alias("last_us"), F.max("seq").alias("new_seq"))
                 .join(self.producers.select("producer_id", "start_time"), "producer_id")
                 .select("producer_id", "new_seq",
@@ -262,11 +259,10 @@ class TimeSliceGeneratorStream(GeneratorStream):
             state = self.spark.read.schema(SLICE_STATE_SCHEMA).parquet(
                 f"{self.out_dir}/state_pass/batch_id={batch_id}/pass={passes}")
             passes += 1
-            if not again:
+            if again.isEmpty():
                 break
-            ids = [r["producer_id"] for r in again]
             active = (
-                self.producers.join(state, "producer_id").where(F.col("producer_id").isin(ids))
+                self.producers.join(state, "producer_id").join(again, "producer_id", "left_semi")
                 .withColumn("next_ms", F.unix_millis("start_time") + F.col("elapsed"))
             )
         remaining = self.producers.join(state, "producer_id").where(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from event_tally.schemas import PRODUCER_CONFIGS
 from event_tally.sources.generator import synthetic_events
+from event_tally.streaming.generator import GeneratorStream
 
 START = dt.datetime(2025, 6, 2, tzinfo=dt.timezone.utc)
 
@@ -52,3 +53,16 @@ def test_same_seed_same_rows_whatever_the_blocks(spark):
 
 def _rows(df):
     return sorted(map(tuple, df.collect()))
+
+
+def test_topic_offsets_follow_event_time_without_gaps(spark, tmp_path):
+    topic = str(tmp_path / "topic")
+    stream = GeneratorStream(spark, configs(spark), str(tmp_path / "out"), topic_dir=topic, topic_partitions=2)
+    stream(configs(spark), 0)
+    rows = spark.read.parquet(topic).select("partition", "offset", "broker_time").orderBy("partition", "offset").collect()
+    assert rows and len(rows) == stream.events().count()
+    for one, other in zip(rows, rows[1:], strict=False):
+        if one.partition == other.partition:
+            assert other.offset == one.offset + 1 and other.broker_time >= one.broker_time
+        else:
+            assert other.offset == 0
