@@ -198,15 +198,16 @@ def keep_first(docs: DataFrame, in_snapshot: Column) -> DataFrame:
     """
     found = find_copies(docs, in_snapshot)
     going = found.groupBy("doc_id", "digest").agg(F.max("kept").alias("stays"), F.count("*").alias("same")).where("NOT stays OR same > 1")
-    going = written(going.select(F.xxhash64("doc_id", "digest").alias("key"), "stays"), "exact_dedup")
-    key = F.xxhash64("doc_id", F.sha2(normalised("text"), 256))
-    repeated = docs.withColumn("_key", key).join(going.where("stays").select(F.col("key").alias("_key")), "_key", "left_semi").dropDuplicates(["_key"])
-    return without(docs, key, going.select("key")).unionByName(repeated.select(*docs.columns))
+    going = written(going.select(F.struct("doc_id", "digest").alias("key"), "stays"), "exact_dedup")
+    key = F.struct("doc_id", F.sha2(normalised("text"), 256).alias("digest"))
+    keyed = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    repeated = keyed.join(going.where("stays").select("key"), "key", "left_semi").dropDuplicates(["key"])
+    return without(docs, key, going.select("key")).unionByName(repeated.select("row.*"))
 
 
 def without(docs: DataFrame, key: Column, going: DataFrame) -> DataFrame:
     """``docs`` without the rows whose key is in ``going``; only rows that the bitmap can't clear are shuffled."""
-    marked = docs.withColumn("_key", key)
-    marked = marked.withColumn("_maybe", in_bitmap(going.select(F.col("key").alias("digest")))(F.col("_key")))
-    checked = marked.where("_maybe").join(going.select(F.col("key").alias("_key")), "_key", "left_anti")
-    return marked.where("NOT _maybe").select(*docs.columns).unionByName(checked.select(*docs.columns))
+    maybe = in_bitmap(going.select(F.col("key").alias("digest")))
+    marked = docs.select(F.struct("*").alias("row"), key.alias("key")).withColumn("maybe", maybe(F.col("key")))
+    checked = marked.where("maybe").join(going, "key", "left_anti")
+    return marked.where("NOT maybe").select("row.*").unionByName(checked.select("row.*"))

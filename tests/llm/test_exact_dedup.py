@@ -39,3 +39,13 @@ def test_copies_equal_a_plain_grouping(spark):
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert dedup.find_copies(docs, dedup.older_half(docs)).count() == 0
+
+
+def test_one_row_of_each_text_stays_with_all_its_columns(spark):
+    rows = [(1, "a b", 1, 1), (2, "a  b", 2, 2), (None, "a b", 3, 3), (None, "n", 4, 4), (None, "n", 5, 5), (3, None, 6, 6), (4, "", 7, 7), (5, "c", 8, 8), (5, "c", 8, 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _key long, maybe long")
+    left = dedup.keep_first(docs, docs.doc_id < 3)
+    assert left.columns == docs.columns
+    got = left.collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in got) == [(0, "n"), (1, "a b"), (3, ""), (5, "c")]
+    assert {tuple(r) for r in got} <= {*rows}
