@@ -201,7 +201,9 @@ def keep_first(docs: DataFrame, in_snapshot: Column) -> DataFrame:
     going = written(going.select(F.struct("doc_id", "digest").alias("key"), "stays"), "exact_dedup")
     key = F.struct("doc_id", F.sha2(normalised("text"), 256).alias("digest"))
     keyed = docs.select(F.struct("*").alias("row"), key.alias("key"))
-    repeated = keyed.join(going.where("stays").select("key"), "key", "left_semi").dropDuplicates(["key"])
+    again = going.where("stays").select("key")
+    maybe = in_bitmap(again.select(F.col("key").alias("digest")))
+    repeated = keyed.where(maybe(F.col("key"))).join(again, "key", "left_semi").dropDuplicates(["key"])
     return without(docs, key, going.select("key")).unionByName(repeated.select("row.*"))
 
 
