@@ -4,7 +4,8 @@ Texts are held in blocks.  Each block sends its distinct words, then its distinc
 word pairs, with their training counts, to shards; a shard adds up the counts of
 all blocks and answers every block in the order of its request.  So requests are
 combined before the shuffle, no task holds the vocabulary, and what is gathered
-grows with the corpus.
+grows with the corpus.  Pairs travel by context: its name and count once, then its
+followers.  A pair with a word that training doesn't have is never asked for.
 
 A shard's pairs form a trie of two levels: sorted contexts, monotone pointers to
 their successors, and the sorted successors, all Elias-Fano coded, with
@@ -39,8 +40,8 @@ END, START = np.uint64(1), np.uint64(2)
 BLOCKS_PER_SHARD = 4
 #: Bytes of text in a block: the more, the fewer words and pairs are asked for twice.
 BLOCK_BYTES = 4_000_000
-#: A context's successors are dealt to so many shards, so a frequent word doesn't fill one.
-WAYS = 16
+#: A context's followers go to one shard for each so many times that it occurs.
+OCCURRENCES_PER_SHARD = 100_000
 #: Probabilities are kept as so many steps for each factor of ten.
 STEPS = 5000
 
@@ -155,22 +156,41 @@ def _dealt(shard: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
         yield int(s), order[bounds[s] : bounds[s + 1]]
 
 
-def _word_shard(words: np.ndarray, shards: int) -> np.ndarray:
-    return (mixed(words, 6) % np.uint64(shards)).astype(np.int64)
+def _packed(numbers: np.ndarray) -> bytes:
+    return pa.compress(numbers.tobytes(), "zstd", asbytes=True)
+
 
+def _unpacked(packed: bytes, n: int, kind: type) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, n * np.dtype(kind).itemsize, "zstd", asbytes=True), kind)
 
-def _pair_shard(before: np.ndarray, words: np.ndarray, shards: int) -> np.ndarray:
-    return (mixed(before * np.uint64(WAYS) + words % np.uint64(WAYS), 7) % np.uint64(shards)).astype(np.int64)
+
+def _word_shard(words: np.ndarray, shards: int) -> np.ndarray:
+    return (mixed(words, 6) % np.uint64(shards)).astype(np.int64)
 
 
 def _put_back(shard: np.ndarray, shards: int, answers: dict[int, bytes], kind: type) -> np.ndarray:
     """The answers of all shards in the order of what was asked."""
     out = np.zeros(len(shard), kind)
     for s, places in _dealt(shard, shards):
-        out[places] = np.frombuffer(answers[s], kind)
+        out[places] = _unpacked(answers[s], len(places), kind)
     return out
 
 
+class _Pairs:
+    """A block's distinct pairs of words that training has, and the shard of each."""
+
+    def __init__(self, t: _Tokens, answers: list[dict] | None, shards: int):
+        #: Training counts of the block's distinct words.
+        self.known = _put_back(_word_shard(t.distinct, shards), shards, {a["shard"]: a["answer"] for a in answers or ()}, np.int64)
+        before, words = t.before[t.first], t.words[t.first]
+        # START comes before each text's first word: its total is the number of texts, END's.
+        total = self.known[np.searchsorted(t.distinct, np.where(before == START, END, before))]
+        self.asked = np.flatnonzero((total > 0) & (self.known[t.place[t.first]] > 0))
+        self.before, self.words, self.total = before[self.asked], words[self.asked], total[self.asked]
+        way = self.words % (self.total // OCCURRENCES_PER_SHARD + 1).astype(np.uint64)
+        self.shard = (mixed(self.before + mixed(way, 8), 7) % np.uint64(shards)).astype(np.int64)
+
+
 def _ask_words(shards: int):
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,7 +198,7 @@ def _ask_words(shards: int):
                 t = _Tokens(*block_texts)
                 counts = np.bincount(t.place[t.learn], minlength=len(t.distinct)).astype(np.int64)
                 for s, at in _dealt(_word_shard(t.distinct, shards), shards):
-                    yield pa.RecordBatch.from_pydict({"shard": [s], "block": [block], "words": [t.distinct[at].tobytes()], "counts": [counts[at].tobytes()]})
+                    yield pa.RecordBatch.from_pydict({"shard": [s], "block": [block], "words": [t.distinct[at].tobytes()], "counts": [_packed(counts[at])]})
 
     return asked
 
@@ -186,10 +206,10 @@ def _ask_words(shards: int):
 def _count_words(requests: pd.DataFrame) -> pd.DataFrame:
     words = [np.frombuffer(x, np.uint64) for x in requests["words"]]
     distinct, place = np.unique(np.concatenate(words), return_inverse=True)
-    totals = np.bincount(place, np.concatenate([np.frombuffer(x, np.int64) for x in requests["counts"]]), len(distinct)).astype(np.int64)
+    totals = np.bincount(place, np.concatenate([_unpacked(x, len(w), np.int64) for x, w in zip(requests["counts"], words, strict=True)]), len(distinct)).astype(np.int64)
     answers = np.split(totals[place], np.cumsum([*map(len, words)])[:-1])
     sums = [int(totals.sum())] + [0] * (len(words) - 1), [int((totals > 0).sum())] + [0] * (len(words) - 1)
-    return pd.DataFrame({"block": requests["block"], "shard": requests["shard"], "answer": [a.tobytes() for a in answers], "tokens": sums[0], "known": sums[1]})
+    return pd.DataFrame({"block": requests["block"], "shard": requests["shard"], "answer": [*map(_packed, answers)], "tokens": sums[0], "known": sums[1]})
 
 
 def _ask_pairs(shards: int):
@@ -197,15 +217,15 @@ def _ask_pairs(shards: int):
         for batch in batches:
             for block, answers, *block_texts in zip(*(batch.column(c).to_pylist() for c in ("block", "answers", "texts", "sizes", "learn")), strict=True):
                 t = _Tokens(*block_texts)
-                known = _put_back(_word_shard(t.distinct, shards), shards, {a["shard"]: a["answer"] for a in answers}, np.int64)
-                before, words = t.before[t.first], t.words[t.first]
-                counts = np.bincount(t.pair[t.learn], minlength=len(t.first)).astype(np.uint32)
-                # START comes before each text's first word: its total is the number of texts, END's.
-                total = known[np.searchsorted(t.distinct, np.where(before == START, END, before))]
-                for s, at in _dealt(_pair_shard(before, words, shards), shards):
+                pairs = _Pairs(t, answers, shards)
+                counts = np.bincount(t.pair[t.learn], minlength=len(t.first)).astype(np.uint32)[pairs.asked]
+                for s, at in _dealt(pairs.shard, shards):
+                    before = pairs.before[at]
+                    new = np.flatnonzero(np.concatenate([[True], before[1:] != before[:-1]]))
+                    followers = np.diff(np.append(new, len(at))).astype(np.uint32)
                     yield pa.RecordBatch.from_pydict({
-                        "shard": [s], "block": [block], "before": [before[at].tobytes()], "words": [(words[at] >> np.uint64(32)).astype(np.uint32).tobytes()],
-                        "counts": [counts[at].tobytes()], "totals": [total[at].tobytes()],
+                        "shard": [s], "block": [block], "contexts": [before[new].tobytes()], "followers": [_packed(followers)], "totals": [_packed(pairs.total[at[new]])],
+                        "words": [(pairs.words[at] >> np.uint64(32)).astype(np.uint32).tobytes()], "counts": [_packed(counts[at])],
                     })
 
     return asked
@@ -213,14 +233,19 @@ def _ask_pairs(shards: int):
 
 def _answer_pairs(requests: pd.DataFrame) -> pd.DataFrame:
     """Build the shard's trie from all requests and look every request up in it."""
-    before, words, counts, totals = (np.concatenate([np.frombuffer(x, kind) for x in requests[c]]) for c, kind in (("before", np.uint64), ("words", np.uint32), ("counts", np.uint32), ("totals", np.int64)))
+    asked = []
+    for r in requests.itertuples():
+        contexts, words = np.frombuffer(r.contexts, np.uint64), np.frombuffer(r.words, np.uint32)
+        followers = _unpacked(r.followers, len(contexts), np.uint32)
+        asked.append((np.repeat(contexts, followers), words, _unpacked(r.counts, len(words), np.uint32), np.repeat(_unpacked(r.totals, len(contexts), np.int64), followers)))
+    before, words, counts, totals = map(np.concatenate, zip(*asked, strict=True))
     learned = np.flatnonzero(counts)
     order = learned[np.lexsort((words[learned], before[learned]))]
     b, w = before[order], words[order].astype(np.uint64)
     new = np.flatnonzero(np.concatenate([[True], (b[1:] != b[:-1]) | (w[1:] != w[:-1])])) if len(order) else np.empty(0, np.int64)
     together = np.add.reduceat(counts[order].astype(np.float64), new) if len(new) else np.empty(0)
     trie = Trie(b[new], w[new], together / totals[order[new]])
-    answers = [trie.find(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint32).astype(np.uint64)).tobytes() for x, y in zip(requests["before"], requests["words"], strict=True)]
+    answers = [_packed(trie.find(x, y.astype(np.uint64))) for x, y, _, _ in asked]
     return pd.DataFrame({"block": requests["block"], "shard": requests["shard"], "answer": answers})
 
 
@@ -229,14 +254,16 @@ def _score(shards: int, tokens: int, vocabulary: int):
         for batch in batches:
             for ids, answers, pairs, *block_texts in zip(batch.column("doc_id"), *(batch.column(c).to_pylist() for c in ("answers", "pairs", "texts", "sizes", "learn")), strict=True):
                 t, n = _Tokens(*block_texts), len(ids.values)
-                known = _put_back(_word_shard(t.distinct, shards), shards, {a["shard"]: a["answer"] for a in answers}, np.int64)[t.place]
-                codes = _put_back(_pair_shard(t.before[t.first], t.words[t.first], shards), shards, {a["shard"]: a["answer"] for a in pairs}, np.uint16)[t.pair]
+                p = _Pairs(t, answers, shards)
+                known, codes = p.known[t.place], np.full(len(t.first), 65535, np.uint16)
+                codes[p.asked] = _put_back(p.shard, shards, {a["shard"]: a["answer"] for a in pairs or ()}, np.uint16)
+                codes = codes[t.pair]
                 base = (known + 1) / (tokens + vocabulary + 1)
                 after = np.where(codes < 65535, 10.0 ** (codes / -STEPS), 0)
                 context = np.concatenate([[0], known[:-1]])
                 context[t.before == START] = known[-1]  # the number of texts, as each ends with END
                 mix = np.where(context > 0, MIX, 0)
-                sums = [np.bincount(t.text, np.log10(p), n) for p in (base, mix * after + (1 - mix) * base)]
+                sums = [np.bincount(t.text, np.log10(x), n) for x in (base, mix * after + (1 - mix) * base)]
                 yield pa.RecordBatch.from_arrays(
                     [ids.values, pa.array(t.counts), pa.array(np.bincount(t.text, known > 0, n).astype(np.int64)), pa.array(np.full(n, tokens)), *map(pa.array, sums)],
                     ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
@@ -246,7 +273,8 @@ def _score(shards: int, tokens: int, vocabulary: int):
 
 
 def _answered(blocks: DataFrame, answers: DataFrame, name: str) -> DataFrame:
-    return blocks.join(answers.groupBy("block").agg(F.collect_list(F.struct("shard", "answer")).alias(name)), "block")
+    """``blocks`` with the list of their answers; null where a block asked for nothing."""
+    return blocks.join(answers.groupBy("block").agg(F.collect_list(F.struct("shard", "answer")).alias(name)), "block", "left")
 
 
 def scores(docs: DataFrame, learn: Column) -> DataFrame:
@@ -259,10 +287,11 @@ def scores(docs: DataFrame, learn: Column) -> DataFrame:
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce(learn, F.lit(False)).alias("learn"), F.coalesce("text", F.lit("")).alias("text"))
     blocks = written(rows.mapInArrow(_blocks, f"block long, doc_id array<{ids}>, learn array<boolean>, sizes array<long>, texts binary"), "ngram_model")
     shards = blocks.count() // BLOCKS_PER_SHARD + 1
-    asked = blocks.select("block", "learn", "sizes", "texts").mapInArrow(_ask_words(shards), "shard long, block long, words binary, counts binary")
+    asked = blocks.mapInArrow(_ask_words(shards), "shard long, block long, words binary, counts binary")
     words = written(asked.groupBy("shard").applyInPandas(_count_words, "block long, shard long, answer binary, tokens long, known long"), "ngram_model")
     tokens, vocabulary = words.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("known"), F.lit(0))).first()
-    blocks = written(_answered(blocks, words, "answers"), "ngram_model")
-    asked = blocks.select("block", "learn", "sizes", "texts", "answers").mapInArrow(_ask_pairs(shards), "shard long, block long, before binary, words binary, counts binary, totals binary")
+    # Both uses of this join read the same columns, so the texts are shuffled once.
+    blocks = _answered(blocks, words, "answers")
+    asked = blocks.mapInArrow(_ask_pairs(shards), "shard long, block long, contexts binary, followers binary, totals binary, words binary, counts binary")
     pairs = asked.groupBy("shard").applyInPandas(_answer_pairs, "block long, shard long, answer binary")
     return _answered(blocks, pairs, "pairs").mapInArrow(_score(shards, tokens, vocabulary), f"doc_id {ids}, n_tokens long, n_known long, train_tokens long, base_score double, score double")

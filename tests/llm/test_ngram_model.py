@@ -19,7 +19,7 @@ def words(text: str | None) -> list[str]:
 
 def test_scores_equal_a_plain_model(spark):
     rng = random.Random(4)
-    texts = [None, "", " ", "A a É é", "word " * 3000] + [" ".join(rng.choices(["The", "cat", "sat", "Äh", "x,", "y"], k=rng.randrange(60))) for _ in range(200)]
+    texts = [None, "", " ", "A a É é", "word " * 3000, "tick tock tick talk " * 60_000] + [" ".join(rng.choices(["The", "cat", "sat", "Äh", "x,", "y"], k=rng.randrange(60))) for _ in range(200)]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, score string").repartition(6)
     train = [words(t) for i, t in enumerate(texts) if i % 3]
     one = Counter(w for t in train for w in t)
@@ -46,6 +46,11 @@ def test_trie_finds_every_pair_and_no_other():
     assert (trie.find(pairs[0] + np.uint64(1), pairs[1]) == 65535).all() and (trie.find(pairs[0], pairs[1] ^ np.uint64(2**31)) == 65535).mean() > 0.99
 
 
+def test_nothing_to_learn_from(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
+    assert sorted(tuple(r) for r in lm.scores(docs, docs.doc_id > 5).collect()) == [(1, 3, 0, 0, 0.0, 0.0), (2, 1, 0, 0, 0.0, 0.0)]
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert lm.scores(docs, docs.doc_id > 0).count() == 0
