@@ -14,14 +14,18 @@ group stays, rows without a doc_id come last, and of repeated rows one stays.
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import TYPE_CHECKING
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from event_tally.session import written
 
+if TYPE_CHECKING:
+    import pandas as pd
+
 #: Digests in a bucket, and so in one filter, on average.
 DIGESTS_PER_FILTER = 8192
 #: Bits of the map that spares texts without a copy the shuffle of the byte check; a multiple of 32.
@@ -97,6 +101,8 @@ def normalised(text: str | Column) -> Column:
 def index_snapshot(digests: DataFrame, buckets: int) -> DataFrame:
     """A filter for each bucket of the snapshot's distinct digests: bucket, built."""
     def build(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        import pandas as pd  # here only: workers that need Arrow alone stay smaller
+
         return pd.DataFrame({"bucket": [key[0]], "built": [build_filter(rows["key"].unique().astype(np.int64).view(np.uint64))]})
 
     return digests.select(_bucket(buckets), _key()).groupBy("bucket").applyInPandas(build, "bucket long, built binary")
@@ -105,6 +111,8 @@ def index_snapshot(digests: DataFrame, buckets: int) -> DataFrame:
 def screen(digests: DataFrame, filters: DataFrame, buckets: int) -> DataFrame:
     """Those incoming digests that their bucket's filter lets through."""
     def passed(rows: pd.DataFrame, built: pd.DataFrame) -> pd.DataFrame:
+        import pandas as pd
+
         if rows.empty or built.empty:
             return pd.DataFrame({"digest": pd.Series([], dtype=object)})
         return rows.loc[may_contain(built["built"].iloc[0], rows["key"].to_numpy(np.int64).view(np.uint64)), ["digest"]]
@@ -133,10 +141,10 @@ def in_bitmap(digests: DataFrame, bits: int = BITMAP_BITS) -> Callable[[Column],
         table[word] = bit
     shared = digests.sparkSession.sparkContext.broadcast(table)
 
-    @F.pandas_udf("boolean")
-    def found(keys: pd.Series) -> pd.Series:
-        at = keys.to_numpy(np.int64) % bits
-        return pd.Series((shared.value[at // 32] >> (at % 32).astype(np.uint32)) & 1 == 1)
+    @F.arrow_udf("boolean")
+    def found(keys: pa.Array) -> pa.Array:
+        at = keys.to_numpy(zero_copy_only=False) % bits
+        return pa.array((shared.value[at // 32] >> (at % 32).astype(np.uint32)) & 1 == 1)
 
     return lambda digest: found(F.xxhash64(digest))
 

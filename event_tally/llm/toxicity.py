@@ -19,7 +19,6 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -173,10 +172,10 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> Line
 
 def scorer(model: LinearModel) -> Callable[[str | Column], Column]:
     """A column function: the score (0 to 1) of a text column; whole texts are read, and nothing else."""
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
         weights, seen, odds = model.weights, {}, []
-        for text in texts:
+        for text in (t.as_py() for t in texts):
             found: set[str] = set()
             for word in {*_WORD.findall((text or "").lower())}:
                 if (hits := seen.get(word)) is None:
@@ -185,6 +184,6 @@ def scorer(model: LinearModel) -> Callable[[str | Column], Column]:
                     hits = seen[word] = tuple(s for s in signs(word) if s in weights)
                 found.update(hits)
             odds.append(model.bias + sum(weights[s] for s in sorted(found)))
-        return pd.Series(1 / (1 + np.exp(-np.clip(np.array(odds, float), -500, 500))))
+        return pa.array(1 / (1 + np.exp(-np.clip(np.array(odds, float), -500, 500))))
 
     return score
