@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
 from collections import Counter
 from pathlib import Path
 
 import duckdb
 import pandas as pd
+from pyspark.sql import functions as F
 
 from event_tally.llm import filter_audit, term_matrix
 from event_tally.llm.queries import filter_interactions
+from event_tally.session import written
 
 SQL = (Path(filter_audit.__file__).parent / "filter_interactions.sql").read_text()
 
@@ -44,6 +48,20 @@ def test_without_documents_there_is_no_row(spark):
     assert filter_audit.interactions(filter_audit.failures(docs), labels).count() == 0
 
 
+def test_matrix_needs_no_other_import():
+    # Workers that use Arrow alone have imported nothing else.
+    code = "import pyarrow as pa; from event_tally.llm import term_matrix as t; print(t._renumbered.__globals__['pc'].sum(pa.array([1, 2])))"
+    assert subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True).stdout == "3\n"
+
+
+def test_no_file_holds_two_shards(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(term_matrix, "written", lambda *a, **b: kept.append(written(*a, **b)) or kept[-1])
+    docs = spark.range(3).select(F.col("id").alias("k"), F.repeat(F.lit("a b c "), F.lit(3_000_000)).alias("text")).coalesce(1)
+    term_matrix.term_matrix(docs, "k")
+    assert len(kept[0].inputFiles()) == kept[0].count() == 3
+
+
 def test_matrix_rows_are_word_counts(spark, monkeypatch):
     texts = ["a b a", None, "", "c\u00a0d b\x0bb", "e" * 70_000 + " a", "b"] * 3
     monkeypatch.setattr(term_matrix, "SHARD_BYTES", 100)
