@@ -5,6 +5,7 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from event_tally.llm import preference
 from event_tally.llm.queries import quality_ranking
@@ -28,6 +29,31 @@ def test_preferences_recover_the_scores_behind_them():
     assert np.abs(preference.fit_preferences(better, worse) - truth).max() < 0.1
 
 
+def test_every_labelled_document_counts(spark):
+    # Made-up texts: 9,000 good ones, and 9,000 poor ones of which a third only shout.
+    shout = [i % 3 == 0 for i in range(9_000)]
+    docs = [(i, "plain words here " + str(i), 1) for i in range(9_000)] + [(9_000 + i, "LOUD WORDS HERE" if s else "plain ### here " + str(i), 0) for i, s in enumerate(shout)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, quality int")
+    model = preference.train(frame, frame)
+    measured = np.array([preference.measures(t) for _, t, _ in docs])
+    assert np.allclose(model.centre, measured.mean(axis=0)) and np.allclose(model.scale, measured.std(axis=0) + 1e-6)
+    assert (model.strengths(measured) < model.bound).sum() == 9_000
+
+
+def test_pairs_use_every_document_and_no_pair_twice(spark):
+    for n_good, n_poor in ((6, 4), (1, 30), (40, 3), (12, 12)):
+        good, poor = (spark.range(n).select(F.col("id").alias("doc_id"), F.col("id").alias("m")).repartition(3) for n in (n_good, n_poor))
+        met = [tuple(r) for r in preference.pairs(good, poor, n_good, n_poor).collect()]
+        assert len({*met}) == len(met) == min(n_good * n_poor, max(n_good, n_poor, 8 * min(n_good, n_poor)))
+        assert {a for a, _ in met} == {*range(n_good)} and {b for _, b in met} == {*range(n_poor)}
+
+
+def test_scores_in_order(spark):
+    values = [0.5] * 7 + [-1e9, 1e9, 0.1, 0.1 + 2**-56, 0.3]
+    scores = spark.createDataFrame([(v,) for v in values], "s double")
+    assert [preference.in_order(scores, i) for i in range(len(values))] == sorted(values)
+
+
 def test_odd_rows(spark):
     good = [(i, " ".join(f"word{(i * 7 + k * k) % 997}" for k in range(60)), 1) for i in range(0, 300, 2)]
     poor = [(i, "### $$$ same same same " * (1 + i % 9), 0) for i in range(1, 300, 2)]
