@@ -232,15 +232,35 @@ def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([*rows.flatten(), pa.array(best), pa.array(count)], [*(f.name for f in rows.type), "n_best", "count_sum"])
 
 
-def _looked_up(shards: DataFrame, keys: str, table: DataFrame, value: str) -> DataFrame:
-    """shard and, as an array in the order of its column ``keys``, the value that ``table`` has for each.
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per shard with the array of its values, from rows sorted by shard and place; a row without a place has no value."""
+    shard, parts = None, []
 
-    The table's first column is the key.  Every shard gets a row.
+    def row() -> pa.RecordBatch:
+        values = np.concatenate(parts)
+        return pa.RecordBatch.from_arrays([pa.array([shard], pa.int64()), pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)], ["shard", "found"])
+
+    for batch in batches:
+        shards, values, placed = batch.column(0).to_numpy(), batch.column(2).fill_null(0).to_numpy(), batch.column(1).is_valid().to_numpy(zero_copy_only=False)
+        starts = np.flatnonzero(np.diff(shards, prepend=shards[:1] - 1))
+        for a, b in zip(starts, np.append(starts[1:], len(shards)), strict=True):
+            if parts and shards[a] != shard:
+                yield row()
+                parts = []
+            shard = shards[a]
+            parts.append(values[a:b][placed[a:b]])
+    if parts:
+        yield row()
+
+
+def _looked_up(shards: DataFrame, counted: DataFrame) -> DataFrame:
+    """shard and ``found``: what ``counted`` (pair, found) has for each of its ``pairs``, in their order.
+
+    Every shard gets a row.  A task puts one shard together at a time.
     """
-    key, kind = table.columns[0], table.schema[value].dataType.simpleString()
-    asked = shards.select("shard", F.posexplode_outer(keys).alias("place", key))
-    answers = asked.join(table, key, "left").groupBy("shard").agg(F.sort_array(F.collect_list(F.when(F.col("place").isNotNull(), F.struct("place", value)))).alias("a"))
-    return answers.select("shard", F.col(f"a.{value}").cast(f"array<{kind}>").alias(value))
+    asked = shards.select("shard", F.posexplode_outer("pairs").alias("place", "pair"))
+    answers = asked.join(counted, "pair", "left").select("shard", "place", "found")
+    return answers.repartition("shard").sortWithinPartitions("shard", "place").mapInArrow(_gathered, "shard long, found array<long>")
 
 
 def aligned(docs: DataFrame, load: Callable[[], tuple[Side, Side]]) -> DataFrame:
@@ -253,11 +273,11 @@ def aligned(docs: DataFrame, load: Callable[[], tuple[Side, Side]]) -> DataFrame
     """
     ids = docs.schema["doc_id"].dataType.simpleString()
     rows = f"struct<doc_id: {ids}, n_a: bigint, n_b: bigint, n_groups: bigint, n_links: bigint, groups_sha256: string>"
-    blocks = written(docs.select("doc_id", "text").mapInArrow(_blocks(load), f"shard long, rows array<{rows}>, starts array<int>, codes array<int>, counts array<int>, pairs array<long>, documents array<int>"), "token_alignment")
+    blocks = written(docs.select("doc_id", "text").mapInArrow(_blocks(load), f"shard long, rows array<{rows}>, starts array<int>, codes array<int>, counts array<int>, pairs array<long>, documents array<int>"), "token_alignment", rows_per_file=1)
     held = blocks.select(F.explode(F.arrays_zip("pairs", "documents")).alias("h")).groupBy(F.col("h.pairs").alias("pair")).agg(F.sum("h.documents").alias("n"))
     # An id has a row for each id of the other side at most.
     highest = F.max("n").over(Window.partitionBy(F.shiftright("pair", ID_BITS)))
     counted = written(held.select("pair", (2 * F.col("n") + (F.col("n") == highest).cast("long")).alias("found")), "token_alignment")
-    answers = _looked_up(blocks, "pairs", counted, "found")
+    answers = _looked_up(blocks, counted)
     summed = blocks.select("shard", "rows", "starts", "codes", "counts").join(answers, "shard").drop("shard")
     return summed.mapInArrow(_summed, f"doc_id {ids}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, n_best long, count_sum long")

@@ -13,6 +13,8 @@ from tokenizers import Tokenizer
 
 from event_tally.llm import token_alignment
 from event_tally.llm.queries import aligned_tokens, tokenisers
+from event_tally.llm.shingles import portions
+from event_tally.session import written
 
 
 def brute_force(rows: list[tuple]) -> dict:
@@ -69,6 +71,16 @@ def test_odd_rows_in_small_blocks(spark, monkeypatch):
     assert token_alignment.aligned(docs.limit(0), tokenisers).count() == 0
 
 
+def test_no_file_holds_two_blocks(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(token_alignment, "BLOCK_BYTES", 1)
+    monkeypatch.setattr(token_alignment, "portions", lambda texts: portions(texts, 1))
+    monkeypatch.setattr(token_alignment, "written", lambda *a, **b: kept.append(written(*a, **b)) or kept[-1])
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(12)], "doc_id long, text string").coalesce(1)
+    assert token_alignment.aligned(docs, tokenisers).count() == 12
+    assert len(kept[0].inputFiles()) == kept[0].count() == 12
+
+
 def test_products_of_incidence_matrices():
     rng = np.random.default_rng(2)
     left, right = (rng.random(size) < 0.3 for size in ((20, 30), (30, 25)))
