@@ -165,17 +165,18 @@ def _cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def without_repeats(documents: DataFrame) -> DataFrame:
     """Every row's doc_id, n_bytes, n_removed, n_spans and kept (binary): its text without bytes in windows that occurred before."""
     docs = written(documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text")), "passages")
+    # Tables and shuffles carry a place as its plain columns, once.
     place = F.struct(F.col("doc_id").isNull().alias("last_id"), "doc_id", "row", "start")
-    runs = written(_repeated_runs(docs).withColumn("place", place), "passages")
-    first = runs.groupBy("run").agg(F.min_by(F.struct("name", "last"), "place").alias("r"), F.min("place").alias("first"), F.count("*").alias("n"))
+    runs = written(_repeated_runs(docs), "passages")
+    first = runs.groupBy("run").agg(F.min_by(F.struct("name", "last"), place).alias("r"), F.min(place).alias("first"), F.count("*").alias("n"))
     first = written(first.select("run", "first", "n", "r.name", "r.last"), "passages")
-    later = runs.join(first.where("n > 1").select("run", "first"), "run").where("place > first").select("row", "start", "last")
+    later = runs.select("row", "doc_id", "start", "last", "run").join(first.where("n > 1").select("run", "first"), "run").where(place > F.col("first")).select("row", "start", "last")
     shared = first.groupBy("name").agg(F.count("*").alias("runs")).where("runs > 1").select("name")
     open_runs = first.join(shared, "name", "left_semi").select("first.row", "first.start", "last")
     ids = docs.schema["doc_id"].dataType.simpleString()
-    windows = written(_with_lists(docs, open_runs).mapInArrow(_window_names, f"row long, doc_id {ids}, start long, name long").withColumn("place", place), "passages")
-    earliest = windows.groupBy("name").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
-    again = windows.join(earliest, "name").where("place > first").select("row", "start", F.col("start").alias("last"))
+    windows = written(_with_lists(docs, open_runs).mapInArrow(_window_names, f"row long, doc_id {ids}, start long, name long"), "passages")
+    earliest = windows.groupBy("name").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    again = windows.join(earliest, "name").where(place > F.col("first")).select("row", "start", F.col("start").alias("last"))
     removed = written(_with_lists(docs, later.unionByName(again)), "passages")
     touched = in_bitmap(removed.select(F.col("row").alias("digest")))
     whole = docs.withColumn("maybe", touched(F.col("row")))
