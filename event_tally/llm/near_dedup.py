@@ -8,14 +8,13 @@ the probability of the weighted Jaccard similarity.  Only the points that can
 still be earliest are drawn, so long texts need little more than one each.
 
 Bands of registers put texts into buckets, and exact bag overlap decides: texts
-are linked from THRESHOLD on, and links join into classes over all bands.  The
-texts of a bucket meet in rounds, each in proportion to their number.  In a round
-every text of another class meets the bucket's representative, the one with the
-most company in all its buckets, as an original has more of it than its copies.
-It also meets its neighbours in the order of further registers, where the most
-similar texts of a bucket lie together; each round takes the registers from
-another place on.  Pairs whose registers rule out the threshold aren't read.  The
-rounds end with the first that links nothing.  Texts with equal bags form one node.
+are linked from THRESHOLD on, and links join into classes over all bands.  First
+every text of a bucket meets the bucket's representative, the one with the most
+company in all its buckets, as an original has more of it than its copies.  That
+joins most texts of a large bucket into one class.  Then all texts of a bucket that
+are still in different classes meet, however many they are: large buckets are cut
+into blocks, and each pair of blocks is a piece of work of its own.  Pairs whose
+registers rule out the threshold aren't read.  Texts with equal bags form one node.
 
 A null text is empty, and empty texts are copies of each other.
 """
@@ -37,10 +36,10 @@ from event_tally.session import written
 THRESHOLD = 0.8
 BANDS, ROWS = 16, 4
 REGISTERS = BANDS * ROWS
-#: How many registers of texts at the threshold agree, save one pair in some thousands.
-LEAST_AGREEING = 40
-#: How many neighbours before it a text meets in each order.
-NEIGHBOURS = 3
+#: How many registers of texts at the threshold agree, save one pair in some hundred thousands.
+LEAST_AGREEING = 36
+#: Texts in a block of a large bucket, and their bytes, at most on average.
+BLOCK, BLOCK_BYTES = 1000, 4_000_000
 
 
 def signatures(keys: np.ndarray, counts: np.ndarray, rows: int) -> np.ndarray:
@@ -117,43 +116,56 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0).filter(near), batch.column(1).filter(near)], ["a", "b"])
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Likely pairs of a text and those just before it, from sorted rows (band, key, class, registers)."""
+def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All links between different classes, from rows (cell, block, meets, key, class, sketch, text) in the order of cells."""
     kept = None
     for batch in batches:
-        band, key, group = (batch.column(i).to_numpy() for i in range(3))
-        rows = band, key, group, _bytes_of(batch.column(3))
+        rows = *(batch.column(i).to_numpy() for i in range(5)), _bytes_of(batch.column(5))
         new, rows = len(kept[0]) if kept else 0, [np.concatenate(p) for p in zip(kept, rows, strict=True)] if kept else rows
-        found = []
-        for back in range(1, NEIGHBOURS + 1):
-            at = np.arange(max(new, back), len(rows[0]))
-            at = at[(rows[0][at] == rows[0][at - back]) & (rows[2][at] != rows[2][at - back])]
-            at = at[(rows[3][at] == rows[3][at - back]).sum(axis=1) >= LEAST_AGREEING]
-            found.append((rows[1][at], rows[1][at - back]))
-        one, other = (np.concatenate(f) for f in zip(*found, strict=True))
+        texts = pa.concat_arrays([kept_texts, batch.column(6)]) if kept else batch.column(6)
+        cell, block, meets, key, group, sketch = rows
+        back, at, found = 1, np.arange(max(new, 1), len(cell)), [np.empty((2, 0), np.int64)]
+        while len(at := at[cell[at] == cell[at - back]]):
+            one = at[(block[at] == meets[at - back]) & (group[at] != group[at - back])]
+            one = one[(sketch[one] == sketch[one - back]).sum(axis=1) >= LEAST_AGREEING]
+            found.append(np.stack([one, one - back]))
+            back += 1
+            at = at[at >= back]
+        one, other = np.concatenate(found, axis=1)
+        near = shingles.similarities_within(texts, one, other) >= THRESHOLD
+        one, other = key[one[near]], key[other[near]]
         yield pa.RecordBatch.from_arrays([pa.array(np.maximum(one, other)), pa.array(np.minimum(one, other))], ["a", "b"])
-        kept = [r[-NEIGHBOURS:] for r in rows]
-
-
-def _apart(members: DataFrame) -> DataFrame:
-    """The members of buckets that have more than one class."""
-    mixed = members.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    return members.join(mixed.select("band"), "band", "left_semi")
+        last = np.searchsorted(cell, cell[-1]) if len(cell) else 0
+        kept, kept_texts = [r[last:].copy() for r in rows], texts.take(pa.array(np.arange(last, len(cell))))
 
 
 def _members(nodes: DataFrame) -> DataFrame:
-    """Band, key, class, company and registers of each node in each bucket that it shares.
-
-    Registers start behind those of the band.
-    """
-    members = nodes.select("key", F.posexplode("bands").alias("turn", "band"))
+    """Band, key, company and sketch of each node in each bucket that it shares."""
+    members = nodes.select("key", F.explode("bands").alias("band"))
     sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = members.join(sizes, "band")
     company = members.groupBy("key").agg(F.sum("size").alias("company"))
-    known = company.join(nodes.select("key", "sketch"), "key")
-    behind = (F.col("turn") + 1) * ROWS
-    turned = F.concat(F.substring("sketch", behind + 1, F.lit(REGISTERS)), F.substring("sketch", F.lit(1), behind))
-    return members.join(known, "key").select("band", "key", F.col("key").alias("class"), "company", turned.alias("registers"))
+    return members.select("band", "key").join(company.join(nodes.select("key", "sketch"), "key"), "key")
+
+
+def _in_cells(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The members of buckets with several classes, once for each block of their bucket, their own included.
+
+    The texts of two blocks, or of one, share a cell.
+    """
+    mixed = members.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    members = written(members.join(mixed.select("band"), "band", "left_semi").join(texts, "key"), "near_dedup")
+    sizes = members.groupBy("band").agg(F.ceil(F.greatest(F.count("*") / BLOCK, F.sum(F.octet_length("text")) / BLOCK_BYTES, F.lit(1))).alias("blocks"))
+    placed = members.join(sizes, "band").withColumn("block", F.pmod(F.xxhash64("key"), "blocks"))
+    placed = placed.withColumn("meets", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    cell = F.xxhash64("band", F.least("block", "meets"), F.greatest("block", "meets"))
+    return placed.select(cell.alias("cell"), "block", "meets", "key", "class", "sketch", "text")
+
+
+def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those pairs (a, b) whose texts are similar."""
+    one, other = (texts.select(F.col("key").alias(k), F.col("text").alias(t)) for k, t in (("a", "one"), ("b", "other")))
+    return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(_similar, "a long, b long")
 
 
 def _joined(nodes: DataFrame, texts: DataFrame) -> DataFrame:
@@ -162,23 +174,14 @@ def _joined(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     needed = members.select("key").distinct()
     wanted = in_bitmap(needed.select(F.col("key").alias("digest")))
     texts = written(texts.where(wanted(F.col("key"))).join(needed, "key", "left_semi").dropDuplicates(["key"]), "near_dedup")
-    met, joined, turn = None, None, 0
-    while True:
-        first = members.groupBy("band").agg(F.max(F.struct("company", "key", "class", "registers")).alias("r"))
-        led = members.join(first, "band").where(F.col("class") != F.col("r.class"))
-        led = led.select(F.greatest("key", "r.key").alias("a"), F.least("key", "r.key").alias("b"), "registers", F.col("r.registers").alias("other"))
-        further = F.substring("registers", F.lit(1 + turn * 2 * ROWS % REGISTERS), F.lit(REGISTERS))
-        beside = members.select("band", "key", "class", "registers").orderBy("band", further, "key").mapInArrow(_neighbours, "a long, b long")
-        pairs = led.mapInArrow(_likely, "a long, b long").unionByName(beside).distinct()
-        pairs = written(pairs if met is None else pairs.join(met, ["a", "b"], "left_anti"), "near_dedup")
-        both = pairs.join(texts.select(F.col("key").alias("a"), F.col("text").alias("one")), "a").join(texts.select(F.col("key").alias("b"), F.col("text").alias("other")), "b")
-        links = written(both.select("a", "b", "one", "other").mapInArrow(_similar, "a long, b long"), "near_dedup")
-        if links.isEmpty():
-            return links.select(F.col("a").alias("node"), F.col("b").alias("first")) if joined is None else joined
-        joined = smallest_members(links if joined is None else links.unionByName(joined.select(F.col("node").alias("a"), F.col("first").alias("b"))))
-        left = members.join(first.select("band", F.col("r.key").alias("key")), ["band", "key"], "left_anti").drop("class")
-        members = written(_apart(left.join(joined.withColumnRenamed("node", "key"), "key", "left").withColumn("class", F.coalesce("first", "key")).drop("first")), "near_dedup")
-        met, turn = pairs if met is None else met.unionByName(pairs), turn + 1
+    first = written(members.groupBy("band").agg(F.max(F.struct("company", "key", "sketch")).alias("r")).select("band", "r.key", "r.sketch"), "near_dedup")
+    led = members.join(first.select("band", F.col("key").alias("lead"), F.col("sketch").alias("other")), "band").where("key <> lead")
+    led = led.select(F.greatest("key", "lead").alias("a"), F.least("key", "lead").alias("b"), "sketch", "other")
+    joined = smallest_members(_linked(led.mapInArrow(_likely, "a long, b long").distinct(), texts))
+    left = members.join(first.select("band", "key"), ["band", "key"], "left_anti").join(joined.withColumnRenamed("node", "key"), "key", "left")
+    cells = _in_cells(left.select("band", "key", F.coalesce("first", "key").alias("class"), "sketch"), texts)
+    links = cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(_met, "a long, b long")
+    return smallest_members(links.unionByName(joined.select(F.col("node").alias("a"), F.col("first").alias("b"))))
 
 
 def near_classes(docs: DataFrame) -> DataFrame:

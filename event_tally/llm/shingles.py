@@ -15,6 +15,8 @@ import pyarrow as pa
 WORDS = 5
 #: Texts are taken together up to this many bytes, one text at least.
 BYTES_AT_ONCE = 400_000
+#: Bags that one text is compared with are taken together up to so many distinct shingles, one bag at least.
+ENTRIES_AT_ONCE = 500_000
 _BASE = 0xD6E8FEB86659FD93
 _FINGERPRINT = np.uint64((1 << 48) - 1)
 _BYTE_CODES = np.random.Generator(np.random.PCG64(20)).integers(1, 2**63, 256, np.uint64)
@@ -94,3 +96,28 @@ def similarities(one: pa.Array, other: pa.Array) -> np.ndarray:
             common = np.bincount((keys2 >> np.uint64(48)).astype(np.int64), shared, b - a)[c:d]
             out[a + c : a + d] = common / (sizes[c:d] + sizes2 - common)
     return out
+
+
+def similarities_within(texts: pa.Array, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Weighted Jaccard similarity of many pairs of rows of ``texts``; each text's bag is made once."""
+    used, place = np.unique(np.concatenate([one, other]), return_inverse=True)
+    if not len(used):
+        return np.empty(0)
+    made = [(bags(data, offsets), b - a) for a, b, data, offsets in portions(texts.take(pa.array(used)))]
+    counts, sizes = (np.concatenate([bag[i] for bag, _ in made]) for i in (1, 2))
+    ends = np.cumsum(np.concatenate([np.bincount((bag[0] >> np.uint64(48)).astype(np.int64), minlength=n) for bag, n in made]))
+    starts = np.concatenate([[0], ends[:-1]])
+    names, items = np.unique(np.concatenate([bag[0] & _FINGERPRINT for bag, _ in made]), return_inverse=True)
+    one, other = place[: len(one)], place[len(one) :]
+    order, weights, common = np.argsort(one, kind="stable"), np.zeros(len(names), np.int64), np.zeros(len(one), np.int64)
+    for pairs in np.split(order, np.flatnonzero(np.diff(one[order])) + 1):
+        own = slice(starts[one[pairs[0]]], ends[one[pairs[0]]])
+        weights[items[own]] = counts[own]
+        lengths = (ends - starts)[other[pairs]]
+        parts = np.cumsum(lengths) // ENTRIES_AT_ONCE
+        for some in np.split(np.arange(len(pairs)), np.flatnonzero(np.diff(parts)) + 1):
+            first = np.cumsum(lengths[some]) - lengths[some]
+            entries = np.arange(lengths[some].sum()) + np.repeat(starts[other[pairs[some]]] - first, lengths[some])
+            common[pairs[some]] = np.add.reduceat(np.minimum(weights[items[entries]], counts[entries]), first)
+        weights[items[own]] = 0
+    return common / (sizes[one] + sizes[other] - common)

@@ -43,6 +43,16 @@ def test_similarities_equal_brute_force():
     assert np.allclose(got, [jaccard(a, b) for a, b in pairs])
 
 
+def test_similarities_of_pairs_of_rows_equal_brute_force(monkeypatch):
+    texts = made_up_texts(random.Random(4))
+    monkeypatch.setattr(shingles, "BYTES_AT_ONCE", 2000)
+    monkeypatch.setattr(shingles, "ENTRIES_AT_ONCE", 300)
+    one, other = np.array([(i, j) for i in range(40) for j in range(40) if (i + j) % 3]).T
+    got = shingles.similarities_within(pa.array(texts, pa.string()), one, other)
+    assert np.allclose(got, [jaccard(texts[i], texts[j]) for i, j in zip(one, other, strict=True)])
+    assert not len(shingles.similarities_within(pa.array(texts), one[:0], other[:0]))
+
+
 def test_registers_agree_with_the_probability_of_the_similarity():
     texts = made_up_texts(random.Random(2))
     _, n, data, offsets = next(shingles.portions(pa.array(texts, pa.string())))
@@ -104,5 +114,30 @@ def test_copies_of_copies_equal_brute_force_components(spark):
     assert {r.doc_id: r.class_id for r in near_dedup.near_classes(docs).collect()} == dict(enumerate(first))
 
 
+def test_every_pair_in_a_crowd_of_related_texts_is_found(spark, monkeypatch):
+    """Made-up texts that are all somewhat alike, and forty pairs among them that are near-duplicates."""
+    monkeypatch.setattr(near_dedup, "BLOCK", 100)
+    rng = random.Random(7)
+    original = [f"w{rng.randrange(10**6)}" for _ in range(300)]
+
+    def edited(words: list[str], places: list[int]) -> list[str]:
+        words = words[:]
+        for at in places:
+            words[at] = f"edit{rng.randrange(10**9)}"
+        return words
+
+    texts = []
+    for i in range(400):
+        places = rng.sample(range(5, 295, 5), 6)
+        texts.append(edited(original, places))
+        if i < 40:
+            texts.append(edited(texts[-1], places))
+    rng.shuffle(texts)
+    texts = [" ".join(t) for t in texts]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sizes = Counter(r.class_size for r in near_dedup.near_classes(docs).collect())
+    assert sizes == {1: 360, 2: 80}
+
+
 def test_no_documents(spark):
     assert near_dedup.near_classes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
