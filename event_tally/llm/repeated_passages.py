@@ -9,8 +9,8 @@ Equal windows have equal holders at equal distances.
 1. Holders' names are counted; a window with a unique holder is unique.
 2. The windows of one holder overlap.  Such runs are ranked as a whole: a run that
    occurred before goes entirely.
-3. First runs that share a holder's name with other runs are ranked window by
-   window, by pairs of names HALF bytes apart.
+3. First runs that share a holder's name with other runs meet there with their
+   bytes, and are ranked window by window, by pairs of names HALF bytes apart.
 
 All three compare whole names on the executors; what leaves a task grows with
 the text and never with the square of a group.  Names have 64 bits.  Earlier
@@ -25,7 +25,8 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from event_tally.llm.exact_dedup import in_bitmap
@@ -125,22 +126,53 @@ def _repeated_runs(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(found, f"row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, start long, last long, name long, run long")
 
 
-def _window_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The name of each window of the listed runs."""
+def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each listed run with the bytes that its windows cover."""
     for batch in batches:
         texts = batch.column(2).cast(pa.large_binary())
-        for i, runs in enumerate(batch.column(3).to_pylist()):
-            names = _half_names(np.frombuffer(texts[i].as_py(), np.uint8))
-            at = np.concatenate([np.arange(r["start"], r["last"] + 1) for r in runs])
-            pair = mixed(names[at] * np.uint64(0x9E3779B97F4A7C15) ^ names[at + HALF], HALF)
-            yield pa.RecordBatch.from_arrays([pa.repeat(batch.column(0)[i], len(at)), pa.repeat(batch.column(1)[i], len(at)), pa.array(at), pa.array(pair.view(np.int64))], ["row", "doc_id", "start", "name"])
+        runs = [(i, r["start"], r["name"], t[r["start"] : r["last"] + WINDOW]) for i, parts in enumerate(batch.column(3).to_pylist()) for t in [texts[i].as_py()] for r in parts]
+        text, start, name, data = zip(*runs, strict=True) if runs else [()] * 4
+        text = pa.array(text, pa.int64())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(name, pa.int64()), batch.column(0).take(text), batch.column(1).take(text), pa.array(start, pa.int64()), pa.array(data, pa.binary())], ["name", "row", "doc_id", "start", "data"]
+        )
 
 
-def _with_lists(docs: DataFrame, parts: DataFrame) -> DataFrame:
-    """The texts that have rows in ``parts`` (row, start, last), with the list of these."""
-    lists = written(parts.groupBy("row").agg(F.collect_list(F.struct("start", "last")).alias("parts")), "passages")
-    maybe = in_bitmap(lists.select(F.col("row").alias("digest")))
-    return docs.where(maybe(F.col("row"))).join(lists, "row").select("row", "doc_id", "text", "parts")
+def _met_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Windows that occurred before, neighbours together, from runs (name, row, start, data) in the order of names and places.
+
+    Equal windows have equal holders, so only windows of the last holder's name are kept from batch to batch.
+    """
+    holder, known = None, np.empty(0, np.uint64)
+    for batch in batches:
+        if not len(batch):
+            continue
+        name, row, start = (batch.column(i).to_numpy() for i in range(3))
+        data = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint8)
+        sizes = pc.binary_length(batch.column(3)).to_numpy().astype(np.int64)
+        names, many, offsets = _half_names(data), sizes - WINDOW + 1, np.cumsum(sizes) - sizes
+        run = np.repeat(np.arange(len(many)), many)
+        at = np.arange(len(run)) - np.repeat(np.cumsum(many) - many, many)
+        window = mixed(names[offsets[run] + at] * np.uint64(0x9E3779B97F4A7C15) ^ names[offsets[run] + at + HALF], HALF)
+        again = np.ones(len(window), bool)
+        again[np.unique(window, return_index=True)[1]] = False
+        if name[0] == holder:
+            again |= np.isin(window, known)
+        own = window[name[run] == name[-1]]
+        holder, known = name[-1], np.unique(np.concatenate([known, own]) if name[-1] == holder else own)
+        found = np.flatnonzero(again)
+        new = np.flatnonzero(np.concatenate([[True], (np.diff(found) > 1) | (np.diff(run[found]) > 0)])) if len(found) else found
+        first, last = found[new], found[np.append(new[1:], len(found)) - 1] if len(found) else found
+        yield pa.RecordBatch.from_arrays([pa.array(row[run[first]]), pa.array(start[run[first]] + at[first]), pa.array(start[run[last]] + at[last])], ["row", "start", "last"])
+
+
+def _with_lists(docs: DataFrame, parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The texts that may have rows in ``parts``, with the list of these or null, and all other texts."""
+    lists = written(parts.groupBy("row").agg(F.collect_list(F.struct(*(c for c in parts.columns if c != "row"))).alias("parts")), "passages")
+    marked = docs.withColumn("maybe", in_bitmap(lists.select(F.col("row").alias("digest")))(F.col("row")))
+    none = F.lit(None).cast(lists.schema["parts"].dataType).alias("parts")
+    columns = "row", "doc_id", "text"
+    return marked.where("maybe").join(lists, "row", "left").select(*columns, "parts"), marked.where("NOT maybe").select(*columns, none)
 
 
 def _cut(text: str | None, parts: list | None) -> tuple[int, int, int, bytes]:
@@ -165,22 +197,15 @@ def _cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def without_repeats(documents: DataFrame) -> DataFrame:
     """Every row's doc_id, n_bytes, n_removed, n_spans and kept (binary): its text without bytes in windows that occurred before."""
     docs = written(documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text")), "passages")
-    # Tables and shuffles carry a place as its plain columns, once.
-    place = F.struct(F.col("doc_id").isNull().alias("last_id"), "doc_id", "row", "start")
-    runs = written(_repeated_runs(docs), "passages")
-    first = runs.groupBy("run").agg(F.min_by(F.struct("name", "last"), place).alias("r"), F.min(place).alias("first"), F.count("*").alias("n"))
-    first = written(first.select("run", "first", "n", "r.name", "r.last"), "passages")
-    later = runs.select("row", "doc_id", "start", "last", "run").join(first.where("n > 1").select("run", "first"), "run").where(place > F.col("first")).select("row", "start", "last")
-    shared = first.groupBy("name").agg(F.count("*").alias("runs")).where("runs > 1").select("name")
-    open_runs = first.join(shared, "name", "left_semi").select("first.row", "first.start", "last")
+    place = F.col("doc_id").isNull(), "doc_id", "row", "start"
+    turn = F.row_number().over(Window.partitionBy("run").orderBy(*place))
+    runs = written(_repeated_runs(docs).select("row", "start", "last", "name", (turn > 1).alias("later")), "passages")
+    sharing = F.count("*").over(Window.partitionBy("name"))
+    open_runs = runs.where("NOT later").withColumn("runs", sharing).where("runs > 1").select("row", "start", "last", "name")
     ids = docs.schema["doc_id"].dataType.simpleString()
-    windows = written(_with_lists(docs, open_runs).mapInArrow(_window_names, f"row long, doc_id {ids}, start long, name long"), "passages")
-    earliest = windows.groupBy("name").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    again = windows.join(earliest, "name").where(place > F.col("first")).select("row", "start", F.col("start").alias("last"))
-    removed = written(_with_lists(docs, later.unionByName(again)), "passages")
-    touched = in_bitmap(removed.select(F.col("row").alias("digest")))
-    whole = docs.withColumn("maybe", touched(F.col("row")))
-    none = F.lit(None).cast(removed.schema["parts"].dataType)
-    rest = whole.where("NOT maybe").unionByName(whole.where("maybe").join(removed.select("row"), "row", "left_anti"))
-    every = removed.select("doc_id", "text", "parts").unionByName(rest.select("doc_id", "text", none.alias("parts")))
+    contexts = _with_lists(docs, open_runs)[0].where("parts IS NOT NULL").mapInArrow(_contexts, f"name long, row long, doc_id {ids}, start long, data binary")
+    ordered = contexts.repartition("name").sortWithinPartitions("name", *place).select("name", "row", "start", "data")
+    again = ordered.mapInArrow(_met_before, "row long, start long, last long")
+    cut, whole = _with_lists(docs, runs.where("later").select("row", "start", "last").unionByName(again))
+    every = cut.unionByName(whole).select("doc_id", "text", "parts")
     return every.mapInArrow(_cut_all, f"doc_id {ids}, n_bytes long, n_removed long, n_spans long, kept binary")
