@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
+import corpus_pipeline
 from event_tally.llm import near_dedup, shingles
 
 
@@ -137,6 +138,7 @@ def test_every_pair_in_a_crowd_of_related_texts_is_found(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     sizes = Counter(r.class_size for r in near_dedup.near_classes(docs).collect())
     assert sizes == {1: 360, 2: 80}
+    assert corpus_pipeline.without_near_copies(spark, docs, "").count() == 400
 
 
 def test_no_documents(spark):
