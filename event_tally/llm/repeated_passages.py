@@ -101,8 +101,23 @@ def _frequent(docs: DataFrame) -> np.ndarray:
     return table
 
 
+def _firsts(rows: pa.Array, ids: pa.Array, text: np.ndarray, run: np.ndarray) -> np.ndarray:
+    """Whether a run is the earliest of its name among these, which are in the order of their texts and starts."""
+    order = pc.sort_indices(pa.table({"id": ids, "row": rows}), sort_keys=[("id", "ascending"), ("row", "ascending")]).to_numpy()
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    earliest = np.argsort(rank[text], kind="stable")
+    first = np.zeros(len(run), bool)
+    first[earliest[np.unique(run[earliest], return_index=True)[1]]] = True
+    return first
+
+
 def _repeated_runs(docs: DataFrame) -> DataFrame:
-    """Runs whose holder's name may occur elsewhere: row, doc_id, start, last, name and run (the name of all its bytes)."""
+    """Runs whose holder's name may occur elsewhere: row, doc_id, start, last, name and run (the name of all its bytes).
+
+    ``again`` is the row if an earlier text or start nearby has the same run, else
+    null.  Such runs need not meet the others of their name.
+    """
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent(docs))
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,12 +133,15 @@ def _repeated_runs(docs: DataFrame) -> DataFrame:
                 for e in ends:
                     run = mixed(run * np.uint64(0xD6E8FEB86659FD93) ^ e, 3)
                 text = np.searchsorted(offsets, start, "right") - 1
+                rows, ids = batch.column(0)[a:b], batch.column(1)[a:b]
+                again = pa.array(~_firsts(rows, ids, text, run))
+                rows = rows.take(pa.array(text))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[a:b].take(pa.array(text)), batch.column(1)[a:b].take(pa.array(text)), pa.array(start - offsets[text]), pa.array(last - offsets[text]), pa.array(name.view(np.int64)), pa.array(run.view(np.int64))],
-                    ["row", "doc_id", "start", "last", "name", "run"],
+                    [rows, ids.take(pa.array(text)), pa.array(start - offsets[text]), pa.array(last - offsets[text]), pa.array(name.view(np.int64)), pa.array(run.view(np.int64)), pc.if_else(again, rows, None)],
+                    ["row", "doc_id", "start", "last", "name", "run", "again"],
                 )
 
-    return docs.mapInArrow(found, f"row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, start long, last long, name long, run long")
+    return docs.mapInArrow(found, f"row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, start long, last long, name long, run long, again long")
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,8 +216,9 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     """Every row's doc_id, n_bytes, n_removed, n_spans and kept (binary): its text without bytes in windows that occurred before."""
     docs = written(documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text")), "passages")
     place = F.col("doc_id").isNull(), "doc_id", "row", "start"
-    turn = F.row_number().over(Window.partitionBy("run").orderBy(*place))
-    runs = written(_repeated_runs(docs).select("row", "start", "last", "name", (turn > 1).alias("later")), "passages")
+    # A very common run spreads over tasks: only its first in each portion of texts shares a group.
+    turn = F.row_number().over(Window.partitionBy("run", "again").orderBy(*place))
+    runs = written(_repeated_runs(docs).select("row", "start", "last", "name", (F.col("again").isNotNull() | (turn > 1)).alias("later")), "passages")
     sharing = F.count("*").over(Window.partitionBy("name"))
     open_runs = runs.where("NOT later").withColumn("runs", sharing).where("runs > 1").select("row", "start", "last", "name")
     ids = docs.schema["doc_id"].dataType.simpleString()

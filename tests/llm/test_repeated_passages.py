@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from event_tally.llm.repeated_passages import without_repeats
+from pyspark.sql import functions as F
+
+from event_tally.llm.repeated_passages import _repeated_runs, without_repeats
 
 
 def brute_force(texts: list[bytes], width: int = 100) -> list[tuple]:
@@ -38,3 +40,11 @@ def test_repeated_rows_and_no_documents(spark):
     docs = spark.createDataFrame([(5, "long enough " * 20), (5, "long enough " * 20), (None, "long enough " * 20)], "doc_id long, text string")
     assert sorted(r.n_removed for r in without_repeats(docs).collect())[1:] == [240, 240]
     assert without_repeats(docs.limit(0)).count() == 0
+
+
+def test_a_very_common_run_does_not_meet_in_one_group(spark):
+    docs = spark.range(2000, numPartitions=2).select(F.col("id").alias("row"), (-F.col("id")).alias("doc_id"), F.lit("a common line, " * 10).alias("text"))
+    groups = _repeated_runs(docs).groupBy("run", "again").count()
+    assert groups.agg(F.max("count")).first()[0] < 100
+    cut = {r.doc_id: r.n_removed for r in without_repeats(docs.drop("row")).collect()}
+    assert [i for i, n in cut.items() if n < 150] == [-1999]
