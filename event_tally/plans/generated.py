@@ -20,13 +20,13 @@ def synthetic_events(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_S
     return generate(read_table(spark, tables_dir, "producer_configs"), seed)
 
 
-def encode_generated(events: DataFrame) -> DataFrame:
-    """Generated events framed as ``keyed-events`` records."""
+def encode_generated(events: DataFrame, *kept: str) -> DataFrame:
+    """Generated events framed as ``keyed-events`` records, with the ``kept`` columns before them."""
     ms = events.withColumn("_event_ms", F.unix_millis("event_time"))
     return ms.select(
-        "producer_id", "seq",
+        *(kept or ("producer_id", "seq")),
         framed(INPUT_KEY_SCHEMA_ID, [avro_string("name")]).alias("key"),
-        framed(INPUT_VALUE_SCHEMA_ID, [varint("value", 32), varint("_event_ms", 64)]).alias("value"),
+        framed(INPUT_VALUE_SCHEMA_ID, [varint("value"), varint("_event_ms")]).alias("value"),
     )
 
 

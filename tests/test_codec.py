@@ -72,6 +72,13 @@ def test_encoded_totals_decode_back(spark, small_tables):
     assert sorted(map(tuple, dec.select(cols).collect())) == sorted(map(tuple, upd.select(cols).collect()))
 
 
+def test_key_and_value_are_each_decoded_once_for_whole_batches(spark, small_tables):
+    reg, _ = _registry(spark, small_tables)
+    decoded = codec.decode_input_records(read_table(spark, small_tables, "topic_records"), reg)
+    plan = decoded.where("status = 'ok' AND name <> 'None' AND value_int > 3")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 2
+
+
 def test_odd_names_keep_their_exact_bytes(spark, small_tables):
     reg, _ = _registry(spark, small_tables)
     names = ["", " None", "é", "é", "\U0001f600", "x" * 5000, "tab\tname"]
