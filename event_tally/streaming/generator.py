@@ -106,10 +106,7 @@ class GeneratorStream:
                                 F.expr(f"unix_seconds(event_time) div {ORDER_BLOCK_S}"), {"place": F.lit(1)})
         with_offset = placed.withColumn(
             "offset", F.lit(batch_id * OFFSETS_PER_BATCH).cast("bigint") + F.col("place") - 1)
-        framed = encode_generated(with_offset.select("producer_id", "seq", "name", "value", "event_time"))
-        return with_offset.select("producer_id", "seq", "partition", "offset", "event_time").join(
-            framed, ["producer_id", "seq"]
-        ).select(
+        return encode_generated(with_offset, "partition", "offset", "event_time").select(
             F.lit("keyed-events").alias("topic"), "partition", "offset", "key", "value",
             F.col("event_time").alias("broker_time"), F.lit(0).alias("timestamp_type"),
         )

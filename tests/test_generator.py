@@ -66,3 +66,9 @@ def test_topic_offsets_follow_event_time_without_gaps(spark, tmp_path):
             assert other.offset == one.offset + 1 and other.broker_time >= one.broker_time
         else:
             assert other.offset == 0
+
+
+def test_topic_records_are_framed_where_they_are_numbered(spark, tmp_path):
+    stream = GeneratorStream(spark, configs(spark), str(tmp_path / "out"))
+    plan = stream._topic_records(synthetic_events(configs(spark)).localCheckpoint(), 0)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1
