@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding with recursive DuckDB queries.
 
 Spark deals out the documents.  Inside a task each text is split by the
-vocabulary's pattern, and every new distinct word goes through one recursive
+vocabulary's pattern, and every new distinct word goes through a recursive
 query: rows ``(word, position, token)`` join the merge table, each word's
 leftmost pair of minimum rank is contracted, and a word leaves the recursion
 when no pair is left.  An ordered aggregation then gives the word's ids.  A
@@ -16,22 +16,27 @@ from __future__ import annotations
 import base64
 import heapq
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
-from itertools import islice
+from itertools import pairwise
+from threading import Timer
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
 #: How texts are cut into words before merging; the commonest kind comes first.
 SPLIT_PATTERN = r""" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: A task splits this many characters of text at a time, to bound its memory.
-CHARS_AT_ONCE = 2_000_000
+#: A task splits this many bytes of text at a time, and encodes so many new words, to bound its memory.
+BYTES_AT_ONCE, WORDS_AT_ONCE = 1_000_000, 20_000
 #: Distinct words a worker remembers; beyond that it forgets the half that came last, as common words come early.
 WORDS_KEPT = 900_000
+#: A worker without texts for so many seconds gives its tables back, as it may go on with other work.
+IDLE_SECONDS = 2
 #: One contraction per step makes a word's cost quadratic; longer ones use a heap.
 LONGEST_IN_SQL = 400
 
@@ -51,6 +56,8 @@ WITH RECURSIVE step(word, pos, token, done) AS (
 SELECT word, list(token ORDER BY pos) AS ids FROM step WHERE done GROUP BY word
 """
 
+KNOWN_SQL = "SELECT number, ids FROM asked JOIN known USING (word)"
+
 DECODE_SQL = """
 SELECT row, string_agg(piece, '' ORDER BY pos) AS bytes
 FROM tokens JOIN vocabulary USING (token) GROUP BY row
@@ -70,8 +77,9 @@ class Coder:
         self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
         self.byte_tokens = np.array([self.ranks[bytes([i])] for i in range(256)], np.int32)
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.words: dict[str, bytes] = {}
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+        self.db.execute("CREATE TABLE known (word VARCHAR, ids INTEGER[])")
+        self.n_known = 0
         merges = [
             (self.ranks[t[:i]], self.ranks[t[i:]], rank)
             for t, rank in self.ranks.items()
@@ -88,34 +96,50 @@ class Coder:
         self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
         self.db.unregister("given")
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode ``words`` and remember their ids."""
+    def _learn(self, words: list[str]) -> dict[str, bytes]:
+        """Encode ``words``, which aren't tokens themselves, and remember their ids."""
         raw = [w.encode() for w in words]
-        tokens = [
-            np.array([self.ranks[b]], np.int32) if b in self.ranks
-            else self.byte_tokens[np.frombuffer(b, np.uint8)] if len(b) <= LONGEST_IN_SQL
-            else np.array(self._contract_long(b), np.int32)
-            for b in raw
-        ]
-        sizes = np.array([*map(len, tokens)])
-        done = np.array([len(b) > LONGEST_IN_SQL for b in raw])
-        long = {int(i): tokens[i] for i in np.flatnonzero(done)}
+        short = [i for i, b in enumerate(raw) if len(b) <= LONGEST_IN_SQL]
+        learned = {words[i]: np.array(self._contract_long(b), "<u4").tobytes() for i, b in enumerate(raw) if len(b) > LONGEST_IN_SQL}
+        if not short:
+            return learned
+        sizes = np.array([len(raw[i]) for i in short])
         ends = np.cumsum(sizes)
-        rows = pa.table({
-            "word": np.repeat(np.arange(len(words), dtype=np.int32), sizes),
+        self.db.register("start", pa.table({
+            "word": np.repeat(np.arange(len(short), dtype=np.int32), sizes),
             "pos": (np.arange(ends[-1]) - np.repeat(ends - sizes, sizes)).astype(np.int32),
-            "token": np.concatenate(tokens),
-        })
-        if long:
-            rows = rows.filter(pa.array(~np.repeat(done, sizes)))
-            self.words |= {words[i]: ids.tobytes() for i, ids in long.items()}
-        self.db.register("start", rows)
-        found = self.db.sql(ENCODE_SQL).to_arrow_table().combine_chunks()
-        if found.num_rows:
-            ids = found["ids"].chunk(0)
-            at, flat = ids.offsets.to_numpy() * 4, ids.values.to_numpy().astype("<u4").tobytes()
-            for i, a, b in zip(found["word"].to_pylist(), at[:-1].tolist(), at[1:].tolist(), strict=True):
-                self.words[words[i]] = flat[a:b]
+            "token": self.byte_tokens[np.frombuffer(b"".join([raw[i] for i in short]), np.uint8)],
+        }))
+        found = self.db.sql(ENCODE_SQL).to_arrow_table()
+        self.db.unregister("start")
+        texts = [words[short[i]] for i in found["word"].to_pylist()]
+        if self.n_known > WORDS_KEPT:
+            self.db.execute(f"CREATE OR REPLACE TABLE known AS SELECT * FROM known LIMIT {WORDS_KEPT // 2}")
+            self.n_known = WORDS_KEPT // 2
+        self.db.register("learned", pa.table({"word": pa.array(texts, pa.string()), "ids": found["ids"]}))
+        self.db.execute("INSERT INTO known SELECT word, ids FROM learned")
+        self.db.unregister("learned")
+        self.n_known += len(texts)
+        return learned | dict(zip(texts, _packed(found["ids"]), strict=True))
+
+    def _ids_of(self, words: set[str]) -> dict[str, bytes]:
+        """The ids of each word, from the vocabulary, from memory or by encoding it."""
+        ids, asked = {}, []
+        for w in words:
+            if (token := self.ranks.get(w.encode())) is None:
+                asked.append(w)
+            else:
+                ids[w] = token.to_bytes(4, "little")
+        self.db.register("given", pa.table({"number": np.arange(len(asked)), "word": pa.array(asked, pa.string())}))
+        # As a table its size is known, so the smaller side of the join is held in memory.
+        self.db.execute("CREATE OR REPLACE TEMP TABLE asked AS SELECT * FROM given")
+        self.db.unregister("given")
+        found = self.db.sql(KNOWN_SQL).to_arrow_table()
+        ids |= zip([asked[i] for i in found["number"].to_pylist()], _packed(found["ids"]), strict=True)
+        new = [w for w in asked if w not in ids]
+        for i in range(0, len(new), WORDS_AT_ONCE):
+            ids |= self._learn(new[i : i + WORDS_AT_ONCE])
+        return ids
 
     def _contract_long(self, word: bytes) -> list[int]:
         """The same contraction for one very long word, with a heap of its pairs."""
@@ -147,12 +171,9 @@ class Coder:
 
     def code(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, little-endian, 4 bytes each."""
-        if len(self.words) > WORDS_KEPT:
-            self.words = dict(islice(self.words.items(), WORDS_KEPT // 2))
         split = [self.split(t) for t in texts]
-        if new := [w for w in {w for words in split for w in words} if w not in self.words]:
-            self._learn(new)
-        return [b"".join([self.words[w] for w in words]) for words in split]
+        ids = self._ids_of({w for words in split for w in words})
+        return [b"".join([ids[w] for w in words]) for words in split]
 
     def decode(self, ids: list[np.ndarray]) -> list[bytes]:
         """The bytes of each row of ids."""
@@ -162,22 +183,47 @@ class Coder:
         out = [b""] * len(ids)
         for row, text in self.db.sql(DECODE_SQL).fetchall():
             out[row] = text.encode("latin-1")
+        self.db.unregister("tokens")
         return out
 
 
-@lru_cache(maxsize=1)
-def _coder(ranks: bytes) -> Coder:
-    return Coder(ranks)
+def _packed(ids: pa.ChunkedArray) -> list[bytes]:
+    """Each row's list of ids as little-endian unsigned 32-bit integers."""
+    out = []
+    for chunk in ids.chunks:
+        flat, ends = chunk.values.to_numpy().astype("<u4").tobytes(), (chunk.offsets.to_numpy() * 4).tolist()
+        out += [flat[a:b] for a, b in pairwise(ends)]
+    return out
+
+
+_coder = lru_cache(maxsize=1)(Coder)
+
+
+@contextmanager
+def _coding(ranks: bytes) -> Iterator[Coder]:
+    """The worker's coder, which stays for the tasks that follow at once."""
+    for waiting in _idle:
+        waiting.cancel()
+    _idle.clear()
+    try:
+        yield _coder(ranks)
+    finally:
+        _idle.append(timer := Timer(IDLE_SECONDS, _coder.cache_clear))
+        timer.daemon = True
+        timer.start()
+
+
+_idle: list[Timer] = []
 
 
-def _portions(texts: list[str]) -> Iterator[tuple[int, int]]:
-    """Row ranges of about CHARS_AT_ONCE characters, one row at least."""
+def _portions(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Row ranges of about BYTES_AT_ONCE bytes, one row at least."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     start = size = 0
-    for i, text in enumerate(texts):
-        size += len(text)
-        if size >= CHARS_AT_ONCE or i == len(texts) - 1:
-            yield start, i + 1
-            start, size = i + 1, 0
+    while start < len(texts):
+        end = max(start + 1, int(np.searchsorted(ends, size + BYTES_AT_ONCE, "right")))
+        yield start, end
+        start, size = end, ends[end - 1]
 
 
 def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -189,13 +235,12 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(ranks.value)
-        for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            for a, b in _portions(texts):
-                ids = coder.code(texts[a:b])
-                decoded = coder.decode([np.frombuffer(x, "<u4") for x in ids])
-                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"])
+        with _coding(ranks.value) as coder:
+            for batch in batches:
+                for a, b in _portions(batch.column(1)):
+                    ids = coder.code([t or "" for t in batch.column(1)[a:b].to_pylist()])
+                    decoded = coder.decode([np.frombuffer(x, "<u4") for x in ids])
+                    yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"])
 
     return docs.select("doc_id", "text").mapInArrow(encoded, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary, decoded binary")
 
@@ -205,11 +250,11 @@ def decode(tokens: DataFrame, ranks_path: str) -> DataFrame:
     ranks = tokens.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(ranks.value)
-        for batch in batches:
-            for a in range(0, batch.num_rows, 200):
-                part = batch.slice(a, 200)
-                texts = coder.decode([np.frombuffer(x or b"", "<u4") for x in part.column(1).to_pylist()])
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(texts, pa.binary())], ["doc_id", "decoded"])
+        with _coding(ranks.value) as coder:
+            for batch in batches:
+                for a in range(0, batch.num_rows, 200):
+                    part = batch.slice(a, 200)
+                    texts = coder.decode([np.frombuffer(x or b"", "<u4") for x in part.column(1).to_pylist()])
+                    yield pa.RecordBatch.from_arrays([part.column(0), pa.array(texts, pa.binary())], ["doc_id", "decoded"])
 
     return tokens.select("doc_id", "ids").mapInArrow(decoded, f"doc_id {tokens.schema['doc_id'].dataType.simpleString()}, decoded binary")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import random
+import time
 
 import numpy as np
 import tiktoken
@@ -44,3 +45,23 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark):
 def test_no_documents_give_no_rows(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert bpe.encode(empty, RANKS).count() == 0
+
+
+def test_ids_stay_the_same_when_words_are_forgotten(monkeypatch):
+    monkeypatch.setattr(bpe, "WORDS_KEPT", 60)
+    monkeypatch.setattr(bpe, "WORDS_AT_ONCE", 25)
+    coder, own, texts = bpe.Coder(bpe.read_ranks(RANKS)), library_encoding(), [t or "" for t in odd_texts()]
+    for _ in range(2):
+        for i in range(0, len(texts), 40):
+            some = texts[i : i + 40]
+            assert [np.frombuffer(x, "<u4").tolist() for x in coder.code(some)] == [own.encode_ordinary(t) for t in some]
+
+
+def test_a_worker_without_texts_gives_its_tables_back(monkeypatch):
+    monkeypatch.setattr(bpe, "IDLE_SECONDS", 0.2)
+    for _ in range(2):
+        with bpe._coding(bpe.read_ranks(RANKS)) as coder:
+            time.sleep(0.4)
+            assert coder.code(["text"]) and bpe._coder.cache_info().currsize == 1
+    time.sleep(1)
+    assert bpe._coder.cache_info().currsize == 0
