@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +41,8 @@ REGISTERS = BANDS * ROWS
 LEAST_AGREEING = 36
 #: Texts in a block of a large bucket, and their bytes, at most on average.
 BLOCK, BLOCK_BYTES = 1000, 4_000_000
+#: Cells are compared together up to about this many bytes of text, one cell at least.
+CELLS_BYTES = 1_000_000
 
 
 def signatures(keys: np.ndarray, counts: np.ndarray, rows: int) -> np.ndarray:
@@ -116,6 +119,16 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0).filter(near), batch.column(1).filter(near)], ["a", "b"])
 
 
+def _near_in_cells(texts: pa.Array, cell: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Whether each pair of rows of one cell is similar; holds the bags of few cells at once."""
+    before = np.concatenate([[0], np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)])
+    part = before[np.searchsorted(cell, cell[one])] // CELLS_BYTES
+    order, near = np.argsort(part, kind="stable"), np.zeros(len(one), bool)
+    for pairs in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+        near[pairs] = shingles.similarities_within(texts, one[pairs], other[pairs]) >= THRESHOLD
+    return near
+
+
 def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All links between different classes, from rows (cell, block, meets, key, class, sketch, text) in the order of cells."""
     kept = None
@@ -132,7 +145,7 @@ def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             back += 1
             at = at[at >= back]
         one, other = np.concatenate(found, axis=1)
-        near = shingles.similarities_within(texts, one, other) >= THRESHOLD
+        near = _near_in_cells(texts, cell, one, other)
         one, other = key[one[near]], key[other[near]]
         yield pa.RecordBatch.from_arrays([pa.array(np.maximum(one, other)), pa.array(np.minimum(one, other))], ["a", "b"])
         last = np.searchsorted(cell, cell[-1]) if len(cell) else 0

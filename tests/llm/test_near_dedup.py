@@ -143,3 +143,18 @@ def test_every_pair_in_a_crowd_of_related_texts_is_found(spark, monkeypatch):
 
 def test_no_documents(spark):
     assert near_dedup.near_classes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_bags_of_few_cells_are_held_at_once(monkeypatch):
+    """Pairs of 60 cells with made-up texts, each cell's texts apart from the others'."""
+    rng, read = random.Random(5), []
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(500)]
+    texts = [" ".join(rng.choices(words, k=400)) for _ in range(60)]
+    rows = pa.array([t + end for t in texts for end in ("", " end", " " + t)])
+    cell, one = np.repeat(np.arange(60), 3), np.arange(0, 180, 3)
+    pairs = np.concatenate([one, one]), np.concatenate([one + 1, one + 2])
+    compare = near_dedup.shingles.similarities_within
+    monkeypatch.setattr(near_dedup, "CELLS_BYTES", 50_000)
+    monkeypatch.setattr(near_dedup.shingles, "similarities_within", lambda t, a, b: read.append(len({*a, *b})) or compare(t, a, b))
+    assert near_dedup._near_in_cells(rows, cell, *pairs).tolist() == [True] * 60 + [False] * 60
+    assert sum(read) == 180 and max(read) < 30
