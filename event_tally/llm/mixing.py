@@ -29,11 +29,9 @@ from pyspark.sql import functions as F
 from event_tally.llm.quality import WHITE, WHITE_CHARS
 from event_tally.session import written
 
-#: Most labelled documents that the classifier is fitted on, those with the smallest hashes of their ids.
-LABELLED_ROWS = 10_000
-#: Words that speak for a domain: most of them, and in how many labelled documents each is at least.
+#: A word that speaks for a domain is in so many of its labelled documents at least, and in such a share of them.
 #: A domain has at least as many labelled documents itself.
-DOMAIN_WORDS, LEAST_DOCUMENTS = 60, 8
+LEAST_DOCUMENTS, LEAST_SHARE = 8, 0.001
 STEPS, TOLERANCE = 50, 1e-4
 #: The power to which posteriors are raised before they are scaled to 1 again.
 SHARPNESS = 2.0
@@ -67,6 +65,11 @@ def _numbers(values: Iterable[float]) -> Column:
     return F.array(*(F.lit(float(v)) for v in values))
 
 
+def _among(words: str, known: list[str]) -> Column:
+    """Those ``words`` that are known; a long list of known words is a hash set that is built once."""
+    return F.filter(words, lambda w: w.isin(known))
+
+
 def _cells(docs: DataFrame, words: dict[str, list[str]]) -> DataFrame:
     """Each row of ``docs`` (as the struct ``row``) with its tokens (_n) and binned measures (_cell)."""
     docs = docs.select(F.struct("*").alias("row"))
@@ -75,7 +78,7 @@ def _cells(docs: DataFrame, words: dict[str, list[str]]) -> DataFrame:
     # A text of white space only leaves one empty word, which isn't counted.
     listed = docs.withColumn("_words", F.split(F.btrim(F.lower(text), F.lit(WHITE_CHARS)), WHITE + "+"))
     listed = listed.withColumn("_distinct", F.array_distinct("_words")).withColumn("_n", F.when(F.get("_words", F.lit(0)) == "", 0).otherwise(F.size("_words")).cast("long"))
-    listed = listed.withColumn("_listed", F.array_intersect("_distinct", F.array(*map(F.lit, sorted({w for known in words.values() for w in known}))).cast("array<string>")))
+    listed = listed.withColumn("_listed", _among("_distinct", sorted({w for known in words.values() for w in known})))
     bins = {
         "marks": _bin((F.length(text) - F.length(F.regexp_replace(text, r"[#*$%&|<>!=+~^_@{}\[\]\\]+", ""))) / chars),
         "capitals": _bin((F.length(text) - F.length(F.regexp_replace(text, r"\p{Lu}+", ""))) / chars),
@@ -83,23 +86,22 @@ def _cells(docs: DataFrame, words: dict[str, list[str]]) -> DataFrame:
     }
     for i, known in enumerate(words.values()):
         if known:
-            bins[f"words{i}"] = F.least(F.size(F.array_intersect("_listed", F.array(*map(F.lit, known)))), F.lit(2))
+            bins[f"words{i}"] = F.least(F.size(_among("_listed", known)), F.lit(2))
     cell = F.struct(*(b.cast("int").alias(name) for name, b in bins.items()))
     return listed.select("row", "_n", cell.alias("_cell"))
 
 
-def _domain_words(sample: DataFrame, domains: list[str]) -> dict[str, list[str]]:
+def _domain_words(labelled: DataFrame, sizes: dict[str, int]) -> dict[str, list[str]]:
     """For each domain, the words whose documents lie there much more often than elsewhere."""
-    sizes = {r["_domain"]: r["count"] for r in sample.groupBy("_domain").count().collect()}
-    seen = sample.select("_domain", F.explode(F.array_distinct(F.split(F.lower("text"), WHITE + "+"))).alias("word"))
-    counts = seen.groupBy("word").pivot("_domain", domains).count().fillna(0)
-    words = {}
-    for d in domains:
-        rest = sum((F.col(f"`{x}`") for x in domains if x != d), F.lit(0))
-        odds = (F.col(f"`{d}`") / sizes[d]) / ((rest + 1) / (sum(sizes.values()) - sizes[d] + 1))
-        found = counts.where((F.col(f"`{d}`") >= LEAST_DOCUMENTS) & (odds > 20) & (F.col("word") != "")).orderBy(F.desc(f"`{d}`"), "word").limit(DOMAIN_WORDS)
-        words[d] = [r.word for r in found.select("word").collect()]
-    return words
+    seen = labelled.select("_domain", F.explode(F.array_distinct(F.split(F.lower("text"), WHITE + "+"))).alias("word")).where("word <> ''")
+    within = {d: F.col(f"n{i}") for i, d in enumerate(sizes)}
+    counts = seen.groupBy("word").agg(F.count("*").alias("n"), *(F.count_if(F.col("_domain") == d).alias(f"n{i}") for i, d in enumerate(sizes)))
+    speaks = {
+        d: (n >= max(LEAST_DOCUMENTS, LEAST_SHARE * sizes[d])) & ((n / sizes[d]) / ((F.col("n") - n + 1) / (sum(sizes.values()) - sizes[d] + 1)) > 20)
+        for d, n in within.items()
+    }
+    found = counts.select("word", F.array(*speaks.values()).alias("speaks")).where(F.array_contains("speaks", True)).orderBy("word").collect()
+    return {d: [r.word for r in found if r.speaks[i]] for i, d in enumerate(sizes)}
 
 
 def _posteriors(mix: Mix) -> Column:
@@ -152,14 +154,14 @@ def fit(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> tupl
     LEAST_DOCUMENTS labelled documents are left out and the others rescaled.  The total number of tokens stays.
     """
     known = labelled.where("doc_id IS NOT NULL AND domain IS NOT NULL").groupBy("doc_id").agg(F.min("domain").alias("_domain")).where(F.col("_domain").isin([*targets]))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS)
-    sample = written(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id"), "mixing")
-    domains = sorted(r[0] for r in sample.groupBy("_domain").count().where(F.col("count") >= LEAST_DOCUMENTS).collect())
-    sample = sample.where(F.col("_domain").isin(domains))
-    if not domains:
+    counts = docs.select("doc_id").join(known, "doc_id").groupBy("_domain").count().where(F.col("count") >= LEAST_DOCUMENTS)
+    found = {r["_domain"]: r["count"] for r in counts.orderBy("_domain").collect()}
+    if not found:
         return Mix((), {}, {}, (), ()), _cells(docs, {})
-    words = _domain_words(sample, domains)
-    cells = _cells(sample, words).groupBy("row._domain", "_cell").count().collect()
+    domains, known = [*found], known.where(F.col("_domain").isin([*found]))
+    words = _domain_words(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(known, "doc_id"), found)
+    measured = written(_cells(docs, words), "mixing")
+    cells = measured.select("row.doc_id", "_cell").join(known, "doc_id").groupBy("_domain", "_cell").count().collect()
     sizes = np.array([sum(r["count"] for r in cells if r["_domain"] == d) for d in domains], float)
     evidence = {}
     for measure in cells[0]["_cell"].asDict():
@@ -170,7 +172,6 @@ def fit(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> tupl
             evidence[measure, b] = tuple(row.tolist())
     mix = Mix(tuple(domains), words, evidence, tuple(np.log(sizes / sizes.sum()).tolist()), ())
 
-    measured = written(_cells(docs, words), "mixing")
     grouped = written(measured.groupBy("_cell").agg(F.sum("_n").alias("_n")).withColumn("_p", _posteriors(mix)), "mixing")
     wanted = np.array([targets[d] for d in domains]) / sum(targets[d] for d in domains)
     return replace(mix, pull=tuple(nearest_rates(grouped, wanted).tolist())), measured

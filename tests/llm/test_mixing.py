@@ -60,3 +60,13 @@ def test_odd_rows_and_no_labels(spark):
         assert {x["_r"] for x in mixing.rated(measured, mix).select(F.round("_r", 6).alias("_r")).collect()} == {1.0}
         assert mixing.fit(docs.limit(0), labels, TARGETS)[0].pull in ((), (0.0,))
     assert mixing.mixed(measured, mix).count() == 4
+
+
+def test_every_word_that_speaks_for_a_domain_counts(spark):
+    """Made-up texts of 90 words that only toxic documents have, each in ten of them."""
+    rows = [(i, f"plain text insult{i % 90}", "toxic") for i in range(900)] + [(i, "plain text", "good") for i in range(900, 12_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    mix, measured = mixing.fit(docs.select("doc_id", "text"), docs.select("doc_id", "domain"), {"good": 0.9, "toxic": 0.1})
+    assert mix.words == {"good": [], "toxic": sorted(f"insult{i}" for i in range(90))}
+    likely = mixing.rated(measured, mix).select("row.doc_id", F.get("_p", F.lit(1)).alias("p")).collect()
+    assert all((r.p > 0.5) == (r.doc_id < 900) for r in likely)
